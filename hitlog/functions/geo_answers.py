@@ -19,8 +19,11 @@ def country_from_body(body: Column) -> Column:
       HTML page, broken text): ``Error``.
     """
     keys = F.json_object_keys(body)
+    # Spark's JSON readers stop after the first value; text after the closing
+    # brace makes the body broken, not an object.
+    whole = body.rlike(r"\}[ \t\n\r]*$")
     return (
-        F.when(body.isNull() | keys.isNull(), F.lit(ERROR))
+        F.when(body.isNull() | keys.isNull() | ~whole, F.lit(ERROR))
         .when(F.array_contains(keys, "country_code"), F.get_json_object(body, "$.country_code"))
         .otherwise(F.lit(UNKNOWN))
     )

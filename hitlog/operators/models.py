@@ -96,9 +96,11 @@ class ServerErrorModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Adds ``probability`` (of status 500) and ``prediction`` (probability > 0.5)."""
         out = self.pipeline.transform(self._features(rows))
-        p = vector_to_array("probability")[1]
-        return out.withColumn("probability", p).withColumn(
-            "prediction", (p > 0.5).cast("double")
+        out = out.withColumn("_p", vector_to_array("probability")[1])
+        return (
+            out.withColumn("probability", F.col("_p"))
+            .withColumn("prediction", (F.col("_p") > 0.5).cast("double"))
+            .drop("_p")
         )
 
     def save(self, spark: SparkSession, path: str, overwrite: bool = False) -> str:

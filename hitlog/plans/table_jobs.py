@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlog.functions.grammar import parse_log_timestamp
+from hitlog.functions.grammar import parse_log_timestamp as timestamp_of
 from hitlog.operators import approx, cleaning, features, geo, models, parse, profiling, reports
 from hitlog.operators.sampling import sample_by_bytes as _sample_by_bytes
 from hitlog.operators.sessions import (
@@ -82,10 +82,10 @@ def dedupe_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     return parse.dedupe_log_lines(_lines(spark, folder))
 
 
-def parse_log_timestamp_job(spark: SparkSession, folder: str) -> DataFrame:
+def parse_log_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     rows = parse.distinct_rows(_log(spark, folder), "seq", "datetime")
     return rows.select(
-        "seq", F.col("datetime").alias("datetime_text"), parse_log_timestamp(F.col("datetime")).alias("ts")
+        "seq", F.col("datetime").alias("datetime_text"), timestamp_of(F.col("datetime")).alias("ts")
     )
 
 
@@ -232,7 +232,7 @@ def client_activity(spark: SparkSession, folder: str, client: str = HOT_CLIENT)
     rows = parse.distinct_rows(
         _log(spark, folder).where(F.col("client") == F.lit(client)),
         "seq", "datetime", "method", "request", "status", "size_in_bytes",
-    ).withColumn("ts", parse_log_timestamp(F.col("datetime")))
+    ).withColumn("ts", timestamp_of(F.col("datetime")))
     return add_time_position(rows, "ts").select(
         "pos", "seq", "datetime", "ts", "method", "request", "status", "size_in_bytes"
     )
@@ -281,7 +281,7 @@ def latest_client_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_clients_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _log(spark, folder).select("client", parse_log_timestamp(F.col("datetime")).alias("ts"))
+    rows = _log(spark, folder).select("client", timestamp_of(F.col("datetime")).alias("ts"))
     return approx.approx_distinct_per_day(rows.where(F.col("ts").isNotNull()))
 
 
@@ -415,7 +415,7 @@ def model_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _client_requests(requests: DataFrame) -> DataFrame:
-    return requests.withColumn("ts", parse_log_timestamp(F.col("datetime")))
+    return requests.withColumn("ts", timestamp_of(F.col("datetime")))
 
 
 def _labelled_clients(spark: SparkSession, folder: str) -> DataFrame:
