@@ -55,18 +55,22 @@ def line_matches(line: Column) -> Column:
     return line.rlike(LINE_PATTERN)
 
 
-def line_fields(line: Column) -> Column:
-    """Array of the nine captured texts of a matching line.
+def line_parts(line: Column) -> Column:
+    """The line rewritten as its nine fields joined by a separator, then split.
 
     One regex rewrite plus a split is several times cheaper than one
-    ``regexp_extract`` per field; the per-field path only runs for the rare
-    matched line that contains the separator character.
+    ``regexp_extract`` per field.  Only meaningful for matching lines.
     """
-    parts = F.split(F.regexp_replace(line, _REWRITE, _TEMPLATE), _SEP, -1)
+    return F.split(F.regexp_replace(line, _REWRITE, _TEMPLATE), _SEP, -1)
+
+
+def fields_from_parts(line: Column, parts: Column) -> Column:
+    """The nine captured texts: ``parts``, or one extraction per field for the
+    rare matching line that holds the separator character."""
     per_field = F.array(
         *[F.regexp_extract(line, LINE_PATTERN, i) for i in range(1, len(REQUEST_FIELDS) + 1)]
     )
-    return F.when(F.size(parts) == len(REQUEST_FIELDS), parts).otherwise(per_field)
+    return F.when(F.size(parts) == len(REQUEST_FIELDS), parts).when(parts.isNotNull(), per_field)
 
 
 def size_value(size_text: Column) -> Column:

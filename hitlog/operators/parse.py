@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from hitlog.functions.grammar import (
     REQUEST_FIELDS,
-    line_fields,
+    fields_from_parts,
     line_matches,
+    line_parts,
     parse_log_timestamp,
     size_value,
 )
@@ -48,15 +49,20 @@ def dedupe_log_lines(lines: DataFrame) -> DataFrame:
 
 def _classified(lines: DataFrame, line_col: str) -> DataFrame:
     line = F.col(line_col)
-    fields = line_fields(line)
-    out = lines.withColumn("_ok_utf8", F.is_valid_utf8(line)).withColumn(
-        "_match", F.col("_ok_utf8") & line_matches(line)
+    ok_utf8 = F.is_valid_utf8(line)
+    # The regex work happens once per line inside a generator: the optimizer
+    # cannot inline a generator's output into later filters and projections,
+    # which would otherwise evaluate the match and rewrite again per use.
+    once = F.struct(
+        ok_utf8.alias("_ok_utf8"),
+        F.when(ok_utf8 & line_matches(line), line_parts(line)).alias("_parts"),
     )
-    out = out.withColumn("_f", F.when(F.col("_match"), fields))
+    out = lines.select("*", F.inline(F.array(once)))
+    out = out.withColumn("_f", fields_from_parts(line, F.col("_parts"))).drop("_parts")
     size = size_value(F.col("_f")[6])
     reason = (
         F.when(~F.col("_ok_utf8"), F.lit("bad_encoding"))
-        .when(~F.col("_match"), F.lit("no_match"))
+        .when(F.col("_f").isNull(), F.lit("no_match"))
         .when(size.isNull(), F.lit("bad_size"))
     )
     return out.withColumn("_size", size).withColumn("_reason", reason)

@@ -99,9 +99,10 @@ def run_feature_job(
 
     resolved = resolve_missing_ips(requests, cache, service)
     save_geo_cache(merge_geo_cache(cache, resolved), cache_out, mode)
-    rows = add_country_code(requests, cache, resolved)
+    rows = add_country_code(requests, cache, resolved).checkpoint(eager=True)
     rows = sessionize(add_request_delta(rows), gap_minutes)
-    rows = drop_incomplete_rows(rows)
+    # Fits, profiles and the write all read the sessionized rows: store them once.
+    rows = drop_incomplete_rows(rows).checkpoint(eager=True)
     missing = missing_value_report(rows)
     rows = drop_column(drop_column(rows, "userid"), "client")
 

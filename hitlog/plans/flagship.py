@@ -38,9 +38,11 @@ def top_sessions_from_lines(
     sessionize with global numbering, drop rows with any missing value (the
     first request in line order has no gap), count per session and rank.  The
     nine parsed fields of a matching line are never null, so only ``seq``,
-    ``client`` and the time travel through the shuffles.
+    ``client`` and the time travel through the shuffles.  The parsed rows are
+    stored once (checkpoint) because the gap and session steps read them
+    several times.
     """
-    rows = timed_requests(lines, "seq", "client", "datetime")
+    rows = timed_requests(lines, "seq", "client", "datetime").checkpoint(eager=True)
     rows = add_request_delta(rows)
     rows = sessionize(rows, gap_minutes)
     return top_sessions(drop_incomplete_rows(rows), k)

@@ -44,9 +44,12 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _timed_log(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """request_log, one row per seq, valid time only, ``datetime`` as the instant."""
+    """request_log, one row per seq, valid time only, ``datetime`` as the instant.
+
+    Stored once (checkpoint): the order-dependent steps read it several times.
+    """
     rows = reports.requests_with_instant(_log(spark, folder), "client", *columns)
-    return rows.withColumn("datetime", F.col("ts")).drop("ts")
+    return rows.withColumn("datetime", F.col("ts")).drop("ts").checkpoint(eager=True)
 
 
 def _sessions(spark: SparkSession, folder: str, *columns: str, numbering: str = "global") -> DataFrame:
