@@ -141,80 +141,112 @@ DESCRIBE_SCHEMA = (
 def exact_quantiles(
     df: DataFrame, column: str, probs: Sequence[float] = QUARTILES, target_bucket_rows: int = 1_000_000
 ) -> list[float | None]:
+    """Exact linearly interpolated quantiles of one column; see :func:`exact_quantiles_many`."""
+    return exact_quantiles_many(df, [column], probs, target_bucket_rows)[column]
+
+
+def exact_quantiles_many(
+    df: DataFrame,
+    columns: Sequence[str],
+    probs: Sequence[float] = QUARTILES,
+    target_bucket_rows: int = 1_000_000,
+) -> dict[str, list[float | None]]:
     """Exact linearly interpolated quantiles, computed without one big group.
 
     For ``n`` sorted values the p-quantile sits at position ``1 + p (n - 1)``.
-    The values are cut into balanced buckets at approximate quantiles (each
-    split value also gets a bucket of its own, so a value repeated on a third
-    of the rows is never sorted); bucket counts locate the wanted ranks, and
-    only the few buckets holding them are sorted, each in its own task.
+    Each column's values are cut into balanced buckets at approximate
+    quantiles (each split value also gets a bucket of its own, so a value
+    repeated on a third of the rows is never sorted); bucket counts locate the
+    wanted ranks, and only the few buckets holding them are sorted, each in
+    its own task.  Four passes serve all columns together; only counts, split
+    points and the picked values reach the driver.
     """
-    v = F.col(f"`{column}`").cast("double")
-    vals = df.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    n = vals.count()
-    if n == 0:
-        return [None for _ in probs]
-    buckets = max(2, min(10_000, math.ceil(n / target_bucket_rows)))
-    splits = vals.approxQuantile("v", [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
-    inner = {s for s in splits} | {math.nextafter(s, math.inf) for s in splits}
-    edges = [-math.inf] + sorted(e for e in inner if math.isfinite(e)) + [math.inf]
-    # Bucket b holds values in [edges[b], edges[b + 1]); every split value also
-    # has a bucket holding only itself.
-    bucketed = Bucketizer(splits=edges, inputCol="v", outputCol="_bd").transform(vals)
-    bucketed = bucketed.withColumn("b", F.col("_bd").cast("int")).drop("_bd")
+    names = [f"v{i}" for i in range(len(columns))]
+    vals = df.select(
+        *[
+            F.when(~F.isnan(F.col(f"`{c}`").cast("double")), F.col(f"`{c}`").cast("double")).alias(n)
+            for c, n in zip(columns, names)
+        ]
+    )
+    counts = vals.agg(*[F.count(n).alias(n) for n in names]).first()
+    live = [n for n in names if counts[n] > 0]
+    result: dict[str, list[float | None]] = {c: [None for _ in probs] for c in columns}
+    if not live:
+        return result
+    buckets = max(2, min(10_000, math.ceil(max(counts[n] for n in live) / target_bucket_rows)))
+    splits = vals.approxQuantile(live, [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
+    edges = []
+    for col_splits in splits:
+        inner = {s for s in col_splits} | {math.nextafter(s, math.inf) for s in col_splits}
+        edges.append([-math.inf] + sorted(e for e in inner if math.isfinite(e)) + [math.inf])
+    # Bucket b of a column holds values in [edges[b], edges[b + 1]).
+    bucketed = Bucketizer(
+        splitsArray=edges, inputCols=live, outputCols=[f"b_{n}" for n in live]
+    ).transform(vals.select(*live))
+    long = bucketed.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("c"), F.col(f"b_{n}").cast("int").alias("b"), F.col(n).alias("v")
+                    )
+                    for i, n in enumerate(live)
+                ]
+            )
+        )
+    ).where(F.col("v").isNotNull())
     stats = (
-        bucketed.groupBy("b")
+        long.groupBy("c", "b")
         .agg(F.count(F.lit(1)).alias("cnt"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-        .orderBy("b")
         .collect()
     )
-    starts, acc = {}, 0
-    for r in stats:
-        starts[r["b"]] = (acc, r["cnt"], r["lo"], r["hi"])
-        acc += r["cnt"]
+    per_col: dict[int, list] = {}
+    for r in sorted(stats, key=lambda r: (r["c"], r["b"])):
+        per_col.setdefault(r["c"], []).append((r["b"], r["cnt"], r["lo"], r["hi"]))
 
-    def locate(rank: int) -> tuple[int, int]:
-        for b, (start, cnt, _, _) in starts.items():
+    def locate(ci: int, rank: int) -> tuple[int, int, float, float]:
+        start = 0
+        for b, cnt, lo, hi in per_col[ci]:
             if start < rank <= start + cnt:
-                return b, rank - start
+                return b, rank - start, lo, hi
+            start += cnt
         raise AssertionError("rank out of range")
 
-    wanted: dict[int, set[int]] = {}
-    plan = []
-    for p in probs:
-        h = 1 + p * (n - 1)
-        lo_rank, hi_rank = math.floor(h), math.ceil(h)
-        a, b = locate(lo_rank), locate(hi_rank)
-        plan.append((h, lo_rank, a, b))
-        for bucket, r in (a, b):
-            if starts[bucket][2] != starts[bucket][3]:
-                wanted.setdefault(bucket, set()).add(r)
-    picked: dict[tuple[int, int], float] = {}
+    plans, wanted = [], set()
+    for ci, n in enumerate(live):
+        total = counts[n]
+        for p in probs:
+            h = 1 + p * (total - 1)
+            a, b = locate(ci, math.floor(h)), locate(ci, math.ceil(h))
+            plans.append((ci, h, math.floor(h), a, b))
+            for loc in (a, b):
+                if loc[2] != loc[3]:
+                    wanted.add((ci, loc[0], loc[1]))
+    picked: dict[tuple[int, int, int], float] = {}
     if wanted:
-        conds = [
-            (F.col("b") == b) & F.col("r").isin(sorted(rs)) for b, rs in wanted.items()
-        ]
-        cond = conds[0]
-        for c in conds[1:]:
-            cond = cond | c
-        sel = (
-            bucketed.where(F.col("b").isin(list(wanted)))
-            .withColumn("r", F.row_number().over(Window.partitionBy("b").orderBy("v")))
-            .where(cond)
-            .collect()
+        keys = sorted({(ci, b) for ci, b, _ in wanted})
+        in_keys = F.lit(False)
+        for ci, b in keys:
+            in_keys = in_keys | ((F.col("c") == ci) & (F.col("b") == b))
+        want = F.lit(False)
+        for ci, b, r in sorted(wanted):
+            want = want | ((F.col("c") == ci) & (F.col("b") == b) & (F.col("r") == r))
+        ranked = long.where(in_keys).withColumn(
+            "r", F.row_number().over(Window.partitionBy("c", "b").orderBy("v"))
         )
-        picked = {(row["b"], row["r"]): row["v"] for row in sel}
+        picked = {(row["c"], row["b"], row["r"]): row["v"] for row in ranked.where(want).collect()}
 
-    def value(loc: tuple[int, int]) -> float:
-        b, r = loc
-        lo, hi = starts[b][2], starts[b][3]
-        return lo if lo == hi else picked[(b, r)]
+    def value(ci: int, loc) -> float:
+        b, r, lo, hi = loc
+        return lo if lo == hi else picked[(ci, b, r)]
 
-    out = []
-    for h, lo_rank, a, b in plan:
-        x_lo, x_hi = value(a), value(b)
-        out.append(x_lo + (h - lo_rank) * (x_hi - x_lo))
-    return out
+    by_col: dict[int, list[float]] = {}
+    for ci, h, lo_rank, a, b in plans:
+        x_lo, x_hi = value(ci, a), value(ci, b)
+        by_col.setdefault(ci, []).append(x_lo + (h - lo_rank) * (x_hi - x_lo))
+    for ci, n in enumerate(live):
+        result[columns[names.index(n)]] = by_col[ci]
+    return result
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -222,7 +254,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     spark = df.sparkSession
     columns = list(columns or numeric_columns(df))
     m = _moments(df, columns).collect()[0]
-    quart = {c: exact_quantiles(df, c) for c in columns}
+    quart = exact_quantiles_many(df, columns) if columns else {}
     return spark.createDataFrame(_describe_rows(columns, m, quart), DESCRIBE_SCHEMA)
 
 
