@@ -71,6 +71,7 @@ def _sessions(
     order_col: str,
     bucket_minutes: int,
     prefix_len: int,
+    store: bool = True,
 ) -> DataFrame:
     limit_us = int(round(gap_minutes * 60 * 1_000_000))
     rows = _bucketed(df, client_col, ts_col, bucket_minutes)
@@ -82,6 +83,10 @@ def _sessions(
     ).withColumn(
         "_rb", F.sum("_ib").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
+    if store:
+        # Read by the bucket table and by the final join: stored once, keeping
+        # its (client, bucket) partitioning so the join does not move it again.
+        rows = rows.checkpoint(eager=True)
 
     # One row per (client, bucket): its first and last instant and inner breaks.
     buckets = rows.groupBy(client_col, "_tb").agg(
@@ -101,6 +106,8 @@ def _sessions(
             F.sum("_bb").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).cast("bigint"),
     )
+    if store:
+        buckets = buckets.checkpoint(eager=True)
     if numbering == "global":
         clients = buckets.groupBy(client_col).agg(F.sum("_bb").cast("bigint").alias("_cb"))
         clients = exclusive_prefix_sums(
@@ -138,6 +145,7 @@ def sessionize(
     bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
     prefix_len: int = DEFAULT_KEY_PREFIX,
     keep_gap: bool = False,
+    store: bool = True,
 ) -> DataFrame:
     """Label each request with its session and the gap within that session.
 
@@ -152,14 +160,16 @@ def sessionize(
     identically.  ``delta_col`` is 0 on a session's first request and the gap
     in milliseconds elsewhere.  ``ts_col`` must be non-null.  With
     ``keep_gap`` the columns ``gap_ms`` (null on a client's first request) and
-    ``is_break`` are kept.
+    ``is_break`` are kept.  With ``store`` (default) the windowed rows and the
+    per-bucket table, each read by several branches of the plan, are stored
+    once in the checkpoint folder; this runs a job when called.
     """
     if numbering not in ("global", "per_client"):
         raise ValueError("numbering must be 'global' or 'per_client'")
     if id_col is None:
         id_col = "session_global_id" if numbering == "global" else "session_id"
     out = _sessions(
-        df, gap_minutes, numbering, client_col, ts_col, order_col, bucket_minutes, prefix_len
+        df, gap_minutes, numbering, client_col, ts_col, order_col, bucket_minutes, prefix_len, store
     )
     out = out.withColumn(
         id_col, F.concat(F.col(client_col), F.lit("_"), F.col("_n").cast("string"))
@@ -186,7 +196,7 @@ def add_client_gap(
 ) -> DataFrame:
     """Add milliseconds since the same client's previous request (null on its first)."""
     out = _sessions(
-        df, DEFAULT_GAP_MINUTES, None, client_col, ts_col, order_col, bucket_minutes, DEFAULT_KEY_PREFIX
+        df, DEFAULT_GAP_MINUTES, None, client_col, ts_col, order_col, bucket_minutes, DEFAULT_KEY_PREFIX, False
     )
     return out.withColumn(out_col, F.col("_gap_us") / F.lit(1000.0)).drop(
         *_INTERNAL, "_gap_us", "_is_break", "_n"
