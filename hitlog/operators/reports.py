@@ -275,3 +275,122 @@ def sessions_per_country(
         F.count(F.lit(1)).cast("bigint").alias("sessions"), F.sum("_n").cast("bigint").alias("requests")
     )
     return out.withColumn("mean_requests", F.col("requests") / F.col("sessions"))
+
+
+def path_of(request: Column) -> Column:
+    """The path part of a request target: everything before the first ``?``."""
+    return F.regexp_extract(request, r"^[^?]*", 0)
+
+
+# File endings that mark a static asset, and the path prefixes of the asset
+# folder and of the API.
+STATIC_ENDINGS = ("css", "js", "svg", "ico", "png", "jpg", "jpeg", "gif", "webp", "woff", "woff2", "map")
+STATIC_PREFIX = "/static/"
+API_PREFIX = "/api/"
+
+
+def path_class(request: Column) -> Column:
+    """``static`` (asset folder or asset ending), ``api`` or ``page``; null for no request."""
+    path = path_of(request)
+    ending = "(?i)\\.(" + "|".join(STATIC_ENDINGS) + ")$"
+    return (
+        F.when(path.isNull(), F.lit(None).cast("string"))
+        .when(path.startswith(STATIC_PREFIX) | path.rlike(ending), F.lit("static"))
+        .when(path.startswith(API_PREFIX) | (path == F.lit(API_PREFIX.rstrip("/"))), F.lit("api"))
+        .otherwise(F.lit("page"))
+    )
+
+
+def session_entry_exit_paths(
+    sessions: DataFrame, id_col: str = "session_global_id", ts_col: str = "datetime"
+) -> DataFrame:
+    """Per path: sessions that start on it (``entries``) and end on it (``exits``).
+
+    A session's first and last request follow (instant, ``seq``) order; the
+    path is the request target before any ``?``.  The
+    per-session step is a partial aggregate (``min_by``/``max_by``), so even
+    one huge session is combined map-side before its shuffle.
+    """
+    path = path_of(F.col("request"))
+    # The path itself breaks ties between copies of a line that disagree.
+    order = F.struct(F.col(ts_col), F.col("seq"), path)
+    ends = sessions.groupBy(id_col).agg(
+        F.min_by(path, order).alias("_entry"), F.max_by(path, order).alias("_exit")
+    )
+    marks = ends.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("_entry").alias("path"), F.lit(1).alias("_in"), F.lit(0).alias("_out")),
+                F.struct(F.col("_exit").alias("path"), F.lit(0).alias("_in"), F.lit(1).alias("_out")),
+            )
+        )
+    )
+    return marks.groupBy("path").agg(
+        F.sum("_in").cast("bigint").alias("entries"), F.sum("_out").cast("bigint").alias("exits")
+    )
+
+
+def client_agent_changes(
+    sessions: DataFrame, id_col: str = "session_global_id", agent_col: str = "user_agent"
+) -> DataFrame:
+    """Clients with a session whose user agent changes.
+
+    Per client: its sessions, those with two or more distinct agents, and its
+    distinct agents overall.  A missing agent (null) is not an agent.  Only
+    clients with at least one such session are returned.  Both counts run on
+    distinct (client, session, agent) triples, combined map-side first.
+    """
+    # Distinct (client, session, agent) triples, read by both counts below.
+    triples = sessions.select("client", id_col, agent_col).distinct()
+    per_client = (
+        triples.groupBy("client", id_col)
+        .agg(F.count(agent_col).alias("_agents"))
+        .groupBy("client")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("sessions"),
+            F.count_if(F.col("_agents") >= 2).cast("bigint").alias("sessions_with_agent_change"),
+        )
+        .where(F.col("sessions_with_agent_change") > 0)
+    )
+    agents = (
+        triples.select("client", agent_col)
+        .distinct()
+        .groupBy("client")
+        .agg(F.count(agent_col).cast("bigint").alias("distinct_agents"))
+    )
+    return per_client.join(agents, "client").select(
+        "client", "sessions", "sessions_with_agent_change", "distinct_agents"
+    )
+
+
+def status_by_source_hour(request_log: DataFrame) -> DataFrame:
+    """Per server and UTC hour: requests, server errors (5xx) and their share."""
+    rows = requests_with_instant(request_log, "source", "status")
+    out = rows.groupBy("source", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("requests"),
+        F.count_if(F.col("status").startswith("5")).cast("bigint").alias("server_errors"),
+    )
+    return out.withColumn("error_rate", F.col("server_errors") / F.col("requests"))
+
+
+def bytes_quantiles_by_path_class(
+    request_log: DataFrame, probs: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10_000
+) -> DataFrame:
+    """Per path class: requests with a size, and approximate size quantiles.
+
+    ``percentile_approx`` keeps a mergeable sketch per task and class, so each
+    class is summarised without gathering its values; a returned value's rank
+    is within ``1/accuracy`` of the asked rank.  Rows without a size are left out.
+    """
+    rows = distinct_rows(request_log, "seq", "request", "size_in_bytes").where(
+        F.col("size_in_bytes").isNotNull()
+    )
+    q = F.percentile_approx(F.col("size_in_bytes"), list(probs), accuracy)
+    out = rows.groupBy(path_class(F.col("request")).alias("path_class")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("requests"), q.alias("_q")
+    )
+    return out.select(
+        "path_class",
+        "requests",
+        *[F.col("_q")[i].cast("bigint").alias(f"p{int(round(p * 100))}") for i, p in enumerate(probs)],
+    )

@@ -231,6 +231,14 @@ def session_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return reports.session_length_histogram(_sessions(spark, folder))
 
 
+def session_entry_exit_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.session_entry_exit_paths(_sessions(spark, folder, "request"))
+
+
+def client_agent_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.client_agent_changes(_sessions(spark, folder, "user_agent"))
+
+
 def client_activity(spark: SparkSession, folder: str, client: str = HOT_CLIENT) -> DataFrame:
     rows = parse.distinct_rows(
         _log(spark, folder).where(F.col("client") == F.lit(client)),
@@ -276,6 +284,14 @@ def error_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     return reports.error_rate_by_hour(_log(spark, folder))
 
 
+def status_by_source_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.status_by_source_hour(_log(spark, folder))
+
+
+def bytes_quantiles_by_path_class(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.bytes_quantiles_by_path_class(_log(spark, folder))
+
+
 def latest_client_labels(spark: SparkSession, folder: str) -> DataFrame:
     return reports.latest_client_labels(_t(spark, folder, "client_flags"))
 

@@ -72,3 +72,36 @@ def test_describe_approx_quartile_ranks(spark, folder):
             lo = sum(1 for x in values if x < v) + 1
             hi = sum(1 for x in values if x <= v)
             assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
+
+
+def _path_class(request):
+    path = request.split("?", 1)[0]
+    ending = path.rsplit(".", 1)[-1].lower() if "." in path.rsplit("/", 1)[-1] else None
+    if path.startswith("/static/") or ending in ("css", "js", "svg", "ico", "png", "jpg", "jpeg", "gif", "webp", "woff", "woff2", "map"):
+        return "static"
+    if path.startswith("/api/") or path == "/api":
+        return "api"
+    return "page"
+
+
+def test_bytes_quantiles_by_path_class_ranks(spark, folder):
+    exact = duckdb_result(
+        folder, "SELECT DISTINCT seq, request, size_in_bytes FROM request_log WHERE size_in_bytes IS NOT NULL"
+    )
+    sizes = {}
+    for r in exact.itertuples():
+        if r.request is None:
+            continue
+        sizes.setdefault(_path_class(r.request), []).append(int(r.size_in_bytes))
+    got = {r["path_class"]: r for r in table_jobs.bytes_quantiles_by_path_class(spark, folder).collect()}
+    assert {k for k in got if k is not None} == set(sizes)
+    for cls, values in sizes.items():
+        values.sort()
+        n = len(values)
+        row = got[cls]
+        assert row["requests"] == n
+        for col, p in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+            v = row[col]
+            lo = sum(1 for s in values if s < v) + 1
+            hi = sum(1 for s in values if s <= v)
+            assert lo - 0.001 * n - 1 <= p * n <= hi + 0.001 * n + 1
