@@ -150,6 +150,7 @@ def exact_quantiles_many(
     columns: Sequence[str],
     probs: Sequence[float] = QUARTILES,
     target_bucket_rows: int = 1_000_000,
+    summary: dict[str, tuple[int, float | None, float | None]] | None = None,
 ) -> dict[str, list[float | None]]:
     """Exact linearly interpolated quantiles, computed without one big group.
 
@@ -159,7 +160,10 @@ def exact_quantiles_many(
     repeated on a third of the rows is never sorted); bucket counts locate the
     wanted ranks, and only the few buckets holding them are sorted, each in
     its own task.  Four passes serve all columns together; only counts, split
-    points and the picked values reach the driver.
+    points and the picked values reach the driver.  ``summary`` gives each
+    column's (non-NaN count, min, max) when already known, which saves the
+    count pass; when no column has more than ``target_bucket_rows`` values,
+    each column is one bucket and only the pass that sorts it remains.
     """
     names = [f"v{i}" for i in range(len(columns))]
     vals = df.select(
@@ -168,21 +172,29 @@ def exact_quantiles_many(
             for c, n in zip(columns, names)
         ]
     )
-    counts = vals.agg(*[F.count(n).alias(n) for n in names]).first()
+    if summary is None:
+        row = vals.agg(*[F.count(n).alias(n) for n in names]).first()
+        counts = {n: row[n] for n in names}
+    else:
+        counts = {n: summary[c][0] for c, n in zip(columns, names)}
     live = [n for n in names if counts[n] > 0]
     result: dict[str, list[float | None]] = {c: [None for _ in probs] for c in columns}
     if not live:
         return result
-    buckets = max(2, min(10_000, math.ceil(max(counts[n] for n in live) / target_bucket_rows)))
-    splits = vals.approxQuantile(live, [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
-    edges = []
-    for col_splits in splits:
-        inner = {s for s in col_splits} | {math.nextafter(s, math.inf) for s in col_splits}
-        edges.append([-math.inf] + sorted(e for e in inner if math.isfinite(e)) + [math.inf])
-    # Bucket b of a column holds values in [edges[b], edges[b + 1]).
-    bucketed = Bucketizer(
-        splitsArray=edges, inputCols=live, outputCols=[f"b_{n}" for n in live]
-    ).transform(vals.select(*live))
+    buckets = min(10_000, math.ceil(max(counts[n] for n in live) / target_bucket_rows))
+    if buckets <= 1:
+        # Every column fits one bucket of at most target_bucket_rows values.
+        bucketed = vals.select(*live, *[F.lit(0).alias(f"b_{n}") for n in live])
+    else:
+        splits = vals.approxQuantile(live, [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
+        edges = []
+        for col_splits in splits:
+            inner = {s for s in col_splits} | {math.nextafter(s, math.inf) for s in col_splits}
+            edges.append([-math.inf] + sorted(e for e in inner if math.isfinite(e)) + [math.inf])
+        # Bucket b of a column holds values in [edges[b], edges[b + 1]).
+        bucketed = Bucketizer(
+            splitsArray=edges, inputCols=live, outputCols=[f"b_{n}" for n in live]
+        ).transform(vals.select(*live))
     long = bucketed.select(
         F.inline(
             F.array(
@@ -195,11 +207,18 @@ def exact_quantiles_many(
             )
         )
     ).where(F.col("v").isNotNull())
-    stats = (
-        long.groupBy("c", "b")
-        .agg(F.count(F.lit(1)).alias("cnt"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-        .collect()
-    )
+    if buckets <= 1 and summary is not None:
+        stats = [
+            {"c": i, "b": 0, "cnt": counts[n], "lo": summary[columns[names.index(n)]][1],
+             "hi": summary[columns[names.index(n)]][2]}
+            for i, n in enumerate(live)
+        ]
+    else:
+        stats = (
+            long.groupBy("c", "b")
+            .agg(F.count(F.lit(1)).alias("cnt"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+            .collect()
+        )
     per_col: dict[int, list] = {}
     for r in sorted(stats, key=lambda r: (r["c"], r["b"])):
         per_col.setdefault(r["c"], []).append((r["b"], r["cnt"], r["lo"], r["hi"]))
@@ -254,7 +273,8 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     spark = df.sparkSession
     columns = list(columns or numeric_columns(df))
     m = _moments(df, columns).collect()[0]
-    quart = exact_quantiles_many(df, columns) if columns else {}
+    summary = {c: (int(m[f"count{i}"]), m[f"min{i}"], m[f"max{i}"]) for i, c in enumerate(columns)}
+    quart = exact_quantiles_many(df, columns, summary=summary) if columns else {}
     return spark.createDataFrame(_describe_rows(columns, m, quart), DESCRIBE_SCHEMA)
 
 
