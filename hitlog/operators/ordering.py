@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 # Rows per numeric order bucket: one bucket is one window task.
 DEFAULT_ORDER_BUCKET = 1 << 20
-# Characters of a text key that form its order-preserving coarse group.
-DEFAULT_KEY_PREFIX = 8
 
 
 def floor_div(value: Column, width: int) -> Column:
@@ -58,47 +56,55 @@ def previous_in_order(
     )
 
 
-def key_prefix(key: Column, length: int = DEFAULT_KEY_PREFIX) -> Column:
-    """Order-preserving coarse group of a text key: its first ``length`` characters.
-
-    Truncation never reverses code point order, so sorting by (prefix, key)
-    equals sorting by key.
-    """
-    return F.substring(key, 1, length)
+def _default_groups(spark) -> int:
+    try:
+        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    except ValueError:
+        return 200
 
 
 def exclusive_prefix_sums(
     table: DataFrame,
-    group_col: str,
     order_cols: Sequence[str],
     value_cols: Sequence[str],
+    groups: int | None = None,
     out_suffix: str = "_before",
 ) -> DataFrame:
     """Add ``<value><out_suffix>``: the sum of ``value`` over all earlier rows.
 
-    Rows are ordered by ``(group_col, *order_cols)``; ``group_col`` must be an
-    order-preserving coarse key such as :func:`key_prefix`.  Sums inside a
-    group run in one task per group; a table with one row per group supplies
-    each group's offset.
+    Rows are ordered by ``order_cols`` ascending, nulls first; the order must
+    be unique.  The table is cut into ``groups`` ranges of that order with
+    about equal row counts, the way a global sort cuts it (Spark samples the
+    keys), so many keys sharing a prefix never crowd one task.  Ranges are
+    numbered in order, and the cut is stored once (checkpoint) so that the
+    sums inside each range and the range totals see the same cut.  Sums inside
+    a range run in one task per range; a table with one row per range supplies
+    each range's offset.  ``groups`` defaults to the shuffle partition count.
     """
-    earlier = Window.partitionBy(group_col).orderBy(*order_cols).rowsBetween(
+    n = groups or _default_groups(table.sparkSession)
+    ranged = (
+        table.repartitionByRange(n, *order_cols)
+        .withColumn("_grp", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    earlier = Window.partitionBy("_grp").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    inner = table.select(
+    inner = ranged.select(
         "*",
         *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_in_{v}") for v in value_cols],
     )
-    totals = table.groupBy(group_col).agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
-    # One row per group: the only unpartitioned window, over a small table.
-    before_group = Window.orderBy(group_col).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_grp").agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
+    # One row per range: the only unpartitioned window, over a small table.
+    before_group = Window.orderBy("_grp").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        group_col,
+        "_grp",
         *[
             F.coalesce(F.sum(f"_tot_{v}").over(before_group), F.lit(0)).alias(f"_off_{v}")
             for v in value_cols
         ],
     )
-    out = inner.join(offsets, group_col, "left")
+    out = inner.join(offsets, "_grp", "left")
     for v in value_cols:
         out = out.withColumn(f"{v}{out_suffix}", F.col(f"_in_{v}") + F.col(f"_off_{v}"))
-    return out.drop(*[f"_in_{v}" for v in value_cols], *[f"_off_{v}" for v in value_cols])
+    return out.drop("_grp", *[f"_in_{v}" for v in value_cols], *[f"_off_{v}" for v in value_cols])

@@ -11,7 +11,7 @@ Neither is computed with an unpartitioned window.  Client order is spread over
 ``(client, time bucket)`` groups, so one very busy client (a crawler, a shared
 proxy) is split over many tasks; a table with one row per group carries the
 state across group boundaries, and running numbers over all clients come from
-two-level prefix sums (:mod:`hitlog.operators.ordering`).
+two-level prefix sums over ranges of clients (:mod:`hitlog.operators.ordering`).
 """
 
 from __future__ import annotations
@@ -20,11 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlog.operators.ordering import (
-    DEFAULT_KEY_PREFIX,
     DEFAULT_ORDER_BUCKET,
     exclusive_prefix_sums,
     floor_div,
-    key_prefix,
     previous_in_order,
 )
 
@@ -70,7 +68,7 @@ def _sessions(
     ts_col: str,
     order_col: str,
     bucket_minutes: int,
-    prefix_len: int,
+    client_groups: int | None,
     store: bool = True,
 ) -> DataFrame:
     limit_us = int(round(gap_minutes * 60 * 1_000_000))
@@ -110,12 +108,9 @@ def _sessions(
         buckets = buckets.checkpoint(eager=True)
     if numbering == "global":
         clients = buckets.groupBy(client_col).agg(F.sum("_bb").cast("bigint").alias("_cb"))
-        clients = exclusive_prefix_sums(
-            clients.withColumn("_grp", key_prefix(F.col(client_col), prefix_len)),
-            "_grp",
-            [client_col],
-            ["_cb"],
-        ).select(client_col, "_cb_before")
+        clients = exclusive_prefix_sums(clients, [client_col], ["_cb"], client_groups).select(
+            client_col, "_cb_before"
+        )
         buckets = buckets.join(clients, client_col).withColumn(
             "_base", F.col("_cb_before") + F.col("_before")
         )
@@ -143,7 +138,7 @@ def sessionize(
     order_col: str = "seq",
     delta_col: str = "datetime_delta_ms_in_session",
     bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
-    prefix_len: int = DEFAULT_KEY_PREFIX,
+    client_groups: int | None = None,
     keep_gap: bool = False,
     store: bool = True,
 ) -> DataFrame:
@@ -163,13 +158,15 @@ def sessionize(
     ``is_break`` are kept.  With ``store`` (default) the windowed rows and the
     per-bucket table, each read by several branches of the plan, are stored
     once in the checkpoint folder; this runs a job when called.
+    ``client_groups`` is the number of client ranges the global running count
+    is split over (default: the shuffle partition count).
     """
     if numbering not in ("global", "per_client"):
         raise ValueError("numbering must be 'global' or 'per_client'")
     if id_col is None:
         id_col = "session_global_id" if numbering == "global" else "session_id"
     out = _sessions(
-        df, gap_minutes, numbering, client_col, ts_col, order_col, bucket_minutes, prefix_len, store
+        df, gap_minutes, numbering, client_col, ts_col, order_col, bucket_minutes, client_groups, store
     )
     out = out.withColumn(
         id_col, F.concat(F.col(client_col), F.lit("_"), F.col("_n").cast("string"))
@@ -196,7 +193,7 @@ def add_client_gap(
 ) -> DataFrame:
     """Add milliseconds since the same client's previous request (null on its first)."""
     out = _sessions(
-        df, DEFAULT_GAP_MINUTES, None, client_col, ts_col, order_col, bucket_minutes, DEFAULT_KEY_PREFIX, False
+        df, DEFAULT_GAP_MINUTES, None, client_col, ts_col, order_col, bucket_minutes, None, False
     )
     return out.withColumn(out_col, F.col("_gap_us") / F.lit(1000.0)).drop(
         *_INTERNAL, "_gap_us", "_is_break", "_n"
@@ -210,7 +207,7 @@ def add_client_time_position(
     order_col: str = "seq",
     out_col: str = "pos",
     bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
-    prefix_len: int = DEFAULT_KEY_PREFIX,
+    client_groups: int | None = None,
 ) -> DataFrame:
     """Add the 1-based position in (client, instant, ``order_col``) order.
 
@@ -227,9 +224,9 @@ def add_client_time_position(
         "_before", F.coalesce(F.sum("_cnt").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     )
     clients = buckets.groupBy(client_col).agg(F.sum("_cnt").alias("_cc"))
-    clients = exclusive_prefix_sums(
-        clients.withColumn("_grp", key_prefix(F.col(client_col), prefix_len)), "_grp", [client_col], ["_cc"]
-    ).select(client_col, "_cc_before")
+    clients = exclusive_prefix_sums(clients, [client_col], ["_cc"], client_groups).select(
+        client_col, "_cc_before"
+    )
     buckets = buckets.join(clients, client_col).select(
         client_col, "_tb", (F.col("_before") + F.col("_cc_before")).alias("_base")
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hitlog.functions.grammar import parse_log_timestamp
 from hitlog.operators.cleaning import drop_incomplete_rows
 from hitlog.operators.features import min_max_scale, one_hot_encode
+from hitlog.operators.ordering import exclusive_prefix_sums
 from hitlog.operators.reports import top_sessions
 from hitlog.operators.sessions import (
     add_client_gap,
@@ -34,8 +35,8 @@ CASES = [
 
 LAYOUTS = [
     {},
-    {"bucket_minutes": 1, "prefix_len": 1, "order_bucket": 2},
-    {"bucket_minutes": 7, "prefix_len": 3, "order_bucket": 3},
+    {"bucket_minutes": 1, "client_groups": 1, "order_bucket": 2},
+    {"bucket_minutes": 7, "client_groups": 3, "order_bucket": 3},
 ]
 
 
@@ -47,7 +48,7 @@ def _requests(spark):
 
 def _run(spark, layout):
     df = add_request_delta(_requests(spark), bucket_width=layout.get("order_bucket", 1 << 20))
-    kw = {k: v for k, v in layout.items() if k in ("bucket_minutes", "prefix_len")}
+    kw = {k: v for k, v in layout.items() if k in ("bucket_minutes", "client_groups")}
     return sessionize(df, 20, **kw)
 
 
@@ -97,15 +98,15 @@ row_st = st.lists(
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=row_st, bucket=st.sampled_from([1, 3, 60]), prefix=st.sampled_from([1, 2, 8]))
-def test_sessions_match_brute_force(spark, rows, bucket, prefix):
+@given(rows=row_st, bucket=st.sampled_from([1, 3, 60]), groups=st.sampled_from([1, 2, 8]))
+def test_sessions_match_brute_force(spark, rows, bucket, groups):
     base = dt.datetime(2026, 3, 2)
     data = [(i, c, base + dt.timedelta(seconds=s)) for i, (c, s) in enumerate(rows)]
     df = spark.createDataFrame(data, "seq bigint, client string, datetime timestamp").repartition(3)
     exp = _brute_force([(i, c, s) for i, (c, s) in enumerate(rows)], 20 * 60 * 1000)
-    g = sessionize(df, 20, bucket_minutes=bucket, prefix_len=prefix, keep_gap=True).collect()
-    p = sessionize(df, 20, numbering="per_client", bucket_minutes=bucket, prefix_len=prefix).collect()
-    pos = add_client_time_position(df, bucket_minutes=bucket, prefix_len=prefix).collect()
+    g = sessionize(df, 20, bucket_minutes=bucket, client_groups=groups, keep_gap=True).collect()
+    p = sessionize(df, 20, numbering="per_client", bucket_minutes=bucket, client_groups=groups).collect()
+    pos = add_client_time_position(df, bucket_minutes=bucket, client_groups=groups).collect()
     gaps = add_client_gap(df, bucket_minutes=bucket).collect()
     for r in g:
         e = exp.loc[r["seq"]]
@@ -119,3 +120,15 @@ def test_sessions_match_brute_force(spark, rows, bucket, prefix):
     for r in gaps:
         e = exp.loc[r["seq"]]
         assert (r["gap_ms"] is None and pd.isna(e["gap"])) or r["gap_ms"] == e["gap"]
+
+
+def test_prefix_sums_over_shared_prefix_and_null_keys(spark):
+    keys = [None] + [f"2001:db8::{i:x}" for i in range(300)]
+    df = spark.createDataFrame([(k, i % 7) for i, k in enumerate(keys)], "k string, v bigint")
+    got = {r["k"]: r["v_before"] for r in exclusive_prefix_sums(df, ["k"], ["v"], groups=4).collect()}
+    ordered = [None] + sorted(k for k in keys if k is not None)
+    value = {k: i % 7 for i, k in enumerate(keys)}
+    running = 0
+    for k in ordered:
+        assert got[k] == running
+        running += value[k]
