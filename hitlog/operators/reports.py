@@ -394,3 +394,68 @@ def bytes_quantiles_by_path_class(
         "requests",
         *[F.col("_q")[i].cast("bigint").alias(f"p{int(round(p * 100))}") for i, p in enumerate(probs)],
     )
+
+
+def referer_host(referer: Column) -> Column:
+    """Where a request came from: the lower-cased host of a referer URL.
+
+    ``(direct)`` for ``-`` or an empty referer, ``(other)`` for text with no
+    ``scheme://host`` part, null when the server logged no referer field.
+    """
+    host = F.lower(F.regexp_extract(referer, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    return (
+        F.when(referer.isNull(), F.lit(None).cast("string"))
+        .when(referer.isin("-", ""), F.lit("(direct)"))
+        .when(host == F.lit(""), F.lit("(other)"))
+        .otherwise(host)
+    )
+
+
+def referer_sources(request_log: DataFrame) -> DataFrame:
+    """Per referring host (see :func:`referer_host`): requests and distinct clients."""
+    rows = distinct_rows(request_log, "seq", "client", "referer")
+    return rows.groupBy(referer_host(F.col("referer")).alias("referer_host")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("requests"),
+        F.count_distinct("client").cast("bigint").alias("clients"),
+    )
+
+
+def session_bounce_rate(
+    sessions: DataFrame, id_col: str = "session_global_id", ts_col: str = "datetime"
+) -> DataFrame:
+    """Per UTC day of a session's first request: sessions, one-request sessions and their share."""
+    per = sessions.groupBy(id_col).agg(F.min(ts_col).alias("_start"), F.count(F.lit(1)).alias("_n"))
+    out = per.groupBy(F.to_date("_start").alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("sessions"),
+        F.count_if(F.col("_n") == 1).cast("bigint").alias("bounces"),
+    )
+    return out.withColumn("bounce_rate", F.col("bounces") / F.col("sessions"))
+
+
+# Paths that vulnerability scanners try: each matches itself and anything below it.
+PROBE_PATHS = ("/.env", "/.git", "/wp-login.php", "/phpmyadmin", "/cgi-bin", "/admin")
+
+
+def is_probe_path(request: Column) -> Column:
+    """True when the request path is a scanner path or lies below one."""
+    path = path_of(request)
+    hit = F.lit(False)
+    for p in PROBE_PATHS:
+        hit = hit | (path == F.lit(p)) | path.startswith(p + "/")
+    return hit
+
+
+def suspicious_path_probes(request_log: DataFrame) -> DataFrame:
+    """Clients that request scanner paths: probes, distinct probed paths, first and last time.
+
+    Only requests with a valid time count.  The filter runs before the
+    per-``seq`` de-duplication, so only probe rows are shuffled.
+    """
+    probes = request_log.where(is_probe_path(F.col("request")))
+    rows = requests_with_instant(probes, "client", "request")
+    return rows.groupBy("client").agg(
+        F.count(F.lit(1)).cast("bigint").alias("probes"),
+        F.count_distinct(path_of(F.col("request"))).cast("bigint").alias("distinct_paths"),
+        F.min("ts").alias("first_seen"),
+        F.max("ts").alias("last_seen"),
+    )

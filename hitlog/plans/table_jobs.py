@@ -239,6 +239,10 @@ def client_agent_changes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.client_agent_changes(_sessions(spark, folder, "user_agent"))
 
 
+def session_bounce_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.session_bounce_rate(_sessions(spark, folder))
+
+
 def client_activity(spark: SparkSession, folder: str, client: str = HOT_CLIENT) -> DataFrame:
     rows = parse.distinct_rows(
         _log(spark, folder).where(F.col("client") == F.lit(client)),
@@ -292,6 +296,14 @@ def bytes_quantiles_by_path_class(spark: SparkSession, folder: str) -> DataFrame
     return reports.bytes_quantiles_by_path_class(_log(spark, folder))
 
 
+def referer_sources(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.referer_sources(_log(spark, folder))
+
+
+def suspicious_path_probes(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.suspicious_path_probes(_log(spark, folder))
+
+
 def latest_client_labels(spark: SparkSession, folder: str) -> DataFrame:
     return reports.latest_client_labels(_t(spark, folder, "client_flags"))
 

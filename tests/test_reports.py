@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from hitlog.operators.reports import (
     bytes_quantiles_by_path_class,
     client_agent_changes,
+    is_probe_path,
     path_class,
+    referer_host,
+    session_bounce_rate,
     session_entry_exit_paths,
     status_by_source_hour,
 )
@@ -92,3 +95,47 @@ def test_bytes_quantiles_by_path_class_small(spark):
     df = spark.createDataFrame(rows, "seq long, request string, size_in_bytes long")
     got = {r["path_class"]: tuple(r)[1:] for r in bytes_quantiles_by_path_class(df).collect()}
     assert got == {"static": (100, 500, 900, 990), "api": (1, 7, 7, 7)}
+
+
+def test_referer_hosts(spark):
+    cases = [
+        ("https://WWW.Shop.example/products/1", "www.shop.example"),
+        ("https://search.example/?q=lamp", "search.example"),
+        ("http://user@mail.example:8080/x", "mail.example"),
+        ("android-app://com.shop.example.app", "com.shop.example.app"),
+        ("-", "(direct)"),
+        ("", "(direct)"),
+        ("not a url", "(other)"),
+        (None, None),
+    ]
+    df = spark.createDataFrame(cases, "referer string, want string")
+    got = df.select(referer_host(F.col("referer")).alias("got"), "want").collect()
+    assert [r["got"] for r in got] == [r["want"] for r in got]
+
+
+def test_probe_paths(spark):
+    cases = [
+        ("/.env", True),
+        ("/.git/HEAD", True),
+        ("/wp-login.php?redirect=1", True),
+        ("/admin/config.php", True),
+        ("/administrator", False),
+        ("/static/.env.js", False),
+        ("/cgi-bin", True),
+        (None, None),
+    ]
+    df = spark.createDataFrame(cases, "request string, want boolean")
+    got = df.select(is_probe_path(F.col("request")).alias("got"), "want").collect()
+    assert [r["got"] for r in got] == [r["want"] for r in got]
+
+
+def test_bounce_rate(spark):
+    rows = [
+        (1, "a", _at(0), "/", "A"),
+        (2, "a", _at(1), "/", "A"),
+        (3, "b", _at(2), "/", "A"),
+        # A new session for b the next day, of one request.
+        (4, "b", _at(24 * 60), "/", "A"),
+    ]
+    got = {r["day"]: tuple(r)[1:] for r in session_bounce_rate(_sessions(spark, rows)).collect()}
+    assert got == {T0.date(): (2, 1, 0.5), (T0 + dt.timedelta(days=1)).date(): (1, 1, 1.0)}
