@@ -77,18 +77,17 @@ def _session_updater(gap_us: int):
             state.remove()
             yield pd.concat([_rows(client, "final", old_s, old_e, old_c), _marker(client)])
             return
-        ts = [b["ts"] for b in batches]
-        us = (
-            pd.concat(ts).to_numpy(dtype="datetime64[us]").astype(np.int64)
-            if ts
-            else np.zeros(0, dtype=np.int64)
-        )
-        s, e, c = merge_sessions(
-            np.concatenate([old_s, us]),
-            np.concatenate([old_e, us]),
-            np.concatenate([old_c, np.ones(len(us), dtype=np.int64)]),
-            gap_us,
-        )
+        # Each Arrow batch is merged into the sessions as it comes, so memory
+        # holds one batch plus the sessions, not all of a busy client's rows.
+        s, e, c = old_s, old_e, old_c
+        for b in batches:
+            us = b["ts"].to_numpy(dtype="datetime64[us]").astype(np.int64)
+            s, e, c = merge_sessions(
+                np.concatenate([s, us]),
+                np.concatenate([e, us]),
+                np.concatenate([c, np.ones(len(us), dtype=np.int64)]),
+                gap_us,
+            )
         wm_us = state.getCurrentWatermarkMs() * 1000
         done = (e + gap_us) < wm_us
         out = [_rows(client, "final", s[done], e[done], c[done])]
