@@ -65,12 +65,11 @@ def approx_heavy_hitters(
         _misra_gries(counters, key_col), "key string, count bigint, is_total boolean"
     )
     totals = summaries.groupBy("is_total", "key").agg(F.sum("count").alias("count"))
-    n = totals.where(F.col("is_total")).select(F.col("count").alias("_n"))
+    # The row count, as a scalar subquery over the one total row.
+    n = totals.where(F.col("is_total")).agg(F.sum("count")).scalar()
     keys = totals.where(~F.col("is_total")).select("key", "count")
-    return (
-        keys.crossJoin(n)
-        .where(F.col("count") >= (share - error) * F.col("_n"))
-        .select(F.col("key").alias(key_col), F.col("count").cast("double").alias("requests_estimate"))
+    return keys.where(F.col("count") >= (share - error) * n).select(
+        F.col("key").alias(key_col), F.col("count").cast("double").alias("requests_estimate")
     )
 
 

@@ -40,10 +40,11 @@ def top_k(
 def top_clients(parsed: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` busiest clients of parsed requests (one row per seq) and their share."""
     counts = parsed.groupBy("client").agg(F.count(F.lit(1)).alias("requests"))
-    total = parsed.agg(F.count(F.lit(1)).alias("_total"))
+    # All requests, summed from the per-client counts as a scalar subquery.
+    total = counts.agg(F.sum("requests")).scalar()
     top = top_k(counts, k, "requests", "client")
-    return top.crossJoin(total).select(
-        "rank", "client", F.col("requests").cast("bigint"), (F.col("requests") / F.col("_total")).alias("share")
+    return top.select(
+        "rank", "client", F.col("requests").cast("bigint"), (F.col("requests") / total).alias("share")
     )
 
 
@@ -99,9 +100,9 @@ def status_distribution(request_log: DataFrame) -> DataFrame:
     """Requests per status text and their share of all requests."""
     rows = distinct_rows(request_log, "seq", "status")
     counts = rows.groupBy("status").agg(F.count(F.lit(1)).alias("requests"))
-    total = rows.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(total).select(
-        "status", F.col("requests").cast("bigint"), (F.col("requests") / F.col("_total")).alias("share")
+    total = counts.agg(F.sum("requests")).scalar()
+    return counts.select(
+        "status", F.col("requests").cast("bigint"), (F.col("requests") / total).alias("share")
     )
 
 
