@@ -460,3 +460,34 @@ def suspicious_path_probes(request_log: DataFrame) -> DataFrame:
         F.min("ts").alias("first_seen"),
         F.max("ts").alias("last_seen"),
     )
+
+
+def bounce_rate_by_country(
+    sessions: DataFrame, country_col: str = "country_code", id_col: str = "session_global_id"
+) -> DataFrame:
+    """Per client country (null its own group): sessions, one-request sessions and their share."""
+    per = sessions.groupBy(id_col, country_col).agg(F.count(F.lit(1)).alias("_n"))
+    out = per.groupBy(country_col).agg(
+        F.count(F.lit(1)).cast("bigint").alias("sessions"),
+        F.count_if(F.col("_n") == 1).cast("bigint").alias("bounces"),
+    )
+    return out.withColumn("bounce_rate", F.col("bounces") / F.col("sessions"))
+
+
+def client_request_rate_peaks(request_log: DataFrame) -> DataFrame:
+    """Per client: requests, active UTC minutes, and its busiest minute with its requests.
+
+    Ties go to the earliest minute.  Requests are counted per (client,
+    minute) first, combined map-side, so a crawler's rows never meet in one
+    task; only one row per active minute reaches the per-client step.
+    """
+    rows = requests_with_instant(request_log, "client")
+    per_minute = rows.groupBy("client", F.date_trunc("minute", "ts").alias("_minute")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    return per_minute.groupBy("client").agg(
+        F.sum("_n").cast("bigint").alias("requests"),
+        F.count(F.lit(1)).cast("bigint").alias("active_minutes"),
+        F.min_by("_minute", F.struct(-F.col("_n"), F.col("_minute"))).alias("peak_minute"),
+        F.max("_n").cast("bigint").alias("peak_requests"),
+    )

@@ -304,6 +304,10 @@ def suspicious_path_probes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.suspicious_path_probes(_log(spark, folder))
 
 
+def client_request_rate_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.client_request_rate_peaks(_log(spark, folder))
+
+
 def latest_client_labels(spark: SparkSession, folder: str) -> DataFrame:
     return reports.latest_client_labels(_t(spark, folder, "client_flags"))
 
@@ -386,6 +390,10 @@ def sessions_per_country(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sessions_per_country(_with_country(spark, folder, _sessions(spark, folder)))
 
 
+def bounce_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.bounce_rate_by_country(_with_country(spark, folder, _sessions(spark, folder)))
+
+
 # ---- whole jobs -------------------------------------------------------------------
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from hitlog.operators.reports import (
     bytes_quantiles_by_path_class,
     client_agent_changes,
+    client_request_rate_peaks,
     is_probe_path,
     path_class,
     referer_host,
@@ -139,3 +140,18 @@ def test_bounce_rate(spark):
     ]
     got = {r["day"]: tuple(r)[1:] for r in session_bounce_rate(_sessions(spark, rows)).collect()}
     assert got == {T0.date(): (2, 1, 0.5), (T0 + dt.timedelta(days=1)).date(): (1, 1, 1.0)}
+
+
+def test_rate_peaks_earliest_minute_on_ties(spark):
+    rows = [
+        (1, "a", "02/Mar/2026:10:00:10 +0000"),
+        (2, "a", "02/Mar/2026:10:00:50 +0000"),
+        (3, "a", "02/Mar/2026:09:01:00 -0100"),
+        (4, "a", "02/Mar/2026:10:01:59 +0000"),
+        (4, "a", "02/Mar/2026:10:01:59 +0000"),
+        (5, "a", "bad time"),
+        (6, "b", "02/Mar/2026:11:00:00 +0000"),
+    ]
+    df = spark.createDataFrame(rows, "seq long, client string, datetime string")
+    got = {r["client"]: tuple(r)[1:] for r in client_request_rate_peaks(df).collect()}
+    assert got == {"a": (4, 2, T0, 2), "b": (1, 1, T0 + dt.timedelta(hours=1), 1)}
