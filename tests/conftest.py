@@ -15,6 +15,10 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     ckpt = tempfile.mkdtemp(prefix="hitlog-test-")
+    # The event log (plain, one file) lets tests read the physical plan of every
+    # query Spark ran, checkpoint jobs included.
+    events = os.path.join(ckpt, "events")
+    os.makedirs(events)
     session = (
         SparkSession.builder.master("local[*]")
         .appName("hitlog-tests")
@@ -23,6 +27,10 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", ckpt)
         .config("spark.driver.memory", "6g")
+        .config("spark.eventLog.enabled", "true")
+        .config("spark.eventLog.dir", events)
+        .config("spark.eventLog.compress", "false")
+        .config("spark.eventLog.rolling.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
