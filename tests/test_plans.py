@@ -36,6 +36,15 @@ JOBS = [
     "error_rate_by_hour",
     "top_clients",
     "sample_by_bytes",
+    "status_by_source_hour",
+    "referer_sources",
+    "session_bounce_rate",
+    "bounce_rate_by_country",
+    "suspicious_path_probes",
+    "client_request_rate_peaks",
+    "bytes_quantiles_by_path_class",
+    "sessions_per_country",
+    "country_traffic",
 ]
 
 PASS_THROUGH = {
