@@ -78,6 +78,7 @@ def ingest_in_batches(
     """
     spark = lines.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    width = int(batch_minutes) * 60 * 1_000_000
     batched = arrival_batches(lines.select("seq", "line", arrival_col), arrival_col, batch_minutes)
     # The batch list is one row per arrival window: small.
     all_batches = sorted(r["batch"] for r in batched.select("batch").distinct().collect())
@@ -88,9 +89,13 @@ def ingest_in_batches(
             continue
         if max_batches is not None and written >= max_batches:
             break
-        batch = batched.where(F.col("batch") == b)
+        # The arrival window as a range of the arrival column, so the scan
+        # reads only the row groups that can hold it.
+        start, end = F.timestamp_micros(F.lit(b * width)), F.timestamp_micros(F.lit((b + 1) * width))
+        window = (F.col(arrival_col) >= start) & (F.col(arrival_col) < end)
+        batch = batched.where(window & (F.col("batch") == b))
         # A seq belongs to the earliest batch it arrives in.
-        batch = distinct_rows(batch, "seq", "line", "batch")
+        batch = distinct_rows(batch, "seq", "line", "batch").checkpoint(eager=True)
         if done:
             seen = []
             for p in (requests_path, rejects_path):
@@ -98,14 +103,19 @@ def ingest_in_batches(
                     seen.append(
                         spark.read.parquet(p).where(F.col("batch").isin(sorted(done))).select("seq")
                     )
-            if seen:
+            lo, hi = batch.agg(F.min("seq"), F.max("seq")).first()
+            if seen and lo is not None:
                 prior = seen[0] if len(seen) == 1 else seen[0].unionByName(seen[1])
+                # Written files are sorted by seq, so this range skips the row
+                # groups of earlier batches that cannot hold a repeat.
+                prior = prior.where(F.col("seq").between(lo, hi))
                 batch = batch.join(prior, "seq", "left_anti")
         classified = classify_lines(batch).checkpoint(eager=True)
         ok = F.col("reason").isNull()
         (
             classified.where(ok)
             .select(*REQUEST_COLUMNS, "batch")
+            .sortWithinPartitions("seq")
             .write.mode("overwrite")
             .partitionBy("batch")
             .option("maxRecordsPerFile", 250_000)
@@ -114,6 +124,7 @@ def ingest_in_batches(
         (
             classified.where(~ok)
             .select(*REJECT_COLUMNS, "batch")
+            .sortWithinPartitions("seq")
             .write.mode("overwrite")
             .partitionBy("batch")
             .parquet(rejects_path)
