@@ -56,7 +56,8 @@ def previous_in_order(
     )
 
 
-def _default_groups(spark) -> int:
+def default_groups(spark) -> int:
+    """The shuffle partition count of the session: the default number of key ranges."""
     try:
         return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     except ValueError:
@@ -69,6 +70,7 @@ def exclusive_prefix_sums(
     value_cols: Sequence[str],
     groups: int | None = None,
     out_suffix: str = "_before",
+    group_col: str | None = None,
 ) -> DataFrame:
     """Add ``<value><out_suffix>``: the sum of ``value`` over all earlier rows.
 
@@ -80,13 +82,18 @@ def exclusive_prefix_sums(
     sums inside each range and the range totals see the same cut.  Sums inside
     a range run in one task per range; a table with one row per range supplies
     each range's offset.  ``groups`` defaults to the shuffle partition count.
+    ``group_col`` names a stored column that already numbers such ranges (each
+    key in one range, range numbers ascending with the keys); then the table
+    is not cut again.
     """
-    n = groups or _default_groups(table.sparkSession)
-    ranged = (
-        table.repartitionByRange(n, *order_cols)
-        .withColumn("_grp", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    if group_col is None:
+        ranged = (
+            table.repartitionByRange(groups or default_groups(table.sparkSession), *order_cols)
+            .withColumn("_grp", F.spark_partition_id())
+            .checkpoint(eager=True)
+        )
+    else:
+        ranged = table.withColumnRenamed(group_col, "_grp")
     earlier = Window.partitionBy("_grp").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hitlog.operators.ordering import (
     DEFAULT_ORDER_BUCKET,
+    default_groups,
     exclusive_prefix_sums,
     floor_div,
     previous_in_order,
@@ -90,6 +91,13 @@ def _sessions(
     buckets = rows.groupBy(client_col, "_tb").agg(
         F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.sum("_ib").alias("_ibt")
     )
+    ranged = numbering == "global" and store
+    if ranged:
+        # Ranges of clients instead of hashed clients: the per-client windows
+        # below need no other shuffle, and the range number, stored with the
+        # table, groups clients for the running count over all clients.
+        groups = client_groups or default_groups(df.sparkSession)
+        buckets = buckets.repartitionByRange(groups, client_col).withColumn("_grp", F.spark_partition_id())
     wb = Window.partitionBy(client_col).orderBy("_tb")
     buckets = buckets.withColumn("_prev_last", F.lag("_last").over(wb))
     buckets = buckets.withColumn(
@@ -107,10 +115,13 @@ def _sessions(
     if store:
         buckets = buckets.checkpoint(eager=True)
     if numbering == "global":
-        clients = buckets.groupBy(client_col).agg(F.sum("_bb").cast("bigint").alias("_cb"))
-        clients = exclusive_prefix_sums(clients, [client_col], ["_cb"], client_groups).select(
-            client_col, "_cb_before"
-        )
+        if ranged:
+            clients = buckets.groupBy(client_col, "_grp").agg(F.sum("_bb").cast("bigint").alias("_cb"))
+            clients = exclusive_prefix_sums(clients, [client_col], ["_cb"], group_col="_grp")
+        else:
+            clients = buckets.groupBy(client_col).agg(F.sum("_bb").cast("bigint").alias("_cb"))
+            clients = exclusive_prefix_sums(clients, [client_col], ["_cb"], client_groups)
+        clients = clients.select(client_col, "_cb_before")
         buckets = buckets.join(clients, client_col).withColumn(
             "_base", F.col("_cb_before") + F.col("_before")
         )
