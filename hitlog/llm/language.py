@@ -73,7 +73,8 @@ def fit_languages(
     totals = counts.groupBy("lang", "n").agg(F.sum("count").alias("total"))
     rank = F.row_number().over(Window.partitionBy("lang", "n").orderBy(F.desc("count"), "unit"))
     kept = counts.withColumn("rank", rank).where(F.col("rank") <= max_units).join(totals, ["lang", "n"])
-    table = kept.select("lang", "n", "unit", F.log(F.col("count") / F.col("total")).alias("logp")).toPandas()
+    table = kept.select("lang", "n", "unit", F.log(F.col("count") / F.col("total")).alias("logp"))
+    table = table.toArrow().to_pandas()
 
     languages = sorted(table["lang"].unique())
     tables = {}
