@@ -9,6 +9,16 @@ UNKNOWN = "Unknown"
 ERROR = "Error"
 
 
+def is_one_object(text: Column) -> Column:
+    """True for text that is one JSON object and nothing else.
+
+    Spark's JSON readers stop after the first value, so the text is also read as
+    the only member of an array, which fails on anything after it.
+    """
+    members = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return F.coalesce(members == 1, F.lit(False)) & text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*$")
+
+
 def country_from_body(body: Column) -> Column:
     """Country code carried by a lookup answer body.
 
@@ -19,11 +29,8 @@ def country_from_body(body: Column) -> Column:
       HTML page, broken text): ``Error``.
     """
     keys = F.json_object_keys(body)
-    # Spark's JSON readers stop after the first value; text after the closing
-    # brace makes the body broken, not an object.
-    whole = body.rlike(r"\}[ \t\n\r]*$")
     return (
-        F.when(body.isNull() | keys.isNull() | ~whole, F.lit(ERROR))
+        F.when(body.isNull() | keys.isNull() | ~is_one_object(body), F.lit(ERROR))
         .when(F.array_contains(keys, "country_code"), F.get_json_object(body, "$.country_code"))
         .otherwise(F.lit(UNKNOWN))
     )

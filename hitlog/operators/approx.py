@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitlog.functions.times import utc_day
+
 
 def approx_distinct_per_day(
     rows: DataFrame, key_col: str = "client", ts_col: str = "ts", rsd: float = 0.01
@@ -16,60 +17,28 @@ def approx_distinct_per_day(
 
     Copies of a row never change a distinct count, so no de-duplication is needed.
     """
-    return rows.groupBy(F.to_date(ts_col).alias("day")).agg(
+    return rows.groupBy(utc_day(F.col(ts_col)).alias("day")).agg(
         F.approx_count_distinct(key_col, rsd).cast("double").alias("clients_estimate")
     )
 
 
-def _misra_gries(counters: int, key_col: str):
-    """Per-task mergeable frequent-items summary of at most ``counters`` keys.
-
-    Each Arrow batch is counted with pandas and merged into the summary; when
-    more than ``counters`` keys remain, the (counters+1)-th largest count is
-    subtracted from all and non-positive keys are dropped.  A key's summary
-    count undercounts its true count by at most (rows seen) / (counters + 1).
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for pdf in batches:
-            seen += len(pdf)
-            counts = pdf[key_col].value_counts(dropna=False)
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"key": summary.index.astype(object), "count": summary.to_numpy(dtype="int64")})
-        out = pd.concat([out, pd.DataFrame({"key": [None], "count": [seen]})], ignore_index=True)
-        out["is_total"] = [False] * (len(out) - 1) + [True]
-        yield out
-
-    return summarise
-
-
 def approx_heavy_hitters(
     rows: DataFrame, key_col: str = "client", share: float = 0.01, error: float = 0.0005
 ) -> DataFrame:
     """Keys holding more than ``share`` of the rows, with estimated counts.
 
-    Every task keeps a Misra-Gries summary of ``ceil(1/error)`` counters, so
-    memory per task is bounded whatever the number of keys; summaries are
-    added up per key.  Estimates undercount by at most ``error`` times the row
-    count; keys are reported when their estimate reaches
-    ``share - error``, so every key above ``share`` appears and no key below
-    ``share - 2 * error`` does.
+    ``approx_top_k`` keeps a summary of bounded size in each task and merges them.
+    At most ``2 / share`` keys can hold half of ``share``, so as many are asked for.
+    The summary has room for several times ``1 / error`` keys, which keeps its counts
+    within ``error`` of the row count; keys are reported from ``share - error`` on.
     """
-    counters = int(1 / error) + 1
-    summaries = rows.select(key_col).mapInPandas(
-        _misra_gries(counters, key_col), "key string, count bigint, is_total boolean"
+    wanted, tracked = math.ceil(2 / share), math.ceil(4 / error)
+    found = rows.agg(
+        F.expr(f"approx_top_k(`{key_col}`, {wanted}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n")
     )
-    totals = summaries.groupBy("is_total", "key").agg(F.sum("count").alias("count"))
-    # The row count, as a scalar subquery over the one total row.
-    n = totals.where(F.col("is_total")).agg(F.sum("count")).scalar()
-    keys = totals.where(~F.col("is_total")).select("key", "count")
-    return keys.where(F.col("count") >= (share - error) * n).select(
-        F.col("key").alias(key_col), F.col("count").cast("double").alias("requests_estimate")
+    each = found.select("n", F.inline("top").alias("item", "count"))
+    return each.where(F.col("item").isNotNull() & (F.col("count") >= (share - error) * F.col("n"))).select(
+        F.col("item").alias(key_col), F.col("count").cast("double").alias("requests_estimate")
     )
 
 

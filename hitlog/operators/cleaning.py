@@ -61,8 +61,8 @@ def request_violation(
     status = F.col(status_col)
     return (
         F.when(parse_log_timestamp(F.col(datetime_col)).isNull(), F.lit("bad_timestamp"))
-        .when(method.isNull() | ~method.rlike("^[A-Z]+$"), F.lit("bad_method"))
-        .when(status.isNull() | ~status.rlike("^[0-9]{3}$"), F.lit("bad_status"))
+        .when(method.isNull() | ~method.rlike(r"^[A-Z]+\z"), F.lit("bad_method"))
+        .when(status.isNull() | ~status.rlike(r"^[0-9]{3}\z"), F.lit("bad_status"))
         .when(F.col(size_col) < 0, F.lit("bad_size"))
     )
 

@@ -1,7 +1,7 @@
 """Min-max scaling and one-hot encoding, with separate fit and apply steps.
 
-Fitting runs one aggregate and brings back a few numbers (bounds) or a capped
-list of categories; applying is a single projection, so a fitted encoding can
+Fitting runs one aggregate and brings back a few numbers (bounds) or the list
+of categories, which names the output columns; applying is a single projection, so a fitted encoding can
 be stored and applied unchanged to new data.
 """
 
@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_CATEGORIES = 1000
 NULL_CATEGORY = "nan"
 
 
@@ -98,23 +97,18 @@ def min_max_scale(df: DataFrame, columns: Sequence[str], front: bool = True) ->
 
 
 def fit_categories(
-    df: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES
+    df: DataFrame, columns: Sequence[str], max_categories: int | None = None
 ) -> dict[str, list[str | None]]:
     """Distinct values of each column in code point order, null last.
 
-    The vocabulary comes back to the driver, so more than ``max_categories``
-    values is an error rather than a silent cut.
+    Each value becomes a column, so the list comes back to the driver.  With
+    ``max_categories`` more values than that are an error, never a silent cut.
     """
     out: dict[str, list[str | None]] = {}
     for c in columns:
-        vals = (
-            df.select(F.col(f"`{c}`").cast("string").alias("v"))
-            .distinct()
-            .orderBy(F.col("v").asc_nulls_last())
-            .limit(max_categories + 1)
-            .collect()
-        )
-        if len(vals) > max_categories:
+        found = df.select(F.col(f"`{c}`").cast("string").alias("v")).distinct().orderBy(F.col("v").asc_nulls_last())
+        vals = (found if max_categories is None else found.limit(max_categories + 1)).collect()
+        if max_categories is not None and len(vals) > max_categories:
             raise ValueError(f"column {c!r} has more than {max_categories} distinct values")
         out[c] = [r["v"] for r in vals]
     return out
@@ -124,38 +118,40 @@ def indicator_name(column: str, value: str | None) -> str:
     return f"{column}_{NULL_CATEGORY if value is None else value}"
 
 
+def indicators(categories: dict[str, list[str | None]]) -> list[Column]:
+    """One 0/1 DOUBLE column per fitted category, in fitted order."""
+    out = []
+    for c, values in categories.items():
+        src = F.col(f"`{c}`").cast("string")
+        for v in values:
+            hit = src.isNull() if v is None else src.eqNullSafe(F.lit(v))
+            out.append(F.when(hit, F.lit(1.0)).otherwise(F.lit(0.0)).alias(indicator_name(c, v)))
+    return out
+
+
 def apply_one_hot(
     df: DataFrame, categories: dict[str, list[str | None]], front: bool = True
 ) -> DataFrame:
     """Replace each encoded column by one 0/1 DOUBLE column per fitted category.
 
-    A value not among the fitted categories gives 0.0 in every column.
-    Generated names that differ only in case are refused: Spark resolves
-    column names case-insensitively.
+    A value not among the fitted categories gives 0.0 in every column.  Values
+    that differ only in case have a column each; to refer to one of those by
+    name, set ``spark.sql.caseSensitive``.
     """
-    indicators, names = [], []
-    for c, values in categories.items():
-        src = F.col(f"`{c}`").cast("string")
-        for v in values:
-            hit = src.isNull() if v is None else src.eqNullSafe(F.lit(v))
-            names.append(indicator_name(c, v))
-            indicators.append(F.when(hit, F.lit(1.0)).otherwise(F.lit(0.0)).alias(names[-1]))
-    lowered = [n.lower() for n in names]
-    if len(set(lowered)) != len(lowered):
-        raise ValueError("indicator columns would differ only by case")
     rest = [F.col(f"`{c}`") for c in df.columns if c not in categories]
-    return df.select(*indicators, *rest) if front else df.select(*rest, *indicators)
+    made = indicators(categories)
+    return df.select(*made, *rest) if front else df.select(*rest, *made)
 
 
 def one_hot_encode(
-    df: DataFrame, columns: Sequence[str], max_categories: int = MAX_CATEGORIES, front: bool = True
+    df: DataFrame, columns: Sequence[str], max_categories: int | None = None, front: bool = True
 ) -> DataFrame:
     """One 0/1 column per distinct value of each column, fitted on ``df``; no category dropped."""
     return apply_one_hot(df, fit_categories(df, columns, max_categories), front)
 
 
 def fit_features(
-    df: DataFrame, scale: Sequence[str], encode: Sequence[str], max_categories: int = MAX_CATEGORIES
+    df: DataFrame, scale: Sequence[str], encode: Sequence[str], max_categories: int | None = None
 ) -> FittedFeatures:
     """Fit scaling bounds and category lists together."""
     return FittedFeatures(
@@ -164,12 +160,15 @@ def fit_features(
     )
 
 
-def apply_features(df: DataFrame, fitted: FittedFeatures) -> DataFrame:
-    """Apply fitted encoding and scaling: indicators first, then scaled columns, then the rest."""
-    encoded = apply_one_hot(df, fitted.categories) if fitted.categories else df
-    if not fitted.bounds:
-        return encoded
-    ind = [c for c in encoded.columns if c not in df.columns]
-    scaled_cols = [scaled(F.col(f"`{c}`"), *fitted.bounds[c]).alias(c) for c in fitted.bounds]
-    rest = [F.col(f"`{c}`") for c in encoded.columns if c not in ind and c not in fitted.bounds]
-    return encoded.select(*[F.col(f"`{c}`") for c in ind], *scaled_cols, *rest)
+def apply_features(df: DataFrame, fitted: FittedFeatures, first: Sequence[str] = ()) -> DataFrame:
+    """Apply fitted encoding and scaling in one projection.
+
+    The columns ``first`` come first, then indicators, scaled columns and the rest.
+    """
+    done = {*first, *fitted.categories, *fitted.bounds}
+    return df.select(
+        *[F.col(f"`{c}`") for c in first],
+        *indicators(fitted.categories),
+        *[scaled(F.col(f"`{c}`"), *fitted.bounds[c]).alias(c) for c in fitted.bounds],
+        *[F.col(f"`{c}`") for c in df.columns if c not in done],
+    )

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitlog.functions.geo_answers import ERROR, UNKNOWN, country_from_body
+from hitlog.sources.tables import stored
 
 ANSWER_SCHEMA = "ip string, http_status int, body string"
 CACHE_SCHEMA = "ip string, country_code string"
@@ -74,7 +76,7 @@ class HttpLookupService:
             for pdf in batches:
                 statuses, bodies = [], []
                 for ip in pdf["ip"]:
-                    status, body = fetch(url_template.format(ip=ip), token, timeout)
+                    status, body = fetch(url_template.format(ip=quote(ip, safe="")), token, timeout)
                     if status in (401, 403):
                         raise PermissionError(f"lookup service refused the token ({status})")
                     statuses.append(status)
@@ -107,11 +109,11 @@ def uncached_ips(clients: DataFrame, cache: DataFrame, client_col: str = "client
 
 
 def stored_answers(answers: DataFrame) -> DataFrame:
-    """Materialise service answers in the checkpoint folder, cutting lineage.
+    """Write service answers once to the shared folder and read them back.
 
     Later stages read the stored answers, so no recomputation asks again.
     """
-    return answers.checkpoint(eager=True)
+    return stored(answers, "lookup-answers")
 
 
 def resolve_missing_ips(

@@ -2,7 +2,7 @@
 
 Every profile is one or a few distributed aggregates; only their small results
 reach the driver.  Exact quartiles avoid the single-group ``percentile``
-aggregate: they select the needed ranks from balanced value buckets.
+aggregate: they rank the distinct values in ranges.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -25,6 +24,8 @@ from pyspark.sql.types import (
 )
 
 from hitlog.operators.cleaning import is_missing
+from hitlog.operators.ordering import exclusive_prefix_sums
+from hitlog.sources.tables import stored
 
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 QUARTILES = (0.25, 0.5, 0.75)
@@ -138,134 +139,46 @@ DESCRIBE_SCHEMA = (
 )
 
 
-def exact_quantiles(
-    df: DataFrame, column: str, probs: Sequence[float] = QUARTILES, target_bucket_rows: int = 1_000_000
-) -> list[float | None]:
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float] = QUARTILES) -> list[float | None]:
     """Exact linearly interpolated quantiles of one column; see :func:`exact_quantiles_many`."""
-    return exact_quantiles_many(df, [column], probs, target_bucket_rows)[column]
+    return exact_quantiles_many(df, [column], probs)[column]
 
 
 def exact_quantiles_many(
-    df: DataFrame,
-    columns: Sequence[str],
-    probs: Sequence[float] = QUARTILES,
-    target_bucket_rows: int = 1_000_000,
-    summary: dict[str, tuple[int, float | None, float | None]] | None = None,
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QUARTILES
 ) -> dict[str, list[float | None]]:
-    """Exact linearly interpolated quantiles, computed without one big group.
+    """Exact linearly interpolated quantiles of several columns, without one big group.
 
     For ``n`` sorted values the p-quantile sits at position ``1 + p (n - 1)``.
-    Each column's values are cut into balanced buckets at approximate
-    quantiles (each split value also gets a bucket of its own, so a value
-    repeated on a third of the rows is never sorted); bucket counts locate the
-    wanted ranks, and only the few buckets holding them are sorted, each in
-    its own task.  Four passes serve all columns together; only counts, split
-    points and the picked values reach the driver.  ``summary`` gives each
-    column's (non-NaN count, min, max) when already known, which saves the
-    count pass; when no column has more than ``target_bucket_rows`` values,
-    each column is one bucket and only the pass that sorts it remains.
+    Equal values are counted first, so a value on a third of the rows is one
+    row.  Running totals over ranges of the distinct values then give each
+    value its positions, and only the values at the wanted ones reach the driver.
     """
-    names = [f"v{i}" for i in range(len(columns))]
-    vals = df.select(
-        *[
-            F.when(~F.isnan(F.col(f"`{c}`").cast("double")), F.col(f"`{c}`").cast("double")).alias(n)
-            for c, n in zip(columns, names)
-        ]
-    )
-    if summary is None:
-        row = vals.agg(*[F.count(n).alias(n) for n in names]).first()
-        counts = {n: row[n] for n in names}
-    else:
-        counts = {n: summary[c][0] for c, n in zip(columns, names)}
-    live = [n for n in names if counts[n] > 0]
-    result: dict[str, list[float | None]] = {c: [None for _ in probs] for c in columns}
-    if not live:
-        return result
-    buckets = min(10_000, math.ceil(max(counts[n] for n in live) / target_bucket_rows))
-    if buckets <= 1:
-        # Every column fits one bucket of at most target_bucket_rows values.
-        bucketed = vals.select(*live, *[F.lit(0).alias(f"b_{n}") for n in live])
-    else:
-        splits = vals.approxQuantile(live, [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
-        edges = []
-        for col_splits in splits:
-            inner = {s for s in col_splits} | {math.nextafter(s, math.inf) for s in col_splits}
-            edges.append([-math.inf] + sorted(e for e in inner if math.isfinite(e)) + [math.inf])
-        # Bucket b of a column holds values in [edges[b], edges[b + 1]).
-        bucketed = Bucketizer(
-            splitsArray=edges, inputCols=live, outputCols=[f"b_{n}" for n in live]
-        ).transform(vals.select(*live))
-    long = bucketed.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("c"), F.col(f"b_{n}").cast("int").alias("b"), F.col(n).alias("v")
-                    )
-                    for i, n in enumerate(live)
-                ]
-            )
-        )
-    ).where(F.col("v").isNotNull())
-    if buckets <= 1 and summary is not None:
-        stats = [
-            {"c": i, "b": 0, "cnt": counts[n], "lo": summary[columns[names.index(n)]][1],
-             "hi": summary[columns[names.index(n)]][2]}
-            for i, n in enumerate(live)
-        ]
-    else:
-        stats = (
-            long.groupBy("c", "b")
-            .agg(F.count(F.lit(1)).alias("cnt"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-            .collect()
-        )
-    per_col: dict[int, list] = {}
-    for r in sorted(stats, key=lambda r: (r["c"], r["b"])):
-        per_col.setdefault(r["c"], []).append((r["b"], r["cnt"], r["lo"], r["hi"]))
-
-    def locate(ci: int, rank: int) -> tuple[int, int, float, float]:
-        start = 0
-        for b, cnt, lo, hi in per_col[ci]:
-            if start < rank <= start + cnt:
-                return b, rank - start, lo, hi
-            start += cnt
-        raise AssertionError("rank out of range")
-
-    plans, wanted = [], set()
-    for ci, n in enumerate(live):
-        total = counts[n]
-        for p in probs:
-            h = 1 + p * (total - 1)
-            a, b = locate(ci, math.floor(h)), locate(ci, math.ceil(h))
-            plans.append((ci, h, math.floor(h), a, b))
-            for loc in (a, b):
-                if loc[2] != loc[3]:
-                    wanted.add((ci, loc[0], loc[1]))
-    picked: dict[tuple[int, int, int], float] = {}
-    if wanted:
-        keys = sorted({(ci, b) for ci, b, _ in wanted})
-        in_keys = F.lit(False)
-        for ci, b in keys:
-            in_keys = in_keys | ((F.col("c") == ci) & (F.col("b") == b))
-        want = F.lit(False)
-        for ci, b, r in sorted(wanted):
-            want = want | ((F.col("c") == ci) & (F.col("b") == b) & (F.col("r") == r))
-        ranked = long.where(in_keys).withColumn(
-            "r", F.row_number().over(Window.partitionBy("c", "b").orderBy("v"))
-        )
-        picked = {(row["c"], row["b"], row["r"]): row["v"] for row in ranked.where(want).collect()}
-
-    def value(ci: int, loc) -> float:
-        b, r, lo, hi = loc
-        return lo if lo == hi else picked[(ci, b, r)]
-
-    by_col: dict[int, list[float]] = {}
-    for ci, h, lo_rank, a, b in plans:
-        x_lo, x_hi = value(ci, a), value(ci, b)
-        by_col.setdefault(ci, []).append(x_lo + (h - lo_rank) * (x_hi - x_lo))
-    for ci, n in enumerate(live):
-        result[columns[names.index(n)]] = by_col[ci]
-    return result
+    cells = [F.struct(F.lit(i).alias("c"), F.col(f"`{c}`").cast("double").alias("v")) for i, c in enumerate(columns)]
+    values = df.select(F.inline(F.array(*cells))).where("v is not null and not isnan(v)")
+    counts = stored(values.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n")), "value-counts")
+    totals = {r["c"]: r["n"] for r in counts.groupBy("c").agg(F.sum("n").alias("n")).collect()}
+    places: dict[tuple[int, float], tuple[int, int]] = {}
+    before = 0
+    for i in range(len(columns)):
+        for p in probs if i in totals else ():
+            h = 1 + p * (totals[i] - 1)
+            places[i, p] = (before + math.floor(h), before + math.ceil(h))
+        before += totals.get(i, 0)
+    if not places:
+        return {c: [None for _ in probs] for c in columns}
+    ranked = exclusive_prefix_sums(counts, ["c", "v"], ["n"])
+    wanted = F.array(*[F.lit(r).cast("long") for r in sorted({r for pair in places.values() for r in pair})])
+    hit = F.filter(wanted, lambda r: (r > F.col("n_before")) & (r <= F.col("n_before") + F.col("n")))
+    found = {r["rank"]: r["v"] for r in ranked.select("v", F.explode(hit).alias("rank")).collect()}
+
+    def value(i: int, p: float) -> float | None:
+        if i not in totals:
+            return None
+        low, high = (found[r] for r in places[i, p])
+        return low + (p * (totals[i] - 1)) % 1 * (high - low)
+
+    return {c: [value(i, p) for p in probs] for i, c in enumerate(columns)}
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -273,8 +186,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     spark = df.sparkSession
     columns = list(columns or numeric_columns(df))
     m = _moments(df, columns).collect()[0]
-    summary = {c: (int(m[f"count{i}"]), m[f"min{i}"], m[f"max{i}"]) for i, c in enumerate(columns)}
-    quart = exact_quantiles_many(df, columns, summary=summary) if columns else {}
+    quart = exact_quantiles_many(df, columns) if columns else {}
     return spark.createDataFrame(_describe_rows(columns, m, quart), DESCRIBE_SCHEMA)
 
 

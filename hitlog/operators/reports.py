@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlog.functions.grammar import parse_log_timestamp
+from hitlog.functions.times import utc_day, utc_floor
 from hitlog.operators.parse import distinct_rows
 
 
@@ -61,7 +62,7 @@ def requests_per_client(request_log: DataFrame) -> DataFrame:
 
 def new_clients_per_day(request_log: DataFrame) -> DataFrame:
     """Per UTC day: distinct active clients, and clients seen for the first time."""
-    rows = requests_with_instant(request_log, "client").withColumn("day", F.to_date("ts"))
+    rows = requests_with_instant(request_log, "client").withColumn("day", utc_day(F.col("ts")))
     active = rows.groupBy("day").agg(F.count_distinct("client").alias("active_clients"))
     first = (
         rows.groupBy("client")
@@ -79,7 +80,7 @@ def new_clients_per_day(request_log: DataFrame) -> DataFrame:
 def hourly_traffic(request_log: DataFrame) -> DataFrame:
     """Per UTC hour: requests, bytes and distinct clients."""
     rows = requests_with_instant(request_log, "client", "size_in_bytes")
-    return rows.groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(
+    return rows.groupBy(utc_floor(F.col("ts"), 3600).alias("hour")).agg(
         F.count(F.lit(1)).cast("bigint").alias("requests"),
         F.sum("size_in_bytes").cast("bigint").alias("total_bytes"),
         F.count_distinct("client").cast("bigint").alias("clients"),
@@ -89,7 +90,7 @@ def hourly_traffic(request_log: DataFrame) -> DataFrame:
 def error_rate_by_hour(request_log: DataFrame) -> DataFrame:
     """Per UTC hour: requests, server errors (status 5xx) and their share."""
     rows = requests_with_instant(request_log, "status")
-    out = rows.groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(
+    out = rows.groupBy(utc_floor(F.col("ts"), 3600).alias("hour")).agg(
         F.count(F.lit(1)).cast("bigint").alias("requests"),
         F.count_if(F.col("status").startswith("5")).cast("bigint").alias("server_errors"),
     )
@@ -158,7 +159,7 @@ def reject_reason_counts(classified: DataFrame) -> DataFrame:
 
 def clean_label(label: Column) -> Column:
     """Hand-typed label without surrounding white space, lower-cased."""
-    return F.lower(F.regexp_replace(label, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(label, r"(?U)^\s+|\s+$", ""))
 
 
 def latest_client_labels(flags: DataFrame) -> DataFrame:
@@ -215,7 +216,7 @@ def sessions_per_day(sessions: DataFrame, id_col: str = "session_global_id", ts_
         F.count(F.lit(1)).alias("_n"),
         (F.max(F.unix_micros(ts_col)) - F.min(F.unix_micros(ts_col))).alias("_dur_us"),
     )
-    return per.groupBy(F.to_date("_start").alias("day")).agg(
+    return per.groupBy(utc_day(F.col("_start")).alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("sessions"),
         F.sum("_n").cast("bigint").alias("requests"),
         (F.avg("_dur_us") / 1000.0).alias("mean_duration_ms"),
@@ -367,7 +368,7 @@ def client_agent_changes(
 def status_by_source_hour(request_log: DataFrame) -> DataFrame:
     """Per server and UTC hour: requests, server errors (5xx) and their share."""
     rows = requests_with_instant(request_log, "source", "status")
-    out = rows.groupBy("source", F.date_trunc("hour", "ts").alias("hour")).agg(
+    out = rows.groupBy("source", utc_floor(F.col("ts"), 3600).alias("hour")).agg(
         F.count(F.lit(1)).cast("bigint").alias("requests"),
         F.count_if(F.col("status").startswith("5")).cast("bigint").alias("server_errors"),
     )
@@ -426,7 +427,7 @@ def session_bounce_rate(
 ) -> DataFrame:
     """Per UTC day of a session's first request: sessions, one-request sessions and their share."""
     per = sessions.groupBy(id_col).agg(F.min(ts_col).alias("_start"), F.count(F.lit(1)).alias("_n"))
-    out = per.groupBy(F.to_date("_start").alias("day")).agg(
+    out = per.groupBy(utc_day(F.col("_start")).alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("sessions"),
         F.count_if(F.col("_n") == 1).cast("bigint").alias("bounces"),
     )
@@ -482,7 +483,7 @@ def client_request_rate_peaks(request_log: DataFrame) -> DataFrame:
     task; only one row per active minute reaches the per-client step.
     """
     rows = requests_with_instant(request_log, "client")
-    per_minute = rows.groupBy("client", F.date_trunc("minute", "ts").alias("_minute")).agg(
+    per_minute = rows.groupBy("client", utc_floor(F.col("ts"), 60).alias("_minute")).agg(
         F.count(F.lit(1)).alias("_n")
     )
     return per_minute.groupBy("client").agg(

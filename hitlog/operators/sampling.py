@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlog.operators.ordering import DEFAULT_ORDER_BUCKET, floor_div
+from hitlog.operators.parse import distinct_rows
 
 
 def sample_by_bytes(
@@ -18,22 +19,27 @@ def sample_by_bytes(
     So the last line of the prefix is always cut, as ``head -c`` followed by
     dropping the last line would do.  Running byte totals use order buckets:
     bucket sums first, then a running sum only inside buckets that start
-    within the budget.
+    within the budget.  Only line lengths are used to find the last line that
+    fits; text is read up to that line alone.
     """
-    sized = lines.select(
-        order_col, "line", (F.octet_length("line") + 1).cast("bigint").alias("_bytes")
-    ).withColumn("_ob", floor_div(F.col(order_col), bucket_width))
+    sized = (
+        lines.select(order_col, (F.octet_length("line") + 1).cast("bigint").alias("_bytes"))
+        .groupBy(order_col)
+        .agg(F.min("_bytes").alias("_bytes"))
+        .withColumn("_ob", floor_div(F.col(order_col), bucket_width))
+    )
     per_bucket = sized.groupBy("_ob").agg(F.sum("_bytes").alias("_bb"))
     # One row per bucket: a small table.
-    earlier = Window.orderBy("_ob").rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.orderBy("_ob")
     starts = per_bucket.select(
         "_ob",
-        F.coalesce(F.sum("_bb").over(earlier), F.lit(0)).alias("_start"),
-        F.sum("_bb").over(Window.orderBy("_ob").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
+        F.coalesce(F.sum("_bb").over(every.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
+        F.sum("_bb").over(every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_total"),
     )
     limit = F.least(F.lit(int(budget)), F.col("_total"))
-    wanted = starts.where(F.col("_start") < limit)
-    rows = sized.join(wanted, "_ob")
+    rows = sized.join(starts.where(F.col("_start") < limit), "_ob")
     w = Window.partitionBy("_ob").orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_end", F.col("_start") + F.sum("_bytes").over(w))
-    return rows.where(F.col("_end") < limit).select(order_col, "line")
+    last = rows.where(F.col("_end") < limit).agg(F.max(order_col)).first()[0]
+    kept = lines.where(F.lit(False) if last is None else F.col(order_col) <= last)
+    return distinct_rows(kept, order_col, "line")

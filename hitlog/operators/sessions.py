@@ -248,35 +248,14 @@ def add_client_time_position(
     )
 
 
-def add_time_position(
-    df: DataFrame,
-    ts_col: str,
-    order_col: str = "seq",
-    out_col: str = "pos",
-    bucket_minutes: int = 24 * 60,
-) -> DataFrame:
+def add_time_position(df: DataFrame, ts_col: str, order_col: str = "seq", out_col: str = "pos") -> DataFrame:
     """Add the 1-based position in (instant, ``order_col``) order, null instants last.
 
-    Rows are split into time buckets (nulls in a last bucket of their own);
-    each bucket is numbered in its own task and offset by the counts of the
-    earlier buckets.
+    Rows are cut into ranges of that order with about equal counts, so requests
+    of one busy moment are spread like any others; each range is numbered in its
+    own task and offset by the counts of the earlier ones.
     """
-    bucket_us = int(bucket_minutes) * 60 * 1_000_000
     us = F.unix_micros(F.col(ts_col))
-    rows = df.withColumn(
-        "_tb",
-        F.when(us.isNull(), F.lit(None).cast("bigint")).otherwise(floor_div(us, bucket_us)),
-    ).withColumn("_null_last", F.col("_tb").isNull())
-    w = Window.partitionBy("_null_last", "_tb").orderBy(F.col(ts_col).asc_nulls_last(), order_col)
-    rows = rows.withColumn("_rn", F.row_number().over(w))
-    buckets = rows.groupBy("_null_last", "_tb").agg(F.count(F.lit(1)).alias("_cnt"))
-    # One row per time bucket: a small table.
-    earlier = Window.orderBy("_null_last", "_tb").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select(
-        "_null_last", "_tb", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_base")
-    )
-    return (
-        rows.join(buckets, ["_null_last", "_tb"], "left")
-        .withColumn(out_col, (F.col("_base") + F.col("_rn")).cast("bigint"))
-        .drop("_tb", "_null_last", "_rn", "_base")
-    )
+    rows = df.withColumn("_null_last", us.isNull()).withColumn("_us", F.coalesce(us, F.lit(0))).withColumn("_one", F.lit(1))
+    rows = exclusive_prefix_sums(rows, ["_null_last", "_us", order_col], ["_one"])
+    return rows.withColumn(out_col, (F.col("_one_before") + 1).cast("bigint")).drop("_null_last", "_us", "_one", "_one_before")

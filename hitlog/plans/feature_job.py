@@ -6,7 +6,7 @@ country (cache first, then the lookup service, asking each uncached client
 once) and save the merged cache; add the gap in line order; sessionize; drop
 rows with any missing value; drop ``userid`` and ``client``; min-max scale the
 three numeric columns; one-hot encode ``method``.  Profiles (missing values,
-numeric description, column info) and the top sessions come with the table.
+numeric description, column info) and the top sessions are written beside the table.
 """
 
 from __future__ import annotations
@@ -16,12 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlog.functions.grammar import parse_log_timestamp
+from hitlog.functions.grammar import REQUEST_FIELDS, parse_log_timestamp
 from hitlog.operators.cleaning import drop_column, drop_incomplete_rows
 from hitlog.operators.features import (
     FittedFeatures,
-    apply_min_max,
-    apply_one_hot,
+    apply_features,
     fit_categories,
     fit_min_max,
 )
@@ -30,8 +29,10 @@ from hitlog.operators.parse import classify_lines, distinct_rows
 from hitlog.operators.profiling import column_info, describe_numeric, missing_value_report
 from hitlog.operators.reports import requests_per_session, top_sessions
 from hitlog.operators.sessions import DEFAULT_GAP_MINUTES, add_request_delta, sessionize
-from hitlog.sources.geo_cache_file import save_geo_cache
+from hitlog.plans.ingest import lines_from_text
+from hitlog.sources.geo_cache_file import load_geo_cache
 from hitlog.sources.parquet_chunks import write_parquet_chunks
+from hitlog.sources.tables import stored
 
 SCALED = ("datetime_delta_ms", "datetime_delta_ms_in_session", "size_in_bytes")
 TAIL = ("datetime", "request", "status", "referer", "user_agent", "country_code", "session_global_id")
@@ -56,7 +57,7 @@ def write_requests_and_rejects(
 ) -> None:
     """Classify distinct-``seq`` lines once; write parsed requests with a valid
     time, and every other line with its reason (``bad_timestamp`` included)."""
-    c = classify_lines(distinct_rows(lines, "seq", "line"))
+    c = distinct_rows(classify_lines(lines.select("seq", "line")), "seq", "line", *REQUEST_FIELDS, "reason")
     c = c.withColumn(
         "reason",
         F.coalesce(
@@ -65,7 +66,7 @@ def write_requests_and_rejects(
         ),
     )
     # One pass computes both outputs; the classified lines are stored once.
-    c = c.checkpoint(eager=True)
+    c = stored(c, "classified")
     requests = c.where(F.col("reason").isNull()).drop("line", "reason")
     rejects = c.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
     write_parquet_chunks(requests, requests_path, mode)
@@ -74,22 +75,29 @@ def write_requests_and_rejects(
 
 def run_feature_job(
     spark: SparkSession,
-    lines: DataFrame,
+    lines: DataFrame | str,
     output_dir: str,
     rejects_path: str,
-    cache: DataFrame,
+    cache: DataFrame | str,
     service,
     cache_out: str,
     gap_minutes: float = DEFAULT_GAP_MINUTES,
     encode: bool = True,
     mode: str = "errorifexists",
 ) -> FeatureJobResult:
-    """Run the feature job from raw ``(seq, line)`` rows; see the module docstring.
+    """Run the feature job from log files or ``(seq, line)`` rows; see the module docstring.
 
-    Writes ``<output_dir>/requests``, the rejects, the merged cache (JSON, to
-    ``cache_out``) and ``<output_dir>/features``; returns the features read
-    back with their profiles.
+    ``lines`` is a location of text logs (file, glob or folder) or a table of
+    lines; ``cache`` is a location of a JSON cache, which may not exist yet, or a
+    table ``(ip, country_code)``.  Writes below ``output_dir``: ``requests``,
+    ``features`` and the profiles ``missing_values``, ``description``,
+    ``column_info`` and ``sessions``; also the rejects and, as Parquet to
+    ``cache_out``, the merged cache.  Everything returned is read back from there.
     """
+    if isinstance(lines, str):
+        lines = lines_from_text(spark, lines)
+    if isinstance(cache, str):
+        cache = load_geo_cache(spark, cache)
     out = output_dir.rstrip("/")
     requests_path, table_path = f"{out}/requests", f"{out}/features"
     write_requests_and_rejects(lines, requests_path, rejects_path, mode)
@@ -98,11 +106,12 @@ def run_feature_job(
     )
 
     resolved = resolve_missing_ips(requests, cache, service)
-    save_geo_cache(merge_geo_cache(cache, resolved), cache_out, mode)
-    rows = add_country_code(requests, cache, resolved).checkpoint(eager=True)
-    rows = sessionize(add_request_delta(rows), gap_minutes)
-    # Fits, profiles and the write all read the sessionized rows: store them once.
-    rows = drop_incomplete_rows(rows).checkpoint(eager=True)
+    merge_geo_cache(cache, resolved).write.mode(mode).parquet(cache_out)
+    # Gaps and sessions need three columns; the wide rows join their result once.
+    times = stored(requests.select("seq", "client", "datetime"), "times")
+    times = sessionize(add_request_delta(times), gap_minutes).drop("client", "datetime")
+    rows = add_country_code(requests, cache, resolved).join(times, "seq")
+    rows = stored(drop_incomplete_rows(rows), "complete")
     missing = missing_value_report(rows)
     rows = drop_column(drop_column(rows, "userid"), "client")
 
@@ -110,22 +119,21 @@ def run_feature_job(
         bounds=fit_min_max(rows, SCALED),
         categories=fit_categories(rows, ["method"]) if encode else {},
     )
-    scaled = apply_min_max(rows, fitted.bounds)
-    if encode:
-        encoded = apply_one_hot(scaled, fitted.categories)
-        indicators = [c for c in encoded.columns if c not in scaled.columns]
-        table = encoded.select("seq", *indicators, *SCALED, *TAIL)
-    else:
-        table = scaled.select("seq", *SCALED, "datetime", "method", *TAIL[1:])
+    tail = TAIL if encode else ("datetime", "method", *TAIL[1:])
+    table = apply_features(rows.select("seq", *({"method"} if encode else ()), *SCALED, *tail), fitted, first=("seq",))
     write_parquet_chunks(table, table_path, mode)
     table = spark.read.parquet(table_path)
-    sessions = top_sessions(table, 50) if encode else requests_per_session(table)
+
+    def written(profile: DataFrame, name: str) -> DataFrame:
+        profile.write.mode(mode).parquet(f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
+
     return FeatureJobResult(
         table=table,
-        missing_report=missing,
-        description=describe_numeric(table),
-        column_info=column_info(table),
-        sessions=sessions,
+        missing_report=written(missing, "missing_values"),
+        description=written(describe_numeric(table), "description"),
+        column_info=written(column_info(table), "column_info"),
+        sessions=written(top_sessions(table, 50) if encode else requests_per_session(table), "sessions"),
         fitted=fitted,
         requests_path=requests_path,
         rejects_path=rejects_path,

@@ -10,6 +10,7 @@ from hitlog.operators.parse import distinct_rows, parse_access_log
 from hitlog.operators.reports import top_sessions
 from hitlog.operators.sessions import DEFAULT_GAP_MINUTES, add_request_delta, sessionize
 from hitlog.functions.grammar import parse_log_timestamp
+from hitlog.sources.tables import stored
 
 
 def timed_requests(lines: DataFrame, *columns: str) -> DataFrame:
@@ -18,15 +19,13 @@ def timed_requests(lines: DataFrame, *columns: str) -> DataFrame:
     ``datetime`` becomes the UTC instant; ``columns`` name the parsed fields to
     keep besides ``seq``, ``client`` and ``datetime`` (all by default).
     """
-    parsed = parse_access_log(distinct_rows(lines, "seq", "line"))
+    parsed = parse_access_log(lines.select("seq", "line"))
     keep = ["seq", "client", "datetime"] + [c for c in columns if c not in ("seq", "client", "datetime")]
     if not columns:
         keep = parsed.columns
-    return (
-        parsed.select(*keep)
-        .withColumn("datetime", parse_log_timestamp(F.col("datetime")))
-        .where(F.col("datetime").isNotNull())
-    )
+    # Copies are removed after parsing, so only the columns kept are shuffled.
+    timed = parsed.select(*keep).withColumn("datetime", parse_log_timestamp(F.col("datetime")))
+    return distinct_rows(timed.where(F.col("datetime").isNotNull()), *keep)
 
 
 def top_sessions_from_lines(
@@ -42,7 +41,7 @@ def top_sessions_from_lines(
     stored once (checkpoint) because the gap and session steps read them
     several times.
     """
-    rows = timed_requests(lines, "seq", "client", "datetime").checkpoint(eager=True)
+    rows = stored(timed_requests(lines, "seq", "client", "datetime"), "timed")
     rows = add_request_delta(rows)
     rows = sessionize(rows, gap_minutes)
     return top_sessions(drop_incomplete_rows(rows), k)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from hitlog.operators.cleaning import split_valid_requests
 from hitlog.operators.parse import REJECT_COLUMNS, REQUEST_COLUMNS, classify_lines, distinct_rows
 from hitlog.sources.parquet_chunks import write_parquet_chunks
-from hitlog.sources.tables import path_exists
+from hitlog.sources.tables import path_exists, stored
 from hitlog.sources.text import scan_log_lines, with_file_seq
 
 
@@ -33,7 +35,7 @@ def ingest_logs(
     outputs are an error unless ``mode`` says otherwise.
     """
     spark = lines.sparkSession
-    classified = classify_lines(distinct_rows(lines, "seq", "line")).checkpoint(eager=True)
+    classified = stored(classify_lines(distinct_rows(lines, "seq", "line")), "classified")
     ok = F.col("reason").isNull()
     write_parquet_chunks(classified.where(ok).select(*REQUEST_COLUMNS), requests_path, mode)
     write_parquet_chunks(classified.where(~ok).select(*REJECT_COLUMNS), rejects_path, mode)
@@ -77,9 +79,9 @@ def ingest_in_batches(
     Returns the number of batches written.
     """
     spark = lines.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     width = int(batch_minutes) * 60 * 1_000_000
-    batched = arrival_batches(lines.select("seq", "line", arrival_col), arrival_col, batch_minutes)
+    server = F.col("source") if "source" in lines.columns else F.lit(None).cast("string")
+    batched = arrival_batches(lines.select("seq", "line", arrival_col, server.alias("_server")), arrival_col, batch_minutes)
     # The batch list is one row per arrival window: small.
     all_batches = sorted(r["batch"] for r in batched.select("batch").distinct().collect())
     done = _committed(spark, state_path)
@@ -95,7 +97,7 @@ def ingest_in_batches(
         window = (F.col(arrival_col) >= start) & (F.col(arrival_col) < end)
         batch = batched.where(window & (F.col("batch") == b))
         # A seq belongs to the earliest batch it arrives in.
-        batch = distinct_rows(batch, "seq", "line", "batch").checkpoint(eager=True)
+        batch = stored(distinct_rows(batch, "seq", "line", "batch", "_server"), "arrivals")
         if done:
             seen = []
             for p in (requests_path, rejects_path):
@@ -103,20 +105,22 @@ def ingest_in_batches(
                     seen.append(
                         spark.read.parquet(p).where(F.col("batch").isin(sorted(done))).select("seq")
                     )
-            lo, hi = batch.agg(F.min("seq"), F.max("seq")).first()
-            if seen and lo is not None:
+            # Each server numbers its lines in a range of its own: one range per server.
+            ranges = batch.groupBy("_server").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).collect()
+            if seen and ranges:
                 prior = seen[0] if len(seen) == 1 else seen[0].unionByName(seen[1])
-                # Written files are sorted by seq, so this range skips the row
+                # Written files are sorted by seq, so these ranges skip the row
                 # groups of earlier batches that cannot hold a repeat.
-                prior = prior.where(F.col("seq").between(lo, hi))
+                prior = prior.where(reduce(or_, [F.col("seq").between(r["lo"], r["hi"]) for r in ranges]))
                 batch = batch.join(prior, "seq", "left_anti")
-        classified = classify_lines(batch).checkpoint(eager=True)
+        classified = stored(classify_lines(batch.drop("_server")), "classified")
         ok = F.col("reason").isNull()
         (
             classified.where(ok)
             .select(*REQUEST_COLUMNS, "batch")
             .sortWithinPartitions("seq")
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
             .option("maxRecordsPerFile", 250_000)
             .parquet(requests_path)
@@ -126,6 +130,7 @@ def ingest_in_batches(
             .select(*REJECT_COLUMNS, "batch")
             .sortWithinPartitions("seq")
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
             .parquet(rejects_path)
         )

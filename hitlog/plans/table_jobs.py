@@ -25,13 +25,14 @@ from hitlog.plans import flagship, ingest
 from hitlog.plans.feature_job import run_feature_job
 from hitlog.sources.geo_cache_file import save_geo_cache as write_geo_cache_json
 from hitlog.sources.parquet_chunks import write_parquet_chunks as _write_chunks
-from hitlog.sources.tables import fresh_path, read_table
+from hitlog.sources.tables import checkpoint_root, fresh_path, read_table, stored
 
 GAP_MINUTES = 20
 HOT_CLIENT = "100.64.0.10"
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    checkpoint_root(spark)  # jobs store steps there, so it has to be set
     return read_table(spark, folder, name)
 
 
@@ -46,10 +47,10 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 def _timed_log(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """request_log, one row per seq, valid time only, ``datetime`` as the instant.
 
-    Stored once (checkpoint): the order-dependent steps read it several times.
+    Stored once: the order-dependent steps read it several times.
     """
     rows = reports.requests_with_instant(_log(spark, folder), "client", *columns)
-    return rows.withColumn("datetime", F.col("ts")).drop("ts").checkpoint(eager=True)
+    return stored(rows.withColumn("datetime", F.col("ts")).drop("ts"), "timed")
 
 
 def _sessions(spark: SparkSession, folder: str, *columns: str, numbering: str = "global") -> DataFrame:
@@ -65,9 +66,10 @@ def _resolved(spark: SparkSession, folder: str) -> DataFrame:
     return geo.resolve_missing_ips(clients, _t(spark, folder, "geo_cache"), _service(spark, folder))
 
 
-def _parsed_lines(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
-    cols = ("seq", "line") + keep
-    return parse.parse_access_log(parse.distinct_rows(_lines(spark, folder), *cols), keep=keep)
+def _parsed_lines(spark: SparkSession, folder: str, *keep: str, fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Requests of the raw log, one row per seq; copies are removed after parsing, on ``fields`` alone."""
+    rows = parse.parse_access_log(_lines(spark, folder).select("seq", "line", *keep), keep=keep)
+    return parse.distinct_rows(rows, *(fields or rows.columns))
 
 
 # ---- parsing and ingest --------------------------------------------------------
@@ -78,7 +80,11 @@ def parse_access_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return parse.rejected_lines(parse.distinct_rows(_lines(spark, folder), "seq", "line"))
+    """Write the rejects table, one row per seq, and read it back."""
+    rejects = parse.rejected_lines(_lines(spark, folder).select("seq", "line"))
+    out = fresh_path(spark, "rejects")
+    _write_chunks(parse.distinct_rows(rejects, "seq", "line", "reason"), out)
+    return spark.read.parquet(out)
 
 
 def dedupe_log_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,17 +121,16 @@ def quarantine_bad_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
-    lines = parse.distinct_rows(_lines(spark, folder), "seq", "source", "line")
-    return reports.reject_reason_counts(parse.classify_lines(lines))
+    lines = parse.classify_lines(_lines(spark, folder).select("seq", "source", "line"))
+    return reports.reject_reason_counts(parse.distinct_rows(lines, "seq", "source", "reason", "datetime"))
 
 
 def arrival_lag_by_source(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.arrival_lag_by_source(_parsed_lines(spark, folder, "source", "received_at"))
+    return reports.arrival_lag_by_source(_parsed_lines(spark, folder, "source", "received_at", fields=("seq", "source", "received_at", "datetime")))
 
 
 def sample_by_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    lines = parse.distinct_rows(_lines(spark, folder), "seq", "line")
-    return _sample_by_bytes(lines, 1_000_000)
+    return _sample_by_bytes(_lines(spark, folder), 1_000_000)
 
 
 # ---- table profiles and cleaning -----------------------------------------------
@@ -174,10 +179,8 @@ def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
 def apply_fitted_features(spark: SparkSession, folder: str) -> DataFrame:
     fitted = features.fit_features(_log(spark, folder), scale=["size_in_bytes"], encode=["method"])
     fitted.save(spark, fresh_path(spark, "fitted-features"))
-    new = _parsed_lines(spark, folder).select("seq", "method", "size_in_bytes")
-    applied = features.apply_features(new, fitted)
-    indicators = [c for c in applied.columns if c not in new.columns]
-    return applied.select("seq", *indicators, "size_in_bytes")
+    new = _parsed_lines(spark, folder, fields=("seq", "method", "size_in_bytes"))
+    return features.apply_features(new, fitted, first=("seq",))
 
 
 # ---- time order and sessions ---------------------------------------------------
@@ -257,7 +260,7 @@ def client_activity(spark: SparkSession, folder: str, client: str = HOT_CLIENT)
 
 
 def top_clients(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_clients(_parsed_lines(spark, folder).select("seq", "client"))
+    return reports.top_clients(_parsed_lines(spark, folder, fields=("seq", "client")))
 
 
 def requests_per_client(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,7 +344,7 @@ def resolve_missing_ips(spark: SparkSession, folder: str) -> DataFrame:
 def add_country_code(spark: SparkSession, folder: str) -> DataFrame:
     cache = _t(spark, folder, "geo_cache")
     resolved = _resolved(spark, folder)
-    write_geo_cache_json(geo.merge_geo_cache(cache, resolved), fresh_path(spark, "geo-cache"))
+    geo.merge_geo_cache(cache, resolved).write.parquet(fresh_path(spark, "geo-cache"))
     rows = parse.distinct_rows(_log(spark, folder), "seq", "client")
     return geo.add_country_code(rows, cache, resolved).select("seq", "client", "country_code")
 
@@ -358,7 +361,7 @@ def save_geo_cache(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_geo_cache(spark: SparkSession, folder: str) -> DataFrame:
     cache = _t(spark, folder, "geo_cache")
-    clients = _parsed_lines(spark, folder).select("client")
+    clients = parse.parse_access_log(_lines(spark, folder).select("seq", "line")).select("client")
     resolved = geo.resolve_missing_ips(clients, cache, _service(spark, folder))
     merged = geo.merge_geo_cache(cache, resolved)
     out = fresh_path(spark, "geo-cache")
@@ -406,7 +409,7 @@ def _feature_job(spark: SparkSession, folder: str, encode: bool):
         rejects_path=f"{out}/rejects",
         cache=_t(spark, folder, "geo_cache"),
         service=_service(spark, folder),
-        cache_out=f"{out}/geo_cache.json",
+        cache_out=f"{out}/geo_cache",
         gap_minutes=GAP_MINUTES,
         encode=encode,
     )
@@ -430,13 +433,13 @@ def _error_training_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _error_training_rows(spark, folder).checkpoint(eager=True)
+    rows = stored(_error_training_rows(spark, folder), "training")
     model = models.ServerErrorModel.train(rows)
     return models.confusion_matrix(models.ServerErrorModel.label(model.predict(rows)))
 
 
 def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _error_training_rows(spark, folder).checkpoint(eager=True)
+    rows = stored(_error_training_rows(spark, folder), "training")
     model = models.ServerErrorModel.train(rows)
     path = model.save(spark, fresh_path(spark, "server-error-model"))
     loaded = models.ServerErrorModel.load(spark, path)
@@ -446,7 +449,7 @@ def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_predict(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _error_training_rows(spark, folder).checkpoint(eager=True)
+    rows = stored(_error_training_rows(spark, folder), "training")
     model = models.ServerErrorModel.train(rows)
     new = flagship.timed_requests(_lines(spark, folder))
     new = _sessionize(new, GAP_MINUTES)
@@ -470,14 +473,14 @@ def _labelled_clients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_bot_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    labelled = _labelled_clients(spark, folder).checkpoint(eager=True)
+    labelled = stored(_labelled_clients(spark, folder), "labelled")
     model = models.train_client_model(labelled)
     scored = model.transform(labelled)
     return models.confusion_matrix(scored)
 
 
 def predict_bot_clients(spark: SparkSession, folder: str) -> DataFrame:
-    labelled = _labelled_clients(spark, folder).checkpoint(eager=True)
+    labelled = stored(_labelled_clients(spark, folder), "labelled")
     model = models.train_client_model(labelled)
     new = _parsed_lines(spark, folder)
     feats = models.client_features(_client_requests(new))

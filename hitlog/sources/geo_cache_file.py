@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitlog.functions.geo_answers import is_one_object
 from hitlog.sources.tables import path_exists
 
 CACHE_SCHEMA = "ip string, country_code string"
@@ -21,7 +22,7 @@ def load_geo_cache(spark: SparkSession, path: str) -> DataFrame:
     """
     if not path or not path_exists(spark, path):
         return spark.createDataFrame([], CACHE_SCHEMA)
-    text = spark.read.text(path, wholetext=True)
+    text = spark.read.text(path, wholetext=True).where(is_one_object(F.col("value")))
     parsed = text.select(F.from_json("value", "map<string,string>").alias("m"))
     return parsed.select(F.explode("m").alias("ip", "country_code"))
 

@@ -21,11 +21,13 @@ def start_hourly_traffic(
     """
     agg = (
         requests.withWatermark("ts", lateness)
-        .groupBy(F.window("ts", "1 hour").start.alias("hour"), "client")
+        .groupBy(F.window("ts", "1 hour"), "client")
         .agg(
             F.count(F.lit(1)).alias("requests"),
             F.sum(F.coalesce(F.col("size_in_bytes"), F.lit(0))).alias("total_bytes"),
         )
+        # The window itself is the key: it carries the watermark that releases old hours.
+        .select(F.col("window.start").alias("hour"), "client", "requests", "total_bytes")
     )
     writer = (
         agg.writeStream.outputMode("update")

@@ -88,10 +88,10 @@ def test_describe_numeric(spark):
     assert one["std"] is None and one["q25"] == 7.0
 
 
-def test_exact_quantiles_with_heavy_value_and_many_buckets(spark):
+def test_exact_quantiles_with_heavy_value(spark):
     values = [5] * 400 + list(range(300)) + [10_000] * 3
     df = spark.createDataFrame([(v,) for v in values], "x bigint").repartition(4)
-    got = exact_quantiles(df, "x", (0.0, 0.1, 0.25, 0.5, 0.9, 1.0), target_bucket_rows=50)
+    got = exact_quantiles(df, "x", (0.0, 0.1, 0.25, 0.5, 0.9, 1.0))
     srt = sorted(values)
 
     def expect(p):
