@@ -74,7 +74,9 @@ def locate_turns(turns: list[Turn], template: Template) -> tuple[str, list[tuple
         if not whole.startswith(before):
             return template(turns), [], True
         one, two = (template([*turns[:i], turn | {"text": probe}]) for probe in "01")
-        head = len(os.path.commonprefix([one, two]))
+        # What all renderings share is skipped at once, so only the new turn is compared.
+        same = len(before) if one.startswith(before) and two.startswith(before) else 0
+        head = same + len(os.path.commonprefix([one[same:], two[same:]]))
         tail = len(one) - head - 1
         spans.append((head, len(whole) - tail))
     return whole, spans, False
