@@ -34,6 +34,10 @@ LINE_PATTERN = (
     r'([0-9]{3}) ([0-9]+|-) "([^"]*)" "([^"]*)'
 )
 
+# Common Log Format: the same up to the size, where the line ends.
+COMMON_PATTERN = LINE_PATTERN[: LINE_PATTERN.index(' "([^"]*)" ')] + r"\z"
+COMMON_FIELDS = REQUEST_FIELDS[:7]
+
 # Timestamp text as logged, e.g. 22/Jan/2019:03:56:14 +0330.  The shape check
 # keeps the month case-sensitive and English; the parser then rejects
 # impossible dates and times.

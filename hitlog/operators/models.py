@@ -10,15 +10,18 @@ same after loading.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlog.operators.features import FittedFeatures, apply_features, fit_features
+from hitlog.operators.ordering import default_groups
 from hitlog.sources.tables import path_exists
 
 # Agent words that mark scripted clients.
@@ -202,3 +205,88 @@ def score_clients(model: PipelineModel, features: DataFrame) -> DataFrame:
     out = model.transform(features)
     p = vector_to_array("probability")[1]
     return out.select("client", p.alias("bot_probability"), (p > 0.5).alias("is_bot"))
+
+
+def cross_validate_clients(labelled: DataFrame, folds: int = 5, params: Mapping | None = None) -> DataFrame:
+    """Score each client with a model trained on the other folds only.
+
+    Returns ``client, label, fold, bot_probability, prediction``.  The fold depends on the
+    client's text alone.  Where the other folds hold one label, that is the answer; where
+    they hold no client, the probability is 0.5.
+    """
+    spark = labelled.sparkSession
+    fold = F.pmod(F.xxhash64("client"), F.lit(folds)).cast("int")
+    # One fixed order of rows, since a forest draws its samples from them in order.
+    rows = labelled.withColumn("fold", fold).repartition(default_groups(spark), "client").sortWithinPartitions("client")
+    rows = rows.checkpoint(eager=True)
+    scored = []
+    for k in range(folds):
+        train, held_out = rows.where(F.col("fold") != k), rows.where(F.col("fold") == k)
+        found = [r["label"] for r in train.select("label").distinct().collect()]
+        if len(found) > 1:
+            p = vector_to_array("probability")[1]
+            held_out = train_client_model(train, params).transform(held_out)
+        else:
+            p = F.lit(found[0] if found else 0.5)
+        scored.append(held_out.select("client", "label", "fold", p.alias("bot_probability")))
+    every = reduce(DataFrame.unionByName, scored)
+    return every.withColumn("prediction", (F.col("bot_probability") > 0.5).cast("double"))
+
+
+def bot_metrics(scored: DataFrame) -> DataFrame:
+    """One row: clients, accuracy, and precision and recall for bots (null where undefined)."""
+    said, true = F.col("prediction") == 1, F.col("label") == 1
+    return scored.agg(
+        F.count(F.lit(1)).alias("clients"),
+        F.avg((said == true).cast("double")).alias("accuracy"),
+        F.try_divide(F.count_if(said & true), F.count_if(said)).alias("precision"),
+        F.try_divide(F.count_if(said & true), F.count_if(true)).alias("recall"),
+    )
+
+
+# ---- kinds of sessions --------------------------------------------------------
+
+
+class SessionGroups:
+    """Groups sessions by length, duration, bytes and distinct pages, with k-means."""
+
+    FIGURES = ("num_requests", "duration_ms", "total_bytes", "distinct_requests")
+
+    def __init__(self, fitted: FittedFeatures, clusters: KMeansModel | None):
+        self.fitted, self.clusters = fitted, clusters
+
+    @classmethod
+    def _logs(cls, sessions: DataFrame) -> DataFrame:
+        return sessions.select("session_global_id", *[_log1p(F.col(c)).alias(c) for c in cls.FIGURES])
+
+    def _points(self, sessions: DataFrame) -> DataFrame:
+        points = apply_features(self._logs(sessions), self.fitted, first=("session_global_id",))
+        return VectorAssembler(inputCols=list(self.FIGURES), outputCol="features").transform(points)
+
+    @classmethod
+    def fit(cls, sessions: DataFrame, groups: int = 8, seed: int = 7) -> SessionGroups:
+        """Fit scaling and groups on rows of ``session_summary``; without rows there are no groups."""
+        fitted = fit_features(cls._logs(sessions), scale=cls.FIGURES, encode=[])
+        model = cls(fitted, None)
+        if None not in fitted.bounds["num_requests"]:
+            means = KMeans(k=groups, seed=seed, maxIter=100, tol=1e-5)
+            model.clusters = means.fit(model._points(sessions))
+        return model
+
+    def assign(self, sessions: DataFrame) -> DataFrame:
+        """``session_global_id`` and ``group_id``, the nearest group."""
+        if self.clusters is None:
+            return sessions.select("session_global_id", F.lit(None).cast("int").alias("group_id"))
+        found = self.clusters.transform(self._points(sessions))
+        return found.select("session_global_id", F.col("prediction").cast("int").alias("group_id"))
+
+    def save(self, spark: SparkSession, path: str) -> str:
+        self.fitted.save(spark, f"{path}/features")
+        if self.clusters is not None:
+            self.clusters.save(f"{path}/clusters")
+        return path
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SessionGroups:
+        clusters = KMeansModel.load(f"{path}/clusters") if path_exists(spark, f"{path}/clusters") else None
+        return cls(FittedFeatures.load(spark, f"{path}/features"), clusters)

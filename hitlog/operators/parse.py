@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitlog.functions.grammar import (
+    COMMON_FIELDS,
+    COMMON_PATTERN,
     REQUEST_FIELDS,
     fields_from_parts,
     line_matches,
@@ -92,6 +94,27 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return c.select(*[F.col(n) for n in lines.columns], *fields, F.col("_reason").alias("reason"))
 
 
+def recover_common_format(classified: DataFrame, line_col: str = "line") -> DataFrame:
+    """Fill in the requests of classified lines that end after the size (Common Log Format).
+
+    ``classified`` comes from :func:`classify_lines`.  Of its ``no_match`` lines, those get
+    their seven fields, null ``referer`` and ``user_agent``, and no reason; a size beyond
+    BIGINT makes the line ``bad_size`` instead.
+    """
+    line = F.col(line_col)
+    found = (F.col("reason") == "no_match") & line.rlike(COMMON_PATTERN)
+    texts = F.array(*[F.regexp_extract(line, COMMON_PATTERN, i + 1) for i in range(len(COMMON_FIELDS))])
+    # A generator, so that the match runs once per line.
+    rows = classified.select("*", F.inline(F.array(F.struct(F.when(found, texts).alias("_common")))))
+    common = F.col("_common")
+    size = size_value(common[COMMON_FIELDS.index("size_in_bytes")])
+    fits = common.isNotNull() & size.isNotNull()
+    made = {name: F.when(fits, size if name == "size_in_bytes" else common[i]) for i, name in enumerate(COMMON_FIELDS)}
+    reason = F.when(fits, F.lit(None)).when(common.isNotNull(), F.lit("bad_size")).otherwise(F.col("reason"))
+    filled = {name: F.coalesce(F.col(name), value) for name, value in made.items()} | {"reason": reason}
+    return rows.select(*[filled.get(c, F.col(c)).alias(c) for c in classified.columns])
+
+
 def parse_access_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Requests parsed from distinct-``seq`` lines: ``seq``, the nine fields, ``keep``.
 

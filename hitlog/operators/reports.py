@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from hitlog.functions.grammar import parse_log_timestamp
 from hitlog.functions.times import utc_day, utc_floor
+from hitlog.operators.ordering import exclusive_prefix_sums
 from hitlog.operators.parse import distinct_rows
+from hitlog.operators.sessions import DEFAULT_GAP_MINUTES, add_previous_of_client
+from hitlog.sources.tables import stored
 
 
 def requests_with_instant(request_log: DataFrame, *columns: str, valid_only: bool = True) -> DataFrame:
@@ -492,3 +495,58 @@ def client_request_rate_peaks(request_log: DataFrame) -> DataFrame:
         F.min_by("_minute", F.struct(-F.col("_n"), F.col("_minute"))).alias("peak_minute"),
         F.max("_n").cast("bigint").alias("peak_requests"),
     )
+
+
+def status_changes(request_log: DataFrame, released_at: Column) -> DataFrame:
+    """Per server: requests, server errors and their share before and from ``released_at`` on.
+
+    A side without requests has a null share.
+    """
+    rows = requests_with_instant(request_log, "source", "status")
+    failed = F.col("status").startswith("5")
+    sides = {"before": F.col("ts") < released_at, "after": F.col("ts") >= released_at}
+    counts = rows.groupBy("source").agg(
+        *[F.count_if(side).alias(f"requests_{name}") for name, side in sides.items()],
+        *[F.count_if(side & failed).alias(f"errors_{name}") for name, side in sides.items()],
+    )
+    columns = []
+    for name in sides:
+        requests, errors = F.col(f"requests_{name}"), F.col(f"errors_{name}")
+        columns += [requests, errors, F.try_divide(errors, requests).alias(f"error_share_{name}")]
+    return counts.select("source", *columns)
+
+
+def rank_paths_by_size(requests: DataFrame) -> DataFrame:
+    """All paths ranked by mean response size, largest first, ties by path.
+
+    ``requests`` has one row per ``seq``.  Sums are decimals, so they stay exact beyond
+    BIGINT.  Ranks come from ranges of paths, so no task holds them all.
+    """
+    size = F.coalesce(F.col("size_in_bytes"), F.lit(0))
+    paths = requests.groupBy(path_of(F.col("request")).alias("path")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(size.cast("decimal(19,0)")).alias("_total"),
+        F.max(size).alias("max_bytes"),
+    )
+    paths = paths.withColumn("mean_bytes", F.expr("_total div requests"))
+    paths = paths.withColumn("_order", -F.col("mean_bytes")).withColumn("_one", F.lit(1))
+    ranked = exclusive_prefix_sums(paths, ["_order", "path"], ["_one"])
+    rank = (F.col("_one_before") + 1).cast("bigint").alias("rank")
+    return ranked.select(rank, "path", "requests", "mean_bytes", "max_bytes")
+
+
+def page_transitions(requests: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES) -> DataFrame:
+    """How often each path follows another within a session, and its share of what leaves that path.
+
+    ``requests`` has ``seq``, ``client``, ``datetime`` (an instant) and ``request``.  Two
+    requests of a client that follow each other are in one session unless the gap between
+    them exceeds ``gap_minutes``.
+    """
+    rows = requests.withColumn("to_path", path_of(F.col("request")))
+    rows = add_previous_of_client(rows, "to_path", "from_path", gap_minutes)
+    pairs = rows.where(F.col("from_path").isNotNull()).groupBy("from_path", "to_path")
+    counts = stored(pairs.agg(F.count(F.lit(1)).alias("transitions")), "transitions")
+    leaving = counts.groupBy("from_path").agg(F.sum("transitions").alias("_leaving"))
+    return counts.join(leaving, "from_path").select(
+        "from_path", "to_path", "transitions", (F.col("transitions") / F.col("_leaving")).alias("share")
+    )

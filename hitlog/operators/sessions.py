@@ -259,3 +259,48 @@ def add_time_position(df: DataFrame, ts_col: str, order_col: str = "seq", out_co
     rows = df.withColumn("_null_last", us.isNull()).withColumn("_us", F.coalesce(us, F.lit(0))).withColumn("_one", F.lit(1))
     rows = exclusive_prefix_sums(rows, ["_null_last", "_us", order_col], ["_one"])
     return rows.withColumn(out_col, (F.col("_one_before") + 1).cast("bigint")).drop("_null_last", "_us", "_one", "_one_before")
+
+
+def add_previous_of_client(
+    df: DataFrame,
+    value_col: str,
+    out_col: str,
+    gap_minutes: float = DEFAULT_GAP_MINUTES,
+    client_col: str = "client",
+    ts_col: str = "datetime",
+    order_col: str = "seq",
+    bucket_minutes: int = DEFAULT_BUCKET_MINUTES,
+) -> DataFrame:
+    """Add ``out_col``: ``value_col`` of the previous request in the same session, else null.
+
+    ``value_col`` must be non-null.  As in :func:`sessionize`, time buckets spread a busy
+    client over many tasks; the last value of each bucket is carried to the client's next one.
+    """
+    rows = _bucketed(df, client_col, ts_col, bucket_minutes)
+    here = F.struct(F.col("_us").alias("us"), F.col(value_col).alias("value"))
+    w = Window.partitionBy(client_col, "_tb").orderBy("_us", order_col)
+    rows = rows.withColumn("_before", F.lag(here).over(w))
+    tails = rows.groupBy(client_col, "_tb").agg(F.max_by(here, F.struct("_us", order_col)).alias("_tail"))
+    carry = F.lag("_tail").over(Window.partitionBy(client_col).orderBy("_tb"))
+    rows = rows.join(tails.select(client_col, "_tb", carry.alias("_carry")), [client_col, "_tb"])
+    before = F.coalesce("_before", "_carry")
+    near = F.col("_us") - before["us"] <= int(round(gap_minutes * 60 * 1_000_000))
+    return rows.withColumn(out_col, F.when(near, before["value"])).drop("_us", "_tb", "_before", "_carry")
+
+
+def merge_sessions(sessions: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES) -> DataFrame:
+    """Join each client's sessions that overlap or lie at most ``gap_minutes`` apart.
+
+    ``sessions`` has ``client, session_start, session_end, num_requests``.  A client has
+    few sessions for its requests: those of one log are more than the idle limit apart.
+    """
+    w = Window.partitionBy("client").orderBy("session_start", "session_end")
+    latest = F.max(F.unix_micros("session_end")).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.unix_micros("session_start") - latest > int(round(gap_minutes * 60 * 1_000_000))
+    rows = sessions.withColumn("_apart", F.coalesce(apart, F.lit(True)).cast("long"))
+    rows = rows.withColumn("_n", F.sum("_apart").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return rows.groupBy("client", "_n").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("num_requests").cast("bigint").alias("num_requests"),
+    ).drop("_n")

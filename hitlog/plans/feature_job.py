@@ -26,7 +26,7 @@ from hitlog.operators.features import (
 )
 from hitlog.operators.geo import add_country_code, merge_geo_cache, resolve_missing_ips
 from hitlog.operators.parse import classify_lines, distinct_rows
-from hitlog.operators.profiling import column_info, describe_numeric, missing_value_report
+from hitlog.operators.profiling import column_info, describe_numeric, missing_value_report, table_profile
 from hitlog.operators.reports import requests_per_session, top_sessions
 from hitlog.operators.sessions import DEFAULT_GAP_MINUTES, add_request_delta, sessionize
 from hitlog.plans.ingest import lines_from_text
@@ -44,7 +44,9 @@ class FeatureJobResult:
     missing_report: DataFrame
     description: DataFrame
     column_info: DataFrame
+    profile: DataFrame
     sessions: DataFrame
+    busiest: DataFrame
     fitted: FittedFeatures
     requests_path: str
     rejects_path: str
@@ -91,7 +93,8 @@ def run_feature_job(
     lines; ``cache`` is a location of a JSON cache, which may not exist yet, or a
     table ``(ip, country_code)``.  Writes below ``output_dir``: ``requests``,
     ``features`` and the profiles ``missing_values``, ``description``,
-    ``column_info`` and ``sessions``; also the rejects and, as Parquet to
+    ``column_info``, ``profile`` (all of these in one table), ``sessions`` and
+    ``top_sessions``; also the rejects and, as Parquet to
     ``cache_out``, the merged cache.  Everything returned is read back from there.
     """
     if isinstance(lines, str):
@@ -133,7 +136,9 @@ def run_feature_job(
         missing_report=written(missing, "missing_values"),
         description=written(describe_numeric(table), "description"),
         column_info=written(column_info(table), "column_info"),
-        sessions=written(top_sessions(table, 50) if encode else requests_per_session(table), "sessions"),
+        profile=written(table_profile(table, skip=("seq",)), "profile"),
+        sessions=written(requests_per_session(table), "sessions"),
+        busiest=written(top_sessions(table, 50), "top_sessions"),
         fitted=fitted,
         requests_path=requests_path,
         rejects_path=rejects_path,

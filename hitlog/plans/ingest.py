@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlog.operators.cleaning import split_valid_requests
-from hitlog.operators.parse import REJECT_COLUMNS, REQUEST_COLUMNS, classify_lines, distinct_rows
+from hitlog.operators.parse import REJECT_COLUMNS, REQUEST_COLUMNS, classify_lines, distinct_rows, recover_common_format
 from hitlog.sources.parquet_chunks import write_parquet_chunks
 from hitlog.sources.tables import path_exists, stored
 from hitlog.sources.text import scan_log_lines, with_file_seq
@@ -42,6 +42,21 @@ def ingest_logs(
     return spark.read.parquet(requests_path)
 
 
+def ingest_all_servers(lines: DataFrame, requests_path: str, rejects_path: str, mode: str = "errorifexists") -> DataFrame:
+    """As :func:`ingest_logs`, with the requests of servers that log no referer and agent.
+
+    ``lines`` has ``source`` too, which both tables keep.  Recovered requests are those
+    without a referer; lines that still don't parse keep or get a reason.
+    """
+    classified = classify_lines(lines.select("seq", "source", "line"))
+    columns = ("seq", "source", "line", *REQUEST_COLUMNS[1:], "reason")
+    rows = stored(recover_common_format(distinct_rows(classified, *columns)), "classified")
+    parsed = F.col("reason").isNull()
+    write_parquet_chunks(rows.where(parsed).drop("line", "reason"), requests_path, mode)
+    write_parquet_chunks(rows.where(~parsed).select("seq", "source", "line", "reason"), rejects_path, mode)
+    return lines.sparkSession.read.parquet(requests_path)
+
+
 # ---- resumable batch ingest ---------------------------------------------------
 
 

@@ -21,7 +21,7 @@ from hitlog.operators.sessions import (
     add_time_position,
     sessionize as _sessionize,
 )
-from hitlog.plans import flagship, ingest
+from hitlog.plans import flagship, ingest, session_store
 from hitlog.plans.feature_job import run_feature_job
 from hitlog.sources.geo_cache_file import save_geo_cache as write_geo_cache_json
 from hitlog.sources.parquet_chunks import write_parquet_chunks as _write_chunks
@@ -133,6 +133,21 @@ def sample_by_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return _sample_by_bytes(_lines(spark, folder), 1_000_000)
 
 
+def recover_common_format_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the log with all servers; returns the requests that came without referer and agent."""
+    out = fresh_path(spark, "all-servers")
+    requests = ingest.ingest_all_servers(_lines(spark, folder), f"{out}/requests", f"{out}/rejects")
+    return requests.where(F.col("referer").isNull())
+
+
+def update_session_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the sessions of the earlier log, then add the new log to them."""
+    store = fresh_path(spark, "session-store")
+    session_store.update_sessions(spark, store, _timed_log(spark, folder), GAP_MINUTES)
+    new = flagship.timed_requests(_lines(spark, folder), "seq", "client", "datetime")
+    return session_store.update_sessions(spark, store, new, GAP_MINUTES)
+
+
 # ---- table profiles and cleaning -----------------------------------------------
 
 
@@ -246,6 +261,18 @@ def session_bounce_rate(spark: SparkSession, folder: str) -> DataFrame:
     return reports.session_bounce_rate(_sessions(spark, folder))
 
 
+def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.page_transitions(_timed_log(spark, folder, "request"), GAP_MINUTES)
+
+
+def group_sessions_by_behaviour(spark: SparkSession, folder: str, groups: int = 8) -> DataFrame:
+    """Fit the groups, save them for later sessions, and assign every session."""
+    sessions = stored(session_summary(spark, folder), "sessions")
+    model = models.SessionGroups.fit(sessions, groups)
+    model.save(spark, fresh_path(spark, "session-groups"))
+    return model.assign(sessions)
+
+
 def client_activity(spark: SparkSession, folder: str, client: str = HOT_CLIENT) -> DataFrame:
     rows = parse.distinct_rows(
         _log(spark, folder).where(F.col("client") == F.lit(client)),
@@ -311,6 +338,15 @@ def client_request_rate_peaks(spark: SparkSession, folder: str) -> DataFrame:
     return reports.client_request_rate_peaks(_log(spark, folder))
 
 
+def status_changes_after_deploy(spark: SparkSession, folder: str, released_at: str = "2026-02-23 00:00:00 UTC") -> DataFrame:
+    """Server errors per server before and after a release, given with its time zone."""
+    return reports.status_changes(_log(spark, folder), F.lit(released_at).cast("timestamp"))
+
+
+def slow_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.rank_paths_by_size(_parsed_lines(spark, folder, fields=("seq", "request", "size_in_bytes")))
+
+
 def latest_client_labels(spark: SparkSession, folder: str) -> DataFrame:
     return reports.latest_client_labels(_t(spark, folder, "client_flags"))
 
@@ -479,6 +515,15 @@ def train_bot_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return models.confusion_matrix(scored)
 
 
+def cross_validate_bot_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every labelled client's held-out score, and how good they are; returns the scores."""
+    out = fresh_path(spark, "bot-validation")
+    models.cross_validate_clients(_labelled_clients(spark, folder)).write.parquet(f"{out}/scores")
+    scores = spark.read.parquet(f"{out}/scores")
+    models.bot_metrics(scores).write.parquet(f"{out}/metrics")
+    return scores
+
+
 def predict_bot_clients(spark: SparkSession, folder: str) -> DataFrame:
     labelled = stored(_labelled_clients(spark, folder), "labelled")
     model = models.train_client_model(labelled)

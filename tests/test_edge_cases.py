@@ -63,7 +63,7 @@ def test_feature_job_from_locations(spark, tmp_path):
     assert [r.size_in_bytes for r in rows] == [0.0, 1 / 39, 1.0] and {r.country_code for r in rows} == {"ES"}
     for name in ("missing_values", "description", "column_info", "sessions", "cache", "rejects"):
         assert spark.read.parquet(f"{out}/{name}").count() > 0
-    assert [(r["rank"], r.num_requests) for r in result.sessions.orderBy("rank").collect()] == [(1, 2), (2, 1)]
+    assert [(r["rank"], r.num_requests) for r in result.busiest.orderBy("rank").collect()] == [(1, 2), (2, 1)]
 
 
 def test_predictions_for_new_rows(spark, tables_dir):
