@@ -16,18 +16,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from hitlog.streaming.changelog import batch_writer
+from hitlog.streaming.changelog import batch_writer, latest_per_key, read_current
 from hitlog.streaming.ingest import DEFAULT_LATENESS
 
 STATE_SCHEMA = "starts array<bigint>, ends array<bigint>, counts array<bigint>"
-OUTPUT_SCHEMA = (
-    "client string, kind string, session_start timestamp, session_end timestamp, num_requests bigint"
-)
+OUTPUT_SCHEMA = "client string, kind string, session_start bigint, session_end bigint, num_requests bigint"
 
 
 def merge_sessions(
@@ -59,9 +57,9 @@ def _rows(client: str, kind: str, s, e, c) -> pd.DataFrame:
         {
             "client": [client] * len(s),
             "kind": [kind] * len(s),
-            "session_start": pd.to_datetime(np.asarray(s, dtype=np.int64), unit="us"),
-            "session_end": pd.to_datetime(np.asarray(e, dtype=np.int64), unit="us"),
-            "num_requests": np.asarray(c, dtype=np.int64),
+            "session_start": pd.array(s, dtype="Int64"),
+            "session_end": pd.array(e, dtype="Int64"),
+            "num_requests": pd.array(c, dtype="Int64"),
         }
     )
 
@@ -81,12 +79,8 @@ def _session_updater(gap_us: int):
         # holds one batch plus the sessions, not all of a busy client's rows.
         s, e, c = old_s, old_e, old_c
         for b in batches:
-            us = b["ts"].to_numpy(dtype="datetime64[us]").astype(np.int64)
             s, e, c = merge_sessions(
-                np.concatenate([s, us]),
-                np.concatenate([e, us]),
-                np.concatenate([c, np.ones(len(us), dtype=np.int64)]),
-                gap_us,
+                *(np.concatenate([old, b[new].to_numpy(np.int64)]) for old, new in ((s, "start"), (e, "end"), (c, "n"))), gap_us
             )
         wm_us = state.getCurrentWatermarkMs() * 1000
         done = (e + gap_us) < wm_us
@@ -106,15 +100,20 @@ def _session_updater(gap_us: int):
 
 def _marker(client: str) -> pd.DataFrame:
     """An 'open' row without a session: the client has no open session now."""
-    return pd.DataFrame(
-        {
-            "client": [client],
-            "kind": ["open"],
-            "session_start": pd.Series([pd.NaT], dtype="datetime64[us]"),
-            "session_end": pd.Series([pd.NaT], dtype="datetime64[us]"),
-            "num_requests": pd.Series([None], dtype="Int64"),
-        }
-    )
+    return _rows(client, "open", [None], [None], [None])
+
+
+def _intervals(gap_us: int):
+    """Merge the requests of each client within an Arrow batch, before they are sent to its task."""
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            pdf = pdf.sort_values(["client", "us"])
+            new = (pdf["client"] != pdf["client"].shift()) | (pdf["us"].diff() > gap_us)
+            runs = pdf.groupby(new.cumsum().to_numpy())
+            yield runs.agg(client=("client", "first"), start=("us", "min"), end=("us", "max"), n=("us", "size"))
+
+    return merge
 
 
 def start_session_counts(
@@ -128,16 +127,20 @@ def start_session_counts(
     """Start maintaining per-client sessions (idle limit ``gap_minutes``, inclusive)."""
     gap_us = int(round(gap_minutes * 60 * 1_000_000))
     sessions = (
-        requests.select("client", "ts")
+        requests.select("client", F.unix_micros("ts").alias("us"))
+        .mapInPandas(_intervals(gap_us), "client string, start bigint, end bigint, n bigint")
+        .withColumn("ts", F.timestamp_micros("end"))
         .withWatermark("ts", lateness)
         .groupBy("client")
         .applyInPandasWithState(
             _session_updater(gap_us), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
         )
+        .withColumn("session_start", F.timestamp_micros("session_start"))
+        .withColumn("session_end", F.timestamp_micros("session_end"))
     )
     writer = (
         sessions.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(sink))
+        .foreachBatch(batch_writer(sink, _current))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -145,12 +148,13 @@ def start_session_counts(
     return writer.start()
 
 
+def _current(changes: DataFrame) -> DataFrame:
+    """Final sessions, and each client's latest list of open ones."""
+    opened = latest_per_key("client")(changes.where(F.col("kind") == "open"))
+    return changes.where(F.col("kind") == "final").unionByName(opened)
+
+
 def read_session_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Final sessions plus each client's latest open sessions."""
-    log = spark.read.parquet(sink)
-    final = log.where(F.col("kind") == "final")
-    opened = log.where(F.col("kind") == "open")
-    latest = opened.withColumn("_last", F.max("batch_id").over(Window.partitionBy("client")))
-    current = latest.where((F.col("batch_id") == F.col("_last")) & F.col("session_start").isNotNull())
-    cols = ["client", "session_start", "session_end", F.col("num_requests").cast("bigint").alias("num_requests")]
-    return final.select(*cols).unionByName(current.select(*cols))
+    rows = read_current(spark, sink, _current).where(F.col("session_start").isNotNull())
+    return rows.select("client", "session_start", "session_end", "num_requests")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hitlog.streaming.changelog import batch_writer, latest_per_key
+from hitlog.streaming.changelog import batch_writer, latest_per_key, read_current
 from hitlog.streaming.ingest import DEFAULT_LATENESS
 
 
@@ -31,7 +31,7 @@ def start_hourly_traffic(
     )
     writer = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(sink))
+        .foreachBatch(batch_writer(sink, latest_per_key("hour", "client")))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -41,7 +41,7 @@ def start_hourly_traffic(
 
 def read_hourly_traffic(spark: SparkSession, sink: str) -> DataFrame:
     """Per hour: requests, bytes and distinct clients, from the latest counts."""
-    per_client = latest_per_key(spark, sink, ["hour", "client"])
+    per_client = read_current(spark, sink, latest_per_key("hour", "client"))
     return per_client.groupBy("hour").agg(
         F.sum("requests").cast("bigint").alias("requests"),
         F.sum("total_bytes").cast("bigint").alias("total_bytes"),
