@@ -190,13 +190,14 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return spark.createDataFrame(_describe_rows(columns, m, quart), DESCRIBE_SCHEMA)
 
 
-def table_profile(df: DataFrame, skip: Sequence[str] = ()) -> DataFrame:
+def table_profile(df: DataFrame, skip: Sequence[str] = (), description: DataFrame | None = None) -> DataFrame:
     """Type, missing values and, for numbers, the description of every column but ``skip``.
 
-    One row per column, numbered from 1 in table order.
+    One row per column, numbered from 1 in table order.  ``description`` is the result of
+    :func:`describe_numeric` on ``df``, if it is there already.
     """
     df = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in skip])
-    figures = describe_numeric(df).drop("count")
+    figures = (describe_numeric(df) if description is None else description).drop("count")
     # Each of the three has one row per column of the table.
     profile = column_info(df).join(missing_value_report(df), "column_name").join(figures, "column_name", "left")
     first = ("position", "column_name", "data_type", "non_missing", "missing_count", "missing_pct")

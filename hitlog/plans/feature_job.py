@@ -131,12 +131,13 @@ def run_feature_job(
         profile.write.mode(mode).parquet(f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
+    description = written(describe_numeric(table), "description")
     return FeatureJobResult(
         table=table,
         missing_report=written(missing, "missing_values"),
-        description=written(describe_numeric(table), "description"),
+        description=description,
         column_info=written(column_info(table), "column_info"),
-        profile=written(table_profile(table, skip=("seq",)), "profile"),
+        profile=written(table_profile(table, ("seq",), description), "profile"),
         sessions=written(requests_per_session(table), "sessions"),
         busiest=written(top_sessions(table, 50), "top_sessions"),
         fitted=fitted,
