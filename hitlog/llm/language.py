@@ -2,7 +2,7 @@
 
 Each known word scores its log frequency in each language.  A word that no language
 knows is cut into character n-grams: the longest length at which the model knows any
-of them decides.  A text's score is the mean over its words.
+of them decides.  A text's score is the sum over its words.
 """
 
 from __future__ import annotations
@@ -125,6 +125,8 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
         labels, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
         for a, b in chunks(texts) if model.languages else ():
             total, count = score_texts(model, texts[a:b])
+            # Marks alone, such as those that follow an emoji, make words but no language.
+            count = count * [any(map(str.isalpha, t)) for t in texts[a:b]]
             odds = np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
             scores[a:b] = np.where(count > 0, 1 / odds, 0.0)
             for i in np.flatnonzero(count):

@@ -60,15 +60,20 @@ def _part(name: str, attributes: str, around: tuple[str, str]) -> tuple[str, str
 
     That is ``text``, ``furniture``, ``inset`` (furniture inside the text) or ``open``.
     """
-    names = {n for m in _NAMES.finditer(attributes) for n in re.split(r"[^a-z]+", m[1].lower()) if n}
-    label = name + "".join(f".{n}" for n in sorted(names))
+    given = [{*re.split(r"[^a-z]+", n)} - {""} for m in _NAMES.finditer(attributes) for n in m[1].lower().split()]
+    label = name + "".join(f".{n}" for n in sorted(set().union(*given)))
+    # ``post-comments`` is no article, but a part called both ``post`` and ``has-sidebar`` is.
+    content = any(n & CONTENT_NAMES and not n & FURNITURE_NAMES for n in given)
+    furniture = not content and any(n & FURNITURE_NAMES for n in given)
+    if name == "body":
+        return name, "open"
     if around[1] in ("furniture", "inset"):
         return label, around[1]
-    if name in FURNITURE or names & FURNITURE_NAMES and not names & CONTENT_NAMES:
+    if name in FURNITURE or furniture:
         return label, "inset" if around[1] == "text" else "furniture"
     if name in CONTENT or around[1] == "text":
         return label, "text"
-    return label, "furniture" if name == "header" else "text" if names & CONTENT_NAMES else "open"
+    return label, "furniture" if name == "header" else "text" if content else "open"
 
 
 def page_tokens(page: str) -> Iterator[tuple[str, str, str, bool]]:

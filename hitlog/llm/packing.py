@@ -10,6 +10,7 @@ of two.  Each task packs what it tokenizes, and nothing is shuffled.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import cache
 from heapq import heappop, heappush
@@ -27,10 +28,12 @@ POOL_TOKENS = 4_000_000
 STEP_WINDOWS = 64
 #: How a byte-level vocabulary splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space that ``SPLIT`` can't take in one go; the last blank belongs to what follows.
+LONG_BLANK = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{100000,}(?=[^\S\x1c-\x1f]|\Z)")
 
 
 @cache
-def load_tokenizer(path: str) -> tiktoken.Encoding:
+def load_tokenizer(path: str, split: str = SPLIT) -> tiktoken.Encoding:
     """A byte-level BPE vocabulary in the JSON format of the ``tokenizers`` library.
 
     The ids are those that library gives, at about ten times its speed.
@@ -44,7 +47,18 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     }
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding("vocabulary", pat_str=split, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_ids(path: str, text: str) -> np.ndarray:
+    """The ids of a text of any length."""
+    parts, at = [], 0
+    for blank in LONG_BLANK.finditer(text):
+        parts.append(load_tokenizer(path).encode_to_numpy(text[at : blank.start()], allowed_special="all"))
+        parts.append(load_tokenizer(path, r"\s+").encode_to_numpy(blank[0]))
+        at = blank.end()
+    parts.append(load_tokenizer(path).encode_to_numpy(text[at:], allowed_special="all"))
+    return np.concatenate(parts) if at else parts[0]
 
 
 def _powers(length: int, window: int) -> Iterator[int]:
@@ -156,15 +170,13 @@ def pack_documents(
     columns = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, sequence_length long, step long, ids binary"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_tokenizer(tokenizer)
         numbers = [TaskContext.get().partitionId() << 33] * 2
         pool_ids: list = []
         pool: list[np.ndarray] = []
         held = 0
         for pdf in batches:
             for doc, text in zip(pdf["doc_id"].tolist(), pdf["text"].tolist()):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all")
-                pool.append(np.append(ids, end_id).astype("<u4"))
+                pool.append(np.append(token_ids(tokenizer, text or ""), end_id).astype("<u4"))
                 pool_ids.append(doc)
                 held += len(pool[-1])
                 if held >= POOL_TOKENS:

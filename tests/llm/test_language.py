@@ -33,9 +33,9 @@ def test_unseen_words_fall_back_to_ngrams(spark, docs):
 
 def test_odd_rows(spark, docs):
     rows = [{"doc_id": i, "text": "ka ko mi", "lang": "aa"} for i in range(9)]
-    df = docs(*rows, (10, None), (11, ""), (12, "123 %%"), (None, "mi " * 90_000), {"doc_id": 14, "text": None, "lang": "zz"})
+    df = docs(*rows, (10, None), (11, ""), (12, "123 %%"), (13, "\u2764\ufe0f 5"), (None, "mi " * 90_000), {"doc_id": 14, "text": None, "lang": "zz"})
     got = {r.doc_id: (r.lang_pred, r.score) for r in with_language(df).collect()}
-    assert got[10] == got[11] == got[12] == got[14] == ("und", 0.0)
+    assert got[10] == got[11] == got[12] == got[13] == got[14] == ("und", 0.0)
     assert got[None] == got[1] == ("aa", 1.0)
     extra = df.withColumn("score", F.lit("x")).withColumn("lang_pred", F.lit("y"))
     kept = keep_identified(df)

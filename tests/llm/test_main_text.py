@@ -25,6 +25,16 @@ def test_article_without_furniture():
     assert main_text(plain, PageWeights()) == TEXT
 
 
+def test_parts_named_with_both_kinds_of_words():
+    """A made-up page whose names mix words for the article and for what surrounds it."""
+    page = (
+        '<body class="single-post has-sidebar"><div class="main-nav"><p>Menu of the site</p></div>'
+        '<div id="main-content" class="has-sidebar"><p>All of the text.</p><div class="post-footer">Share it</div></div>'
+        '<div class="post-comments"><p>A long comment of a reader about the text</p></div></body>'
+    )
+    assert main_text(page, PageWeights()) == "All of the text."
+
+
 def test_stored_pages_equal_their_article(spark, tables_dir):
     pages = read_table(spark, f"{tables_dir}/sf0.01", "pages").where("html is not null")
     got = {r.page_id: r.text for r in extract_pages(pages).collect()}

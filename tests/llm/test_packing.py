@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hitlog.llm.packing import load_tokenizer, pack_documents, pack_lengths, step_groups
+from hitlog.llm.packing import load_tokenizer, pack_documents, pack_lengths, step_groups, token_ids
 from hitlog.sources.tables import read_table
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -85,3 +85,10 @@ def test_same_ids_as_the_tokenizers_library():
     for _ in range(400):
         text = "".join(chr(rng.choice([rng.randrange(32, 127), rng.randrange(160, 0x2FFF), rng.randrange(9, 33), 0x1F600])) for _ in range(30))
         assert ours.encode(text, allowed_special="all") == theirs.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_blanks_of_any_length():
+    theirs = Tokenizer.from_file(PATH)
+    for text in ("a" + " " * 150_000 + "b", "\n" * 120_001, "x" + "\t " * 80_000 + "\ny  z", " " * 100_000 + "c"):
+        assert token_ids(PATH, text).tolist() == theirs.encode(text, add_special_tokens=False).ids
+    assert len(token_ids(PATH, " " * 3_000_000 + "c")) > 1
