@@ -31,7 +31,8 @@ def classified_line_stream(lines: DataFrame, lateness: str = DEFAULT_LATENESS) -
     """Distinct-``seq`` lines with the request fields, ``reason`` and ``outcome``.
 
     A copy of a ``seq`` arriving within ``lateness`` of the latest arrival time
-    seen is dropped; state older than that is released.
+    seen is dropped; state older than that is released.  A line that comes later than
+    that is left out, which :func:`await_all_rows` reports.
     """
     deduped = lines.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["seq"])
     c = classify_lines(deduped)
@@ -64,6 +65,26 @@ def start_ingest_stream(
     return writer.start()
 
 
+class LateRowsError(RuntimeError):
+    """A stream left out rows that came later than its lateness allows."""
+
+
+def await_all_rows(query: StreamingQuery, poll_seconds: int = 5) -> None:
+    """Wait until ``query`` ends, and fail if rows came too late to be counted.
+
+    Such rows are in neither output.  Their files are still in the input folder, so the
+    batch ingest can add them.
+    """
+    late: dict[int, int] = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(poll_seconds)
+        for progress in query.recentProgress:
+            late[progress["batchId"]] = sum(s["numRowsDroppedByWatermark"] for s in progress["stateOperators"])
+    if total := sum(late.values()):
+        raise LateRowsError(f"{total} rows came too late; batches {sorted(b for b, n in late.items() if n)}")
+
+
 def read_ingested_requests(spark: SparkSession, sink: str) -> DataFrame:
     """Committed request rows of an ingest sink."""
     return spark.read.parquet(sink).where(F.col("outcome") == "parsed").select(*REQUEST_COLUMNS)

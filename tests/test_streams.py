@@ -2,11 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from hitlog.operators.sessions import sessionize
 from hitlog.sources.tables import fresh_path
-from hitlog.streaming import changelog, sessions, traffic
+from hitlog.streaming import changelog, ingest, sessions, traffic
 
 SCHEMA = "client string, ts timestamp, size_in_bytes long"
 T0 = dt.datetime(2026, 3, 2)
@@ -47,3 +48,20 @@ def test_session_counts_resume_and_release_old_sessions(spark, monkeypatch):
     want = want.agg(F.min("datetime"), F.max("datetime"), F.count("*")).drop("session_id")
     assert sorted(map(tuple, sessions.read_session_counts(spark, out).collect())) == sorted(map(tuple, want.collect()))
     assert max(held) <= 2
+
+
+def test_lines_that_come_too_late_are_reported(spark):
+    """Made-up lines: one comes 47 hours behind the newest, another five days."""
+    base = fresh_path(spark, "late-lines")
+
+    def arrive(*rows):
+        lines = [(seq, "web-01", T0 + dt.timedelta(hours=hours), "x") for seq, hours in rows]
+        spark.createDataFrame(lines, ingest.LINE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        stream = ingest.read_line_stream(spark, f"{base}/in")
+        ingest.await_all_rows(ingest.start_ingest_stream(stream, f"{base}/out", f"{base}/checkpoint"))
+
+    arrive((1, 200))
+    arrive((2, 153), (3, 201))
+    with pytest.raises(ingest.LateRowsError, match="1 rows"):
+        arrive((4, 80), (5, 202))
+    assert sorted(r.seq for r in ingest.read_ingested_rejects(spark, f"{base}/out").collect()) == [1, 2, 3, 5]
