@@ -53,7 +53,7 @@ def load_tokenizer(path: str, split: str = SPLIT) -> tiktoken.Encoding:
 def token_ids(path: str, text: str) -> np.ndarray:
     """The ids of a text of any length."""
     parts, at = [], 0
-    for blank in LONG_BLANK.finditer(text):
+    for blank in LONG_BLANK.finditer(text) if len(text) > 100_000 else ():
         parts.append(load_tokenizer(path).encode_to_numpy(text[at : blank.start()], allowed_special="all"))
         parts.append(load_tokenizer(path, r"\s+").encode_to_numpy(blank[0]))
         at = blank.end()
