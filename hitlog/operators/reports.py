@@ -425,6 +425,23 @@ def referer_sources(request_log: DataFrame) -> DataFrame:
     )
 
 
+def attribution_by_entry_referer(
+    sessions: DataFrame, id_col: str = "session_global_id", ts_col: str = "datetime"
+) -> DataFrame:
+    """Per referring host of a session's first request: sessions and all of their requests.
+
+    Later requests mostly name the site itself, so only the first one tells which
+    link or campaign brought the visitor; see :func:`referer_host` for its values.
+    """
+    host = referer_host(F.col("referer"))
+    # The host itself breaks ties between copies of a line that disagree.
+    first = F.min_by(host, F.struct(F.col(ts_col), F.col("seq"), host))
+    per = sessions.groupBy(id_col).agg(first.alias("entry_referer"), F.count(F.lit(1)).alias("_n"))
+    return per.groupBy("entry_referer").agg(
+        F.count(F.lit(1)).cast("bigint").alias("sessions"), F.sum("_n").cast("bigint").alias("requests")
+    )
+
+
 def session_bounce_rate(
     sessions: DataFrame, id_col: str = "session_global_id", ts_col: str = "datetime"
 ) -> DataFrame:

@@ -253,6 +253,10 @@ def session_entry_exit_paths(spark: SparkSession, folder: str) -> DataFrame:
     return reports.session_entry_exit_paths(_sessions(spark, folder, "request"))
 
 
+def attribution_by_entry_referer(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.attribution_by_entry_referer(_sessions(spark, folder, "referer"))
+
+
 def client_agent_changes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.client_agent_changes(_sessions(spark, folder, "user_agent"))
 

@@ -29,6 +29,7 @@ JOBS = [
     "session_summary",
     "sessions_by_gap_setting",
     "session_entry_exit_paths",
+    "attribution_by_entry_referer",
     "client_agent_changes",
     "client_activity",
     "add_country_code",
@@ -52,7 +53,7 @@ PASS_THROUGH = {
     "ShuffleQueryStage", "WholeStageCodegen",
 }
 AGGREGATES = {"HashAggregate", "ObjectHashAggregate", "SortAggregate"}
-PYTHON_UDFS = ("BatchEvalPython", "ArrowEvalPython")
+PYTHON_UDFS = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas")
 NODE = re.compile(r"^(?P<indent>[ :|+-]*)(?:\* )?(?P<name>[A-Za-z]+) \((?P<id>\d+)\)")
 
 
