@@ -3,8 +3,8 @@
 A small network, trained in numpy, sees two tokens to the left and two to the right of a
 hidden one and gives it a probability.  The sum of their logarithms over a document is
 its pseudo-likelihood.  Word counts come from the whole corpus, and every partition trains
-on a fixed share of its own positions before the networks are averaged, so what the model
-learns from grows with the corpus while its size stays the same.
+on all of its own positions before the networks are averaged, so what the model learns
+from grows with the corpus while its size stays the same.
 """
 
 from __future__ import annotations
@@ -134,14 +134,14 @@ class Network:
         embed, inner, top, top_bias, low, low_bias = self.parts
         seen, hidden = self._hidden(near)
         group, member = np.divmod(token, PER_CLASS)
-        wrong = np.exp(_log_softmax(hidden @ top + top_bias))
+        wrong = _softmax(hidden @ top + top_bias)
         wrong[np.arange(len(token)), group] -= 1
         back = wrong @ top.T
         scale = rate / len(token)
         edges = np.searchsorted(group, np.arange(CLASSES + 1))
         for g in np.flatnonzero(np.diff(edges)):
             own = slice(edges[g], edges[g + 1])
-            off = np.exp(_log_softmax(hidden[own] @ low[g] + low_bias[g]))
+            off = _softmax(hidden[own] @ low[g] + low_bias[g])
             off[np.arange(off.shape[0]), member[own]] -= 1
             back[own] += off @ low[g].T
             low[g] -= scale * hidden[own].T @ off
@@ -151,7 +151,16 @@ class Network:
         back *= 1 - hidden**2
         into = (back @ inner.T).reshape(-1, WIDTH)
         inner -= scale * seen.T @ back
-        np.subtract.at(embed, near.ravel(), scale * into)
+        # Sums by token first, since adding row by row is slow.
+        places = near.ravel()
+        order = np.argsort(places, kind="stable")
+        first = np.flatnonzero(np.diff(places[order], prepend=-1))
+        embed[places[order[first]]] -= scale * np.add.reduceat(into[order], first, axis=0)
+
+
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(x - x.max(axis=1, keepdims=True))
+    return x / x.sum(axis=1, keepdims=True)
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
@@ -169,9 +178,9 @@ def _around(tokens: np.ndarray, offsets: np.ndarray, at: np.ndarray) -> np.ndarr
 
 
 def train(
-    df: DataFrame, vocabulary: Vocabulary, text_col: str = "text", share: int = 32, epochs: int = 2, rate: float = 2.0, batch: int = 2048
+    df: DataFrame, vocabulary: Vocabulary, text_col: str = "text", share: int = 1, epochs: int = 2, rate: float = 2.0, batch: int = 2048
 ) -> Network:
-    """Train on every ``share``-th position, by hash, of all texts.
+    """Train on all positions of all texts, or on every ``share``-th one by hash.
 
     Each partition starts from the same network and trains its own copy; the copies are
     averaged by the number of positions, in two steps of tasks, and one network comes back.

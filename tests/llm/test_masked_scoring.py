@@ -54,6 +54,14 @@ def test_context_from_both_sides_helps(spark, docs):
     assert min(got[:5]) > 0.6 * max(got[5:]) and sum(got[5:]) < 1.5 * sum(got[:5]), got
 
 
+def test_every_position_is_trained_on(spark, docs):
+    corpus = docs(*[(i, f"one two w{i} three four") for i in range(20)]).coalesce(1)
+    vocabulary = count_words(corpus)
+    net, part = train(corpus, vocabulary), train(corpus, vocabulary, share=32)
+    assert np.array_equal(net.values, train(corpus, vocabulary, share=1).values)
+    assert not np.array_equal(net.values, part.values)
+
+
 def test_odd_rows(spark, docs):
     df = docs((1, "a b c"), (1, "a b c"), (2, None), (3, ""), (None, "?!"), (5, "x " * 100_000)).withColumn("tokens", F.lit("clash"))
     got = {r.doc_id: r for r in score_documents(df).collect()}
