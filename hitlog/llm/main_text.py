@@ -31,7 +31,6 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"""
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that hold a part of a page.
 PARTS = frozenset("article aside body dialog div footer form head header main menu nav section ul ol table".split())
-CONTENT = frozenset("article main".split())
 FURNITURE = frozenset("aside dialog footer form head menu nav".split())
 #: Words in the class, id or role of a part that isn't the article.
 FURNITURE_NAMES = frozenset(
@@ -40,6 +39,10 @@ FURNITURE_NAMES = frozenset(
     "reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 CONTENT_NAMES = frozenset("article content entry main post story".split())
+#: Furniture that a layout is named after, as in ``sidebar-right``: the article may lie inside.
+LAYOUT_NAMES = frozenset("banner breadcrumb breadcrumbs menu nav navbar navigation sidebar toolbar".split())
+#: A name with one of these, such as ``has-sidebar``, tells what a part has and not what it is.
+HAVING = frozenset("has no with without".split())
 
 
 @dataclass
@@ -55,30 +58,37 @@ class PageWeights:
         return (inside + 2 * prior) / (inside + outside + 2)
 
 
-def _part(name: str, attributes: str, around: tuple[str, str]) -> tuple[str, str]:
-    """What a part of a page is called, and what it seems to be.
+def _part(name: str, attributes: str, around: tuple[str, str, bool]) -> tuple[str, str, bool]:
+    """What a part of a page is called, what it seems to be, and if that holds for an article inside.
 
-    That is ``text``, ``furniture``, ``inset`` (furniture inside the text) or ``open``.
+    It seems ``text``, ``furniture``, ``inset`` (furniture inside the text) or ``open``.
     """
     given = [{*re.split(r"[^a-z]+", n)} - {""} for m in _NAMES.finditer(attributes) for n in m[1].lower().split()]
     label = name + "".join(f".{n}" for n in sorted(set().union(*given)))
-    # ``post-comments`` is no article, but a part called both ``post`` and ``has-sidebar`` is.
+    given = [n for n in given if not n & HAVING]
+    # ``post-comments`` is no article, but a part called both ``post`` and ``sidebar`` is.
     content = any(n & CONTENT_NAMES and not n & FURNITURE_NAMES for n in given)
-    furniture = not content and any(n & FURNITURE_NAMES for n in given)
+    named = [] if content else [n for n in given if n & FURNITURE_NAMES]
+    # Articles in ``comments`` or a ``sidebar`` are others than the page's own.
+    firm = name in FURNITURE or any(n <= FURNITURE_NAMES or n & FURNITURE_NAMES - LAYOUT_NAMES for n in named)
     if name == "body":
-        return name, "open"
+        return name, "open", False
+    if around[2]:
+        return label, around[1], True
+    if name == "main" or name == "article" and not firm:
+        return label, "text", False
     if around[1] in ("furniture", "inset"):
-        return label, around[1]
-    if name in FURNITURE or furniture:
-        return label, "inset" if around[1] == "text" else "furniture"
-    if name in CONTENT or around[1] == "text":
-        return label, "text"
-    return label, "furniture" if name == "header" else "text" if content else "open"
+        return label, around[1], firm
+    if name in FURNITURE or named:
+        return label, "inset" if around[1] == "text" else "furniture", firm
+    if around[1] == "text":
+        return label, "text", False
+    return (label, "furniture", True) if name == "header" else (label, "text" if content else "open", False)
 
 
 def page_tokens(page: str) -> Iterator[tuple[str, str, str, bool]]:
     """Words and tags of a page: the kind, what its part seems to be, the text, and if a block begins."""
-    parts: list[tuple[str, str, str]] = [("", "body", "open")]
+    parts: list[tuple[str, str, str, bool]] = [("", "body", "open", False)]
     for m in _TOKEN.finditer(page):
         name = m["name"]
         if name is None:

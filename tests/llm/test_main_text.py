@@ -35,6 +35,22 @@ def test_parts_named_with_both_kinds_of_words():
     assert main_text(page, PageWeights()) == "All of the text."
 
 
+def test_article_outweighs_names_of_the_layout():
+    """Made-up pages whose article lies in parts named after what is beside it."""
+    text, menu = "<p>All of the text.</p>", "<nav>Menu of the site</nav>"
+    comments = '<div class="comments-area"><article class="comment-body"><p>A long comment of a reader about it</p></article></div>'
+    for page in (
+        f'<main class="has-sidebar">{text}</main>',
+        f'<main class="sidebar-right">{text}</main>',
+        f'<div class="page with-nav">{menu}<article>{text}</article></div>',
+        f'<div class="page with-nav">{menu}{text}</div>',
+        f'<div class="layout-sidebar">{menu}<div><article>{text}</article></div></div>',
+        f'<main><div class="layout-sidebar"><article>{text}</article></div></main>',
+    ):
+        assert main_text(f"<body>{page}{comments}</body>", PageWeights()) == "All of the text.", page
+    assert main_text(f'<body><div class="sidebar"><article>{text}</article></div></body>', PageWeights()) == ""
+
+
 def test_stored_pages_equal_their_article(spark, tables_dir):
     pages = read_table(spark, f"{tables_dir}/sf0.01", "pages").where("html is not null")
     got = {r.page_id: r.text for r in extract_pages(pages).collect()}
