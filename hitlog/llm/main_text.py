@@ -117,7 +117,9 @@ def count_kinds(page: str) -> PageWeights | None:
         marked = marked or seems == "text"
         inside = seems == "text" or seems == "inset" and kind.startswith("tag")
         where = counts.inside if inside else counts.outside
-        where[kind] += max(len(text.split()), 1) if kind.startswith("word") else 1
+        # White space between tags has no words, so it says nothing about where words lie.
+        if count := len(html.unescape(text).split()) if kind.startswith("word") else 1:
+            where[kind] += count
     return counts if marked else None
 
 

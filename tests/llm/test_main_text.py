@@ -69,6 +69,15 @@ def test_weights_are_learned_from_marked_pages(spark):
     assert got[3] == "Text of page 3." and got[99] == "Bare text."
 
 
+def test_line_breaks_between_tags_are_no_words(spark):
+    """A made-up site whose marked pages have line breaks and blanks between all tags."""
+    marked = "<body>\n<nav>Menu</nav>\n&nbsp;\n<div class=zz>Slogan of the site</div>\n<article>\n<p>Text of page {}.</p>\n</article>\n<div class=zz>Slogan again</div>\n</body>"
+    bare = "<body>\n<nav>Menu</nav>\n<div class=zz>Slogan of the site</div>\n<p>Bare text.</p>\n</body>"
+    rows = [(i, "u", marked.format(i)) for i in range(40)] + [(99, "u", bare)]
+    got = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[3] == "Text of page 3." and got[99] == "Bare text."
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (1, None, None), (2, "u", ""), (None, "u", "<nav>menu</nav>"), (4, "u", "<p>" + "word " * 200_000), (5, "u", "<<<a <b"), (6, "u", "<div " * 3000)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("clash"))
