@@ -2,14 +2,14 @@
 
 Two logistic models see two views of a document.  The text view holds the shape of the
 writing and hashed words; the metadata view holds source, language and length.  Over a few
-rounds each model labels the unlabelled documents that it is sure of, and the other
-learns from them.  The two are then calibrated together on labelled documents that
-neither has seen.
+rounds each model labels those of all unlabelled documents that it is sure of, and the
+other learns from them, by sums that each partition adds up.  The two are then calibrated
+together on labelled documents that neither has seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlog.llm.words import chunks, mix, split_words, sums
+from hitlog.sources.tables import stored
 
 #: Hashed word features of the text view, and buckets for each metadata column.
 WORD_BUCKETS = 256
 META_BUCKETS = 64
 SHAPE = 12
+#: Tasks that add up the partitions' sums first; a last one adds up theirs.
+ADDING_TASKS = 64
 
 
 def text_view(texts: list[str]) -> np.ndarray:
@@ -109,48 +112,110 @@ class QualityModel:
         return 1 / (1 + np.exp(-_logit(scores, self.combine)))
 
 
-def co_train(text: np.ndarray, metadata: np.ndarray, labels: np.ndarray, rounds: int = 3, sure: float = 0.95) -> QualityModel:
+def _slopes(x: np.ndarray, y: np.ndarray, weight: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Weight, loss, gradient and curvature of a logistic model, summed over rows, as one vector."""
+    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    z = np.clip(x @ w, -30, 30)
+    p = 1 / (1 + np.exp(-z))
+    curve = (x * (weight * p * (1 - p))[:, None].astype(np.float32)).T @ x
+    return np.concatenate([[weight.sum(), (weight * (np.logaddexp(0, z) - y * z)).sum()], x.T @ (weight * (p - y)), curve.ravel()])
+
+
+@dataclass
+class Lesson:
+    """Each view's centre, its weights as a teacher, the scores up to and from which it is
+    sure of bad and good, and its weights as a learner."""
+
+    centre: tuple[np.ndarray, np.ndarray]
+    teachers: list[np.ndarray]
+    bars: list[tuple[float, float]]
+    learners: list[np.ndarray]
+
+    def sums(self, *views: np.ndarray) -> np.ndarray:
+        """For both learners, the slopes over rows that the other view calls bad, and good."""
+        views = [x - c for x, c in zip(views, self.centre)]
+        out = []
+        for k, x in enumerate(views):
+            score = _logit(views[1 - k], self.teachers[1 - k])
+            low, high = self.bars[1 - k]
+            for label, sure in ((0, score <= low), (1, score >= high)):
+                out.append(_slopes(x[sure], np.full(sure.sum(), label), np.ones(sure.sum()), self.learners[k]))
+        return np.concatenate(out)
+
+
+def co_train(
+    text: np.ndarray,
+    metadata: np.ndarray,
+    labels: np.ndarray,
+    rounds: int = 3,
+    sure: float = 0.95,
+    unlabelled: Callable[[Lesson], np.ndarray] | None = None,
+) -> QualityModel:
     """Co-train on rows whose label is 1 (good), 0 (bad) or -1 (unknown).
 
-    Every fourth labelled row is kept aside.  A view hands on its labels only above a
-    confidence at which it was right on ``sure`` of those rows, so a view that knows
-    nothing teaches nothing.
+    ``unlabelled`` returns a lesson's sums over rows that are kept elsewhere; without it
+    they are taken over the unknown rows given.  Every fourth labelled row is kept aside.
+    A view hands on its labels only above a confidence at which it was right on ``sure``
+    of those rows, so a view that knows nothing teaches nothing.
     """
-    views = (text - (c0 := text.mean(axis=0)), metadata - (c1 := metadata.mean(axis=0)))
+    centre = (text.mean(axis=0), metadata.mean(axis=0))
+    views = (text - centre[0], metadata - centre[1])
     known = np.flatnonzero(labels >= 0)
     aside, taught = known[::4], np.setdiff1d(known, known[::4])
-    balance = lambda y: np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9))
-    given: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, int), np.zeros(0))] * 2
-    models: list[np.ndarray] = []
-    for turn in range(rounds):
-        models = []
-        for x, (extra, pseudo) in zip(views, given):
-            y = np.concatenate([labels[taught], pseudo]).astype(float)
-            weight = balance(y) * np.concatenate([np.ones(len(taught)), np.full(len(extra), 0.5)])
-            models.append(fit_logistic(x[np.concatenate([taught, extra])], y, weight))
-        if turn == rounds - 1:
-            break
-        given = [_sure_labels(x, w, labels, aside, sure) for x, w in zip(views, models)][::-1]
+    unlabelled = unlabelled or (lambda lesson: lesson.sums(text[labels < 0], metadata[labels < 0]))
+    y = labels[taught].astype(float)
+    weight = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9))
+    models = [fit_logistic(x[taught], y, weight) for x in views]
+    for _ in range(rounds - 1):
+        bars = [_sure_scores(_logit(x[aside], w), labels[aside], sure) for x, w in zip(views, models)]
+        models = _learn([x[taught] for x in views], y, lambda learners: unlabelled(Lesson(centre, models, bars, learners)), models)
     scores = np.stack([_logit(x[aside], w) for x, w in zip(views, models)], axis=1).astype(np.float32)
     truth = labels[aside].astype(float)
     spread = np.maximum(np.abs(scores).max(axis=0), 1e-6)
     combine = fit_logistic(scores / spread, truth, np.ones(len(truth)), steps=600, l2=1e-4)
-    return QualityModel((c0, c1), (models[0], models[1]), np.append(combine[:2] / spread, combine[2]))
+    return QualityModel(centre, (models[0], models[1]), np.append(combine[:2] / spread, combine[2]))
+
 
+def _learn(
+    views: list[np.ndarray], y: np.ndarray, others: Callable[[list[np.ndarray]], np.ndarray], start: list[np.ndarray], steps: int = 6, l2: float = 1e-3
+) -> list[np.ndarray]:
+    """Newton steps of both views on labelled rows and on what the other view calls the rest.
 
-def _sure_labels(x: np.ndarray, w: np.ndarray, labels: np.ndarray, aside: np.ndarray, sure: float) -> tuple[np.ndarray, np.ndarray]:
-    """Unlabelled rows that a view is sure of, and what it calls them."""
-    score, rows, called = _logit(x, w), [], []
-    for label, sign in ((1, 1), (0, -1)):
-        order = aside[np.argsort(-sign * score[aside])]
+    A row that a view labelled counts half, and all of them together at most as much as the
+    labelled ones, so mistakes of a view don't outvote true labels in a large corpus.
+    """
+    now, best = list(start), [(np.inf, w) for w in start]
+    for _ in range(steps):
+        found, at = others(now), 0
+        for k, x in enumerate(views):
+            d = len(now[k])
+            bad, good = found[at : at + 2 * (2 + d + d * d)].reshape(2, -1)
+            at += 2 * len(bad)
+            part = min(0.5, len(y) / max(bad[0] + good[0], 1))
+            share = (y.sum() + part * good[0]) / (len(y) + part * (bad[0] + good[0]))
+            for_bad, for_good = 0.5 / max(1 - share, 1e-9), 0.5 / max(share, 1e-9)
+            total = _slopes(x, y, np.where(y == 1, for_good, for_bad), now[k]) + part * (for_bad * bad + for_good * good)
+            total /= total[0]
+            loss = total[1] + l2 / 2 * now[k] @ now[k]
+            if loss > best[k][0]:
+                now[k] = (now[k] + best[k][1]) / 2
+                continue
+            best[k] = (loss, now[k])
+            now[k] = now[k] - np.linalg.solve(total[2 + d :].reshape(d, d) + l2 * np.eye(d), total[2 : 2 + d] + l2 * now[k])
+    return [w for _, w in best]
+
+
+def _sure_scores(score: np.ndarray, labels: np.ndarray, sure: float) -> tuple[float, float]:
+    """The scores up to which a view is sure of bad documents, and from which on of good ones."""
+    bars = []
+    for label, sign in ((0, -1), (1, 1)):
+        order = np.argsort(-sign * score)
         right = np.cumsum(labels[order] == label) / np.arange(1, len(order) + 1)
-        enough = np.flatnonzero((right >= sure) & (np.arange(len(order)) >= 9))
-        if len(enough):
-            bar = sign * score[order[enough[-1]]]
-            found = np.flatnonzero((labels < 0) & (sign * score >= bar))
-            rows.append(found)
-            called.append(np.full(len(found), label))
-    return (np.concatenate(rows), np.concatenate(called)) if rows else (np.zeros(0, int), np.zeros(0))
+        # Rows that score alike are called alike.  Scores of equal rows differ by rounding.
+        ends = np.append(np.abs(np.diff(score[order])) > 1e-4, True)
+        enough = np.flatnonzero((right >= sure) & ends & (np.arange(len(order)) >= 9))
+        bars.append(float(score[order[enough[-1]]]) - sign * 5e-5 if len(enough) else sign * np.inf)
+    return bars[0], bars[1]
 
 
 def fit_quality(
@@ -160,9 +225,8 @@ def fit_quality(
     id_col: str = "doc_id",
     text_col: str = "text",
     max_labelled: int = 12_000,
-    max_unlabelled: int = 6_000,
 ) -> QualityModel | None:
-    """Fit on about ``max_labelled`` labelled and ``max_unlabelled`` other documents, by hash.
+    """Fit on about ``max_labelled`` labelled documents, by hash, and on all others.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); of several labels the
     lowest counts.  Returns None unless both kinds are among them.
@@ -172,20 +236,41 @@ def fit_quality(
     share = min(1.0, max_labelled / max(known.count(), 1))
     # At most about max_labelled rows of two numbers, so every task can hold them.
     known = F.broadcast(known.where(place < int(share * (1 << 20)) + 1))
-    other = min(1.0, max_unlabelled / max(df.count(), 1))
     rows = df.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("_text"), *metadata)
-    rows = rows.join(known, "doc_id", "left").where(F.col("_label").isNotNull() | (place < int(other * (1 << 20)) + 1))
+    rows = rows.join(known, "doc_id", "left")
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             both = np.hstack([text_view(pdf["_text"].tolist()), metadata_view(pdf[[*metadata]])])
             yield pd.DataFrame({"label": pdf["_label"].fillna(-1).astype(int), "x": [r.tobytes() for r in both.astype(np.float16)]})
 
-    got = rows.mapInPandas(features, "label int, x binary").toPandas()
-    if not {0, 1} <= set(got["label"]) or (got["label"] >= 0).sum() < 20:
+    rows = stored(rows.mapInPandas(features, "label int, x binary"), "quality-views")
+    got = rows.where("label >= 0").toPandas()
+    if not {0, 1} <= set(got["label"]) or len(got) < 20:
         return None
-    x = np.frombuffer(b"".join(got["x"]), np.float16).reshape(len(got), -1).astype(np.float32)
-    return co_train(x[:, : SHAPE + WORD_BUCKETS], x[:, SHAPE + WORD_BUCKETS :], got["label"].to_numpy())
+
+    def views(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+        x = np.frombuffer(b"".join(column), np.float16).reshape(len(column), -1).astype(np.float32)
+        return x[:, : SHAPE + WORD_BUCKETS], x[:, SHAPE + WORD_BUCKETS :]
+
+    def over_all(lesson: Lesson) -> np.ndarray:
+        def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = sum(lesson.sums(*views(pdf["x"])) for pdf in batches if len(pdf))
+            if np.ndim(total):
+                yield pd.DataFrame({"sums": [total.astype(np.float32).tobytes()]})
+
+        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = sum(np.frombuffer(one, np.float32).astype(float) for pdf in batches for one in pdf["sums"])
+            if np.ndim(total):
+                yield pd.DataFrame({"sums": [total.astype(np.float32).tobytes()]})
+
+        found = rows.where("label < 0").select("x").mapInPandas(measure, "sums binary")
+        found = found.repartition(ADDING_TASKS).mapInPandas(add, "sums binary").repartition(1).mapInPandas(add, "sums binary").toPandas()
+        if not len(found):
+            return lesson.sums(*(np.zeros((0, len(c)), np.float32) for c in lesson.centre))
+        return np.frombuffer(found["sums"][0], np.float32).astype(float)
+
+    return co_train(*views(got["x"]), got["label"].to_numpy(), unlabelled=over_all)
 
 
 def quality_of(spark: SparkSession, model: QualityModel | None, text: Column, *metadata: Column) -> Column:

@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from hitlog.llm import quality
 from hitlog.llm.quality import co_train, keep_good, with_quality
 from hitlog.sources.tables import read_table
 
@@ -28,6 +29,29 @@ def test_sure_view_teaches_the_other():
     assert ((co_train(views[0], noise, labels).probability(views[0], noise) > 0.5) == truth).mean() > 0.97
 
 
+def test_all_unlabelled_documents_teach(spark, monkeypatch):
+    """Made-up documents, more than any sample holds: each one without a label is scored in every step."""
+    seen = []
+    learn = quality._learn
+
+    def watched(views, y, others, start):
+        def count(learners):
+            found = others(learners)
+            d = len(start[0])
+            seen.append(found[0] + found[2 + d + d * d])
+            return found
+
+        return learn(views, y, count, start)
+
+    monkeypatch.setattr(quality, "_learn", watched)
+    texts = F.when(F.col("id") % 3 > 0, "a plain line of words, and more of it.").otherwise("BUY!! NOW!! BUY!!")
+    source = F.when(F.col("id") % 3 > 0, "good").otherwise("bad")
+    df = spark.range(20_000).select(F.col("id").alias("doc_id"), texts.alias("text"), source.alias("source"), F.lit("en").alias("lang"), F.lit(9).alias("n_chars"))
+    labels = df.where("doc_id < 200").select("doc_id", (F.col("doc_id") % 3 > 0).cast("int").alias("quality"))
+    quality.fit_quality(df, labels)
+    assert seen and set(seen) == {19_800}
+
+
 def test_odd_rows(spark, docs):
     good = [{"doc_id": i, "text": f"a plain line of words number {i}, and more of it.", "source": "s"} for i in range(40)]
     bad = [{"doc_id": 100 + i, "text": "BUY!! NOW!! " * 9, "source": None} for i in range(40)]
