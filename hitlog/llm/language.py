@@ -36,6 +36,15 @@ def _units(words: Words, order: int, which: np.ndarray) -> tuple[np.ndarray, np.
     return words.stretch(spans(begin, counts), order), np.repeat(np.arange(len(which)), counts)
 
 
+def _level(counts: list[int], most: int) -> float:
+    """How many texts of each language to take, so that ``most`` are taken in all."""
+    for i, count in enumerate(sorted(counts)):
+        if count * (len(counts) - i) >= most:
+            return most / (len(counts) - i)
+        most -= count
+    return max(counts, default=0)
+
+
 def fit_languages(
     labelled: DataFrame,
     text_col: str = "text",
@@ -46,13 +55,17 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from about ``max_texts`` texts, taken by hash from all that have a language.
 
+    Each language has an equal part of them, and one with fewer texts gives all it has.
     The model keeps at most ``max_units`` words and as many n-grams of each order per
     language, the most frequent ones, so its size doesn't depend on the input's.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     rows = rows.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    share = min(1.0, max_texts / max(rows.count(), 1))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    level = _level([*sizes.values()], max_texts)
+    shares = rows.sparkSession.createDataFrame([(k, min(1.0, level / n)) for k, n in sizes.items()], "lang string, share double")
+    rows = rows.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    rows = rows.select("text", "lang")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

@@ -31,6 +31,17 @@ def test_unseen_words_fall_back_to_ngrams(spark, docs):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_rare_language_is_learned_from_a_small_sample(spark, docs):
+    """Made-up texts: three of one language among thousands of another."""
+    rng = random.Random(2)
+    rows = [{"doc_id": i, "text": _text(rng, "aa", 5), "lang": "aa"} for i in range(3000)]
+    rows += [{"doc_id": 9000 + i, "text": _text(rng, "bb", 5), "lang": "bb"} for i in range(3)]
+    model = fit_languages(docs(*rows), max_texts=30)
+    assert model.languages == ["aa", "bb"]
+    got = docs((1, "verschung einung")).select(language_of(spark, model, F.col("text")).alias("f")).first()
+    assert got.f.lang_pred == "bb"
+
+
 def test_odd_rows(spark, docs):
     rows = [{"doc_id": i, "text": "ka ko mi", "lang": "aa"} for i in range(9)]
     df = docs(*rows, (10, None), (11, ""), (12, "123 %%"), (13, "\u2764\ufe0f 5"), (None, "mi " * 90_000), {"doc_id": 14, "text": None, "lang": "zz"})
