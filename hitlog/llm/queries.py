@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlog.llm.chat import format_conversations, read_turns, unescape
+from hitlog.llm.collocations import find_collocations
+from hitlog.llm.contamination import find_contamination
+from hitlog.llm.conversation_repair import repair_conversations
 from hitlog.llm.language import with_language
 from hitlog.llm.main_text import extract_pages
 from hitlog.llm.masked_scoring import score_documents
@@ -88,3 +91,29 @@ def turn_digests(conversations: DataFrame) -> DataFrame:
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well a masked language model of the corpus predicts every document."""
     return score_documents(read_table(spark, sf_dir, "documents"))
+
+
+def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words hold together best."""
+    found = find_collocations(read_table(spark, sf_dir, "documents"), min_count=100, longest=5, top=2000)
+    return found.select("lang", "rank", "phrase", F.col("n").alias("a"), "l", "r", F.col("total").alias("n"), "score")
+
+
+def repair_digests(conversations: DataFrame) -> DataFrame:
+    """What is broken in each conversation, the edits that mend it, and a digest of the result."""
+    lines = F.transform("repaired", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"]))
+    digest = F.sha2(F.array_join(lines, "\n"), 256).alias("repaired_sha256")
+    return repair_conversations(conversations).select("*", digest).drop("repaired")
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and which items those are."""
+    found = find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
