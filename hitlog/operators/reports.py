@@ -271,6 +271,43 @@ def country_traffic(requests: DataFrame, country_col: str = "country_code") -> D
     )
 
 
+def traffic_subtotals(requests: DataFrame) -> DataFrame:
+    """Requests, distinct clients and bytes per server, status class and country, with all subtotals.
+
+    ``requests`` has ``source, status, country_code, client`` and ``size_in_bytes``.  There is
+    a row for each group of all eight subsets of the three columns.  ``all_sources``,
+    ``all_statuses`` and ``all_countries`` tell a subtotal from a group whose value is null.
+
+    Requests are counted per client first, so only those counts are repeated for the eight
+    levels, and distinct clients are counted without another pass.
+    """
+    levels = {"source": "all_sources", "status_class": "all_statuses", "country_code": "all_countries"}
+    counts = requests.groupBy("source", F.substring("status", 1, 1).alias("status_class"), "country_code", "client").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size_in_bytes").alias("bytes")
+    )
+    sets = [[F.col(c) for i, c in enumerate(levels) if kept >> i & 1] + [F.col("client")] for kept in range(8)]
+    whole = [(F.grouping(c) == 1).alias(flag) for c, flag in levels.items()]
+    per_client = counts.groupingSets(sets, *levels, "client").agg(*whole, F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
+    return per_client.groupBy(*levels, *levels.values()).agg(
+        F.sum("n").cast("bigint").alias("requests"),
+        F.count(F.lit(1)).cast("bigint").alias("clients"),
+        F.sum("bytes").cast("bigint").alias("total_bytes"),
+    )
+
+
+def top_paths_per_country(counts: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` paths with most requests of each country, ties by path in code point order.
+
+    ``counts`` has ``country_code, path, n``; several rows of a path add up.  Ranking has two
+    steps: each task first keeps its own ``k`` best per country, so a country with many paths
+    sends few of them to the task that ranks it.
+    """
+    paths = counts.groupBy("country_code", "path").agg(F.sum("n").cast("bigint").alias("requests"))
+    order = Window.partitionBy("country_code").orderBy(F.desc("requests"), "path")
+    ranked = paths.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("country_code", "rank", "path", "requests")
+
+
 def sessions_per_country(
     sessions: DataFrame, country_col: str = "country_code", id_col: str = "session_global_id"
 ) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlog.functions.grammar import parse_log_timestamp as timestamp_of
-from hitlog.operators import approx, cleaning, features, geo, models, parse, profiling, reports
+from hitlog.operators import approx, cleaning, features, geo, intervals, models, parse, path_templates, profiling, reach, reports, rolling
+from hitlog.operators.asof import join_as_of
 from hitlog.operators.sampling import sample_by_bytes as _sample_by_bytes
 from hitlog.operators.sessions import (
     add_client_gap,
@@ -287,6 +288,32 @@ def client_activity(spark: SparkSession, folder: str, client: str = HOT_CLIENT)
     )
 
 
+def sessions_in_error_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _sessions(spark, folder, "source", "status").select("source", "status", "datetime", "session_global_id")
+    return intervals.sessions_in_error_bursts(stored(rows, "sessions"), one_in=5)
+
+
+def verdict_at_request(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request with the verdict on its client that held then, for training without later knowledge."""
+    requests = stored(flagship.timed_requests(_lines(spark, folder), "seq", "client", "datetime"), "timed")
+    flags = _t(spark, folder, "client_flags").select("client", "reviewed_at", reports.clean_label(F.col("label")).alias("label"))
+    return join_as_of(requests, flags, "client", "datetime", "reviewed_at").select("seq", "client", "datetime", "label", "reviewed_at")
+
+
+def clients_over_rate_limit(spark: SparkSession, folder: str, minutes: float = 5, limit: int = 20) -> DataFrame:
+    requests = flagship.timed_requests(_lines(spark, folder), "seq", "client", "datetime")
+    return rolling.clients_over_limit(requests, minutes, limit)
+
+
+def client_reach_by_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarise the clients of both logs, one after the other, and answer all spans from the summaries."""
+    store = fresh_path(spark, "client-days")
+    history = reports.requests_with_instant(_log(spark, folder), "client").select("client", F.col("ts").alias("datetime"))
+    reach.add_log(history, store, "history")
+    reach.add_log(flagship.timed_requests(_lines(spark, folder), "seq", "client", "datetime"), store, "new")
+    return reach.client_reach(spark, store)
+
+
 # ---- traffic reports -----------------------------------------------------------
 
 
@@ -351,6 +378,15 @@ def slow_paths(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rank_paths_by_size(_parsed_lines(spark, folder, fields=("seq", "request", "size_in_bytes")))
 
 
+def page_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn the templates of all pages found, save them, and count requests with what was saved."""
+    requests = stored(parse.distinct_rows(_log(spark, folder), "seq", "request", "status"), "requests")
+    pages = requests.where(F.col("status") != "404").select(path_templates.path_of(F.col("request")).alias("path"))
+    saved = fresh_path(spark, "page-templates")
+    path_templates.save_templates(path_templates.learn_templates(pages, most_values=50), saved)
+    return path_templates.requests_per_template(requests, path_templates.load_templates(spark, saved))
+
+
 def latest_client_labels(spark: SparkSession, folder: str) -> DataFrame:
     return reports.latest_client_labels(_t(spark, folder, "client_flags"))
 
@@ -429,6 +465,17 @@ def country_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return reports.country_traffic(_with_country(spark, folder, rows))
 
 
+def traffic_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    rows = parse.distinct_rows(_log(spark, folder), "seq", "source", "status", "client", "size_in_bytes")
+    return reports.traffic_subtotals(_with_country(spark, folder, rows))
+
+
+def top_paths_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    rows = parse.distinct_rows(_log(spark, folder), "seq", "client", "request")
+    counts = rows.groupBy("client", path_templates.path_of(F.col("request")).alias("path")).agg(F.count(F.lit(1)).alias("n"))
+    return reports.top_paths_per_country(_with_country(spark, folder, counts), 20)
+
+
 def sessions_per_country(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sessions_per_country(_with_country(spark, folder, _sessions(spark, folder)))
 

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("access_lines", "request_log", "geo_cache", "geo_responses", "client_flags")
@@ -23,6 +24,8 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(map(_norm, v))
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -43,7 +46,7 @@ def _norm(v):
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and pd.isna(x)) else x) for x in rec))
+        out.append(tuple(_norm(None if pd.api.types.is_scalar(x) and pd.isna(x) else x) for x in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
