@@ -12,11 +12,16 @@ ERROR = "Error"
 def is_one_object(text: Column) -> Column:
     """True for text that is one JSON object and nothing else.
 
-    Spark's JSON readers stop after the first value, so the text is also read as
-    the only member of an array, which fails on anything after it.
+    Spark's JSON readers stop after the first value, so the text is read twice: as the only
+    member of an array and as the value of an object.  Whatever follows the object and closes
+    one of them breaks the other.  The second reading also refuses what is no JSON, such as
+    single quotes.
     """
     members = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.coalesce(members == 1, F.lit(False)) & text.rlike(r"^[ \t\n\r]*\{") & text.rlike(r"\}[ \t\n\r]*$")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+    inner = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "value string, broken string", strict)
+    starts = text.rlike(r"^[ \t\n\r]*\{")
+    return F.coalesce((members == 1) & inner["value"].isNotNull() & inner["broken"].isNull() & starts, F.lit(False))
 
 
 def country_from_body(body: Column) -> Column:

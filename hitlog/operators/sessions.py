@@ -288,18 +288,20 @@ def add_previous_of_client(
     return rows.withColumn(out_col, F.when(near, before["value"])).drop("_us", "_tb", "_before", "_carry")
 
 
-def merge_sessions(sessions: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES) -> DataFrame:
-    """Join each client's sessions that overlap or lie at most ``gap_minutes`` apart.
+def merge_sessions(
+    sessions: DataFrame, gap_minutes: float = DEFAULT_GAP_MINUTES, keys: tuple[str, ...] = ("client",)
+) -> DataFrame:
+    """Join the sessions of each client (or other ``keys``) that overlap or lie at most ``gap_minutes`` apart.
 
     ``sessions`` has ``client, session_start, session_end, num_requests``.  A client has
     few sessions for its requests: those of one log are more than the idle limit apart.
     """
-    w = Window.partitionBy("client").orderBy("session_start", "session_end")
+    w = Window.partitionBy(*keys).orderBy("session_start", "session_end")
     latest = F.max(F.unix_micros("session_end")).over(w.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.unix_micros("session_start") - latest > int(round(gap_minutes * 60 * 1_000_000))
     rows = sessions.withColumn("_apart", F.coalesce(apart, F.lit(True)).cast("long"))
     rows = rows.withColumn("_n", F.sum("_apart").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return rows.groupBy("client", "_n").agg(
+    return rows.groupBy(*keys, "_n").agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("num_requests").cast("bigint").alias("num_requests"),

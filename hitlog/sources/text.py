@@ -21,13 +21,13 @@ LINE_BITS = 39
 def scan_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """``(source, file, line_no, line)`` for every line of the given files, globs or folders.
 
-    ``source`` is the file's base name without extensions, ``line_no`` the
+    Only a line feed ends a line.  ``source`` is the file's base name without extensions, ``line_no`` the
     1-based line number within the file; empty lines are kept as ''.  The
     result does not depend on how files are split into tasks.  Compressed
     files are read whole, as Hadoop codecs allow.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.text(paths).select(
+    raw = spark.read.text(paths, lineSep="\n").select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("_split"),

@@ -1,160 +1,45 @@
 """Per-client sessions computed continuously by event time.
 
-Session windows in Spark emit only once the watermark passes them, so the
-final sessions of a stream that stops would never appear.  Here each client's
-open sessions are kept in state (``applyInPandasWithState``): arriving requests
-are merged into them, sessions that no later request can reach (their end plus
-the idle limit is below the watermark) are emitted as final and released, and
-every change also emits the client's current open sessions.  The changelog
-reader keeps final sessions plus each client's latest open list, so the result
-after any batch equals the batch computation over the requests read so far.
+Each batch's requests are merged into sessions of their own, and these are merged with those
+of other batches when read.  Sessions that lie within the idle limit of each other are one,
+in whatever order their parts come, so the result after any batch equals the batch computation
+over the requests read so far.  Nothing is kept in state that a late request could miss.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from hitlog.streaming.changelog import batch_writer, latest_per_key, read_current
-from hitlog.streaming.ingest import DEFAULT_LATENESS
-
-STATE_SCHEMA = "starts array<bigint>, ends array<bigint>, counts array<bigint>"
-OUTPUT_SCHEMA = "client string, kind string, session_start bigint, session_end bigint, num_requests bigint"
-
-
-def merge_sessions(
-    starts: np.ndarray, ends: np.ndarray, counts: np.ndarray, gap_us: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge intervals (sorted or not) whose distance is at most ``gap_us``."""
-    order = np.lexsort((ends, starts))
-    s, e, c = starts[order], ends[order], counts[order]
-    if len(s) == 0:
-        return s, e, c
-    # A new session starts where the interval begins more than gap after the
-    # furthest end seen so far.
-    run_end = np.maximum.accumulate(e)
-    new = np.empty(len(s), dtype=bool)
-    new[0] = True
-    new[1:] = (s[1:] - run_end[:-1]) > gap_us
-    ids = np.cumsum(new) - 1
-    n = ids[-1] + 1
-    out_s = s[new]
-    out_e = np.zeros(n, dtype=np.int64)
-    np.maximum.at(out_e, ids, e)
-    out_c = np.zeros(n, dtype=np.int64)
-    np.add.at(out_c, ids, c)
-    return out_s, out_e, out_c
-
-
-def _rows(client: str, kind: str, s, e, c) -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "client": [client] * len(s),
-            "kind": [kind] * len(s),
-            "session_start": pd.array(s, dtype="Int64"),
-            "session_end": pd.array(e, dtype="Int64"),
-            "num_requests": pd.array(c, dtype="Int64"),
-        }
-    )
 
+from hitlog.functions.times import utc_floor
+from hitlog.operators.sessions import DEFAULT_GAP_MINUTES, merge_sessions
+from hitlog.streaming.changelog import Merge, batch_writer, read_current
 
-def _session_updater(gap_us: int):
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        client = key[0]
-        if state.exists:
-            old_s, old_e, old_c = (np.asarray(x, dtype=np.int64) for x in state.get)
-        else:
-            old_s = old_e = old_c = np.zeros(0, dtype=np.int64)
-        if state.hasTimedOut:
-            state.remove()
-            yield pd.concat([_rows(client, "final", old_s, old_e, old_c), _marker(client)])
-            return
-        # Each Arrow batch is merged into the sessions as it comes, so memory
-        # holds one batch plus the sessions, not all of a busy client's rows.
-        s, e, c = old_s, old_e, old_c
-        for b in batches:
-            s, e, c = merge_sessions(
-                *(np.concatenate([old, b[new].to_numpy(np.int64)]) for old, new in ((s, "start"), (e, "end"), (c, "n"))), gap_us
-            )
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        done = (e + gap_us) < wm_us
-        out = [_rows(client, "final", s[done], e[done], c[done])]
-        s, e, c = s[~done], e[~done], c[~done]
-        if len(s):
-            state.update((s.tolist(), e.tolist(), c.tolist()))
-            state.setTimeoutTimestamp(int((e.max() + gap_us) // 1000) + 1)
-            out.append(_rows(client, "open", s, e, c))
-        else:
-            state.remove()
-            out.append(_marker(client))
-        yield pd.concat(out)
 
-    return update
+def _merging(gap_minutes: float) -> Merge:
+    """Merge the parts that start in one hour first, which spreads a busy client over many tasks."""
 
-
-def _marker(client: str) -> pd.DataFrame:
-    """An 'open' row without a session: the client has no open session now."""
-    return _rows(client, "open", [None], [None], [None])
-
-
-def _intervals(gap_us: int):
-    """Merge the requests of each client within an Arrow batch, before they are sent to its task."""
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            pdf = pdf.sort_values(["client", "us"])
-            new = (pdf["client"] != pdf["client"].shift()) | (pdf["us"].diff() > gap_us)
-            runs = pdf.groupby(new.cumsum().to_numpy())
-            yield runs.agg(client=("client", "first"), start=("us", "min"), end=("us", "max"), n=("us", "size"))
+    def merge(sessions: DataFrame) -> DataFrame:
+        hourly = sessions.withColumn("_hour", utc_floor(F.col("session_start"), 3600))
+        return merge_sessions(merge_sessions(hourly, gap_minutes, ("client", "_hour")).drop("_hour"), gap_minutes)
 
     return merge
 
 
 def start_session_counts(
-    requests: DataFrame,
-    sink: str,
-    checkpoint: str,
-    gap_minutes: float = 20,
-    lateness: str = DEFAULT_LATENESS,
-    available_now: bool = True,
+    requests: DataFrame, sink: str, checkpoint: str, gap_minutes: float = DEFAULT_GAP_MINUTES, available_now: bool = True
 ) -> StreamingQuery:
     """Start maintaining per-client sessions (idle limit ``gap_minutes``, inclusive)."""
-    gap_us = int(round(gap_minutes * 60 * 1_000_000))
-    sessions = (
-        requests.select("client", F.unix_micros("ts").alias("us"))
-        .mapInPandas(_intervals(gap_us), "client string, start bigint, end bigint, n bigint")
-        .withColumn("ts", F.timestamp_micros("end"))
-        .withWatermark("ts", lateness)
-        .groupBy("client")
-        .applyInPandasWithState(
-            _session_updater(gap_us), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-        )
-        .withColumn("session_start", F.timestamp_micros("session_start"))
-        .withColumn("session_end", F.timestamp_micros("session_end"))
-    )
-    writer = (
-        sessions.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(sink, _current))
-        .option("checkpointLocation", checkpoint)
+    parts = requests.select(
+        "client", F.col("ts").alias("session_start"), F.col("ts").alias("session_end"), F.lit(1).cast("bigint").alias("num_requests")
     )
+    writer = parts.writeStream.foreachBatch(batch_writer(sink, _merging(gap_minutes))).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _current(changes: DataFrame) -> DataFrame:
-    """Final sessions, and each client's latest list of open ones."""
-    opened = latest_per_key("client")(changes.where(F.col("kind") == "open"))
-    return changes.where(F.col("kind") == "final").unionByName(opened)
-
-
-def read_session_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Final sessions plus each client's latest open sessions."""
-    rows = read_current(spark, sink, _current).where(F.col("session_start").isNotNull())
-    return rows.select("client", "session_start", "session_end", "num_requests")
+def read_session_counts(spark: SparkSession, sink: str, gap_minutes: float = DEFAULT_GAP_MINUTES) -> DataFrame:
+    """All sessions: ``client, session_start, session_end, num_requests``."""
+    return read_current(spark, sink, _merging(gap_minutes)).select("client", "session_start", "session_end", "num_requests")

@@ -6,43 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hitlog.streaming.changelog import batch_writer, latest_per_key, read_current
-from hitlog.streaming.ingest import DEFAULT_LATENESS
+from hitlog.functions.times import utc_floor
+from hitlog.streaming.changelog import batch_writer, read_current
 
 
-def start_hourly_traffic(
-    requests: DataFrame, sink: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, available_now: bool = True
-) -> StreamingQuery:
-    """Keep per (hour, client) request and byte counts, updated as requests arrive.
+def _add_up(counts: DataFrame) -> DataFrame:
+    """Requests and bytes per hour and client; with clients in the key, they are counted exactly."""
+    return counts.groupBy("hour", "client").agg(
+        F.sum("requests").cast("bigint").alias("requests"), F.sum("total_bytes").cast("bigint").alias("total_bytes")
+    )
+
 
-    Requests up to ``lateness`` behind the newest instant seen still count;
-    older state is released.  Keeping clients in the key lets the hourly
-    distinct client count stay exact.
+def start_hourly_traffic(requests: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep per (hour, client) request and byte counts, added to as requests arrive.
+
+    Each batch is counted by itself and the counts are added up when read.  So nothing is kept
+    in state, and a request counts however late it comes or whatever date it carries.
     """
-    agg = (
-        requests.withWatermark("ts", lateness)
-        .groupBy(F.window("ts", "1 hour"), "client")
-        .agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.sum(F.coalesce(F.col("size_in_bytes"), F.lit(0))).alias("total_bytes"),
-        )
-        # The window itself is the key: it carries the watermark that releases old hours.
-        .select(F.col("window.start").alias("hour"), "client", "requests", "total_bytes")
-    )
-    writer = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(sink, latest_per_key("hour", "client")))
-        .option("checkpointLocation", checkpoint)
+    counts = requests.select(
+        utc_floor(F.col("ts"), 3600).alias("hour"),
+        "client",
+        F.lit(1).cast("bigint").alias("requests"),
+        F.coalesce("size_in_bytes", F.lit(0)).cast("bigint").alias("total_bytes"),
     )
+    writer = counts.writeStream.foreachBatch(batch_writer(sink, _add_up)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_hourly_traffic(spark: SparkSession, sink: str) -> DataFrame:
-    """Per hour: requests, bytes and distinct clients, from the latest counts."""
-    per_client = read_current(spark, sink, latest_per_key("hour", "client"))
-    return per_client.groupBy("hour").agg(
+    """Per hour: requests, bytes and distinct clients."""
+    return read_current(spark, sink, _add_up).groupBy("hour").agg(
         F.sum("requests").cast("bigint").alias("requests"),
         F.sum("total_bytes").cast("bigint").alias("total_bytes"),
         F.count(F.lit(1)).cast("bigint").alias("clients"),

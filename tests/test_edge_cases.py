@@ -24,10 +24,12 @@ def test_many_categories_and_case(spark):
 def test_text_after_a_json_object_is_broken(spark, tmp_path):
     """Made-up lookup answers and cache file."""
     bodies = ['{"country_code":"ES"}', '{"country_code":"ES"}{}', '{"country_code":"ES"} junk}', " {} ", "[]", None]
+    bodies += ["{'country_code':'ES'}", '{"country_code":"ES"}]{}', '{"country_code":"ES"}}', '{"country_code":"ES","n":NaN}', "{", '{"a":{"b":[1]}}\n']
     df = spark.createDataFrame([(b,) for b in bodies], "b string").select(country_from_body(F.col("b")))
-    assert [r[0] for r in df.collect()] == ["ES", "Error", "Error", "Unknown", "Error", "Error"]
-    (tmp_path / "cache.json").write_text('{"a":"ES"} junk')
-    assert load_geo_cache(spark, str(tmp_path / "cache.json")).count() == 0
+    assert [r[0] for r in df.collect()] == ["ES", "Error", "Error", "Unknown", *["Error"] * 7, "Unknown"]
+    for broken in ('{"a":"ES"} junk', "{'1.2.3.4':'ES'}"):
+        (tmp_path / "cache.json").write_text(broken)
+        assert load_geo_cache(spark, str(tmp_path / "cache.json")).count() == 0
 
 
 def test_line_ends_and_blanks(spark):

@@ -49,6 +49,15 @@ def test_scan_numbers_lines_whatever_the_splits(spark):
     assert sorted((r[1], r[2]) for r in results[0] if r[0] == "edge-01") == [(1, "e1"), (2, ""), (3, "e3")]
 
 
+def test_only_line_feeds_end_lines(spark):
+    folder = _local(spark, "returns")
+    os.makedirs(folder)
+    with open(f"{folder}/web.log", "wb") as out:
+        out.write(b"one\rtwo\nthree\r\nfour")
+    rows = scan_log_lines(spark, folder).select("line_no", "line").collect()
+    assert sorted(map(tuple, rows)) == [(1, "one\rtwo"), (2, "three\r"), (3, "four")]
+
+
 def test_chunks_keep_every_row(spark):
     df = spark.createDataFrame([(i,) for i in range(6)], "seq bigint").coalesce(1)
     path = fresh_path(spark, "chunks")

@@ -1,10 +1,10 @@
-"""Merging request instants into sessions, chunk by chunk, equals one batch pass."""
+"""Merging requests into sessions, chunk by chunk, equals one pass over all of them."""
 
-import numpy as np
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import random
 
-from hitlog.streaming.sessions import merge_sessions
+from pyspark.sql import functions as F
+
+from hitlog.streaming.sessions import _merging
 
 GAP = 20
 
@@ -12,31 +12,30 @@ GAP = 20
 def _batch(instants):
     out, start, prev, n = [], None, None, 0
     for t in sorted(instants):
-        if prev is not None and t - prev > GAP:
+        if prev is not None and t - prev > GAP * 60:
             out.append((start, prev, n))
             start, n = None, 0
         if start is None:
             start = t
         prev, n = t, n + 1
-    if start is not None:
-        out.append((start, prev, n))
-    return out
-
-
-@settings(max_examples=200, deadline=None)
-@given(chunks=st.lists(st.lists(st.integers(0, 300), max_size=20), max_size=6))
-def test_chunked_merge_matches_batch(chunks):
-    s = e = c = np.zeros(0, dtype=np.int64)
-    for chunk in chunks:
-        us = np.asarray(chunk, dtype=np.int64)
-        s, e, c = merge_sessions(
-            np.concatenate([s, us]), np.concatenate([e, us]), np.concatenate([c, np.ones(len(us), dtype=np.int64)]), GAP
+    return [*out, (start, prev, n)]
+
+
+def test_chunked_merge_matches_batch(spark):
+    """Two hundred made-up clients, each with up to six chunks that are merged one after another."""
+    rng = random.Random(7)
+    step = rng.choice
+    cases = {f"c{i}": [[rng.randint(0, 25) * step([60, 600, 1199]) for _ in range(rng.randint(0, 12))] for _ in range(6)] for i in range(200)}
+    cases["edge"] = [[0], [2401], [1200]]
+    merge, merged = _merging(GAP), None
+    for k in range(6):
+        rows = [(c, t, t, 1) for c, chunks in cases.items() for t in (chunks[k] if k < len(chunks) else [])]
+        new = spark.createDataFrame(rows, "client string, s long, e long, num_requests long").select(
+            "client", F.timestamp_seconds("s").alias("session_start"), F.timestamp_seconds("e").alias("session_end"), "num_requests"
         )
-    got = list(zip(s.tolist(), e.tolist(), c.tolist()))
-    assert got == _batch([t for chunk in chunks for t in chunk])
-
-
-def test_exact_gap_stays_in_session():
-    us = np.asarray([0, 20, 41], dtype=np.int64)
-    s, e, c = merge_sessions(us, us, np.ones(3, dtype=np.int64), GAP)
-    assert (s.tolist(), e.tolist(), c.tolist()) == ([0, 41], [20, 41], [2, 1])
+        merged = merge(new if merged is None else merged.unionByName(merge(new))).checkpoint()
+    got = {}
+    for r in merged.select("client", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "num_requests").collect():
+        got.setdefault(r[0], []).append(tuple(r)[1:])
+    assert {c: sorted(s) for c, s in got.items()} == {c: _batch(sum(chunks, [])) for c, chunks in cases.items() if any(chunks)}
+    assert sorted(got["edge"]) == [(0, 1200, 2), (2401, 2401, 1)]

@@ -1,13 +1,14 @@
 """Streams that stop and start again give what one pass over all requests gives."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from hitlog.operators.sessions import sessionize
 from hitlog.sources.tables import fresh_path
-from hitlog.streaming import changelog, ingest, sessions, traffic
+from hitlog.streaming import changelog, ingest, page_assets, sessions, traffic
 
 SCHEMA = "client string, ts timestamp, size_in_bytes long"
 T0 = dt.datetime(2026, 3, 2)
@@ -21,33 +22,80 @@ def _rows(week):
 
 def _run_weeks(spark, monkeypatch, module, start, weeks=4):
     # A snapshot after every second batch, so that reading goes through one.
-    monkeypatch.setattr(module, "batch_writer", lambda sink, current: changelog.batch_writer(sink, current, 2))
-    base, held = fresh_path(spark, "stream-test"), []
+    monkeypatch.setattr(module, "batch_writer", lambda sink, merge: changelog.batch_writer(sink, merge, 2))
+    base = fresh_path(spark, "stream-test")
     for week in range(weeks):
-        spark.createDataFrame(_rows(week), SCHEMA).repartition(3).write.parquet(f"{base}/in/week={week}")
-        rows = spark.readStream.schema(SCHEMA).parquet(f"{base}/in/*")
-        query = start(rows, f"{base}/out", f"{base}/checkpoint")
-        query.awaitTermination()
-        held.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
-    return f"{base}/out", spark.read.schema(SCHEMA).parquet(f"{base}/in/*"), held
-
-
-def test_hourly_traffic_resumes_and_releases_old_hours(spark, monkeypatch):
-    out, rows, held = _run_weeks(spark, monkeypatch, traffic, traffic.start_hourly_traffic)
+        rows = _rows(week)
+        if week == 1:  # dated years ahead, and years late
+            rows += [("busy", T0 + dt.timedelta(days=2000), 7), ("quiet", T0 - dt.timedelta(days=2000), 7)]
+        spark.createDataFrame(rows, SCHEMA).repartition(3).write.parquet(f"{base}/in/week={week}")
+        query = start(spark.readStream.schema(SCHEMA).parquet(f"{base}/in/*"), f"{base}/out", f"{base}/checkpoint")
+        ingest.await_all_rows(query)
+        assert query.lastProgress["stateOperators"] == []
+    return f"{base}/out", spark.read.schema(SCHEMA).parquet(f"{base}/in/*")
+
+
+def test_hourly_traffic_resumes_and_counts_any_date(spark, monkeypatch):
+    out, rows = _run_weeks(spark, monkeypatch, traffic, traffic.start_hourly_traffic)
     want = rows.groupBy(F.date_trunc("hour", "ts").alias("hour")).agg(
         F.count("*"), F.sum(F.coalesce("size_in_bytes", F.lit(0))), F.count_distinct("client")
     )
     assert sorted(map(tuple, traffic.read_hourly_traffic(spark, out).collect())) == sorted(map(tuple, want.collect()))
-    assert max(held) < 2 * held[0]
 
 
-def test_session_counts_resume_and_release_old_sessions(spark, monkeypatch):
-    out, rows, held = _run_weeks(spark, monkeypatch, sessions, sessions.start_session_counts)
+def test_session_counts_resume_and_count_any_date(spark, monkeypatch):
+    out, rows = _run_weeks(spark, monkeypatch, sessions, sessions.start_session_counts)
     rows = rows.select("client", F.col("ts").alias("datetime"), F.monotonically_increasing_id().alias("seq"))
     want = sessionize(rows, 20, "per_client").groupBy("client", "session_id")
     want = want.agg(F.min("datetime"), F.max("datetime"), F.count("*")).drop("session_id")
     assert sorted(map(tuple, sessions.read_session_counts(spark, out).collect())) == sorted(map(tuple, want.collect()))
-    assert max(held) <= 2
+
+
+def _pages_of(requests):
+    """Each asset with its latest page, by plain search."""
+    found = {}
+    for seq, client, method, request, at, received in requests:
+        path = request.split("?")[0]
+        if path.endswith(page_assets.ASSET_ENDINGS) and received <= at + 172_800:
+            pages = [
+                (at2, seq2, request2.split("?")[0])
+                for seq2, client2, method2, request2, at2, received2 in requests
+                if client2 == client and method2 == "GET" and at - 30 <= at2 <= at and received2 <= at2 + 172_800
+                and not request2.split("?")[0].endswith(page_assets.ASSET_ENDINGS)
+            ]
+            if pages:
+                at2, seq2, page = max(pages)
+                found[seq] = (seq2, client, page, path, (at - at2) * 1000)
+    return found
+
+
+def test_assets_meet_their_latest_page(spark):
+    """Made-up requests in arrival order: late ones, copies, one dated years ahead; a restart after each batch."""
+    rng, base = random.Random(6), fresh_path(spark, "assets")
+    names = ["/a", "/b?x=1.js", "/c.js", "/d.png?v=2", "/E.JS"]
+    requests = []
+    for seq in range(900):
+        received = seq * 600
+        at = received - rng.choice([0, 5, 20, 30, 31, 600, 172_800, 172_801])
+        requests.append((seq, rng.choice("xy"), rng.choice(["GET", "GET", "GET", "POST"]), rng.choice(names), at // 7200 * 7200 + rng.randint(-40, 0), received))
+    requests[300] = (300, "x", "GET", "/ahead", 90_000_000, 180_000)
+    requests[700] = (700, "x", "GET", "/ahead.js", 90_000_003, 420_000)
+    schema = "seq long, client string, method string, request string, ts timestamp, received_at timestamp"
+    held = []
+    for i in range(0, 900, 225):
+        rows = [(*r[:4], T0 + dt.timedelta(seconds=r[4]), T0 + dt.timedelta(seconds=r[5])) for r in [*requests[i : i + 225], *requests[max(i - 3, 0) : i]]]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{base}/in")
+        query = page_assets.start_page_assets(stream, f"{base}/out", f"{base}/checkpoint")
+        ingest.await_all_rows(query)
+        held.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+        ingest.await_all_rows(page_assets.start_late_requests(stream, f"{base}/late", f"{base}/checkpoint-late"))
+    got = {r.asset_seq: tuple(r)[1:] for r in page_assets.read_page_assets(spark, f"{base}/out").collect()}
+    assert got == _pages_of(requests) and got[700] == (300, "x", "/ahead", "/ahead.js", 3000) and len(got) > 50
+    late = {r.seq for r in spark.read.parquet(f"{base}/late").collect()}
+    assert late == {r[0] for r in requests if r[5] > r[4] + 172_800}
+    # Old groups are released: state doesn't grow with the stream.
+    assert held[-1] < 0.8 * 900
 
 
 def test_lines_that_come_too_late_are_reported(spark):
