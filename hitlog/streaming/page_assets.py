@@ -8,9 +8,10 @@ request dated years ahead releases nothing early.
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ ASSET_ENDINGS = (".js", ".css", ".svg", ".png", ".jpg", ".ico")
 SLOT_US = 600_000_000
 
 _MATCHES = "asset_seq long, page_seq long, client string, page_path string, asset_path string, page_us long, delay_ms long"
+_MATCH_COLUMNS = [field.split()[0] for field in _MATCHES.split(",")]
 #: By page and asset: instant, line number and path; for assets also the page matched last, null for none.
 _STATE = (
     "page_us array<long>, page_seq array<long>, page_path array<string>, "
@@ -39,45 +41,37 @@ def _too_late(lateness: str):
 def _matcher(within_us: int, lateness_ms: int):
     """Add new requests to a group's state and return the assets whose latest page has changed."""
 
-    def table(columns: list, names: list[str]) -> pd.DataFrame:
-        return pd.DataFrame({name: pd.Series(values, dtype=object if name == "path" else "Int64") for name, values in zip(names, columns)})
-
     def match(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        client, slot = key
+        client, slot = key[0], int(key[1])
         held = state.get if state.exists else ([],) * 7
-        new = pd.concat(batches)
-        pages = pd.concat([table(held[:3], ["us", "seq", "path"]), new.loc[new["is_page"], ["us", "seq", "path"]]])
-        assets = pd.concat([table(held[3:], ["us", "seq", "path", "matched"]), new.loc[~new["is_page"], ["us", "seq", "path"]]])
-        pages = pages.drop_duplicates("seq").sort_values(["us", "seq"], ignore_index=True)
-        assets = assets.drop_duplicates("seq").reset_index(drop=True)
+        pages = {seq: (us, path) for us, seq, path in zip(*held[:3])}
+        assets = {seq: (us, path, page) for us, seq, path, page in zip(*held[3:])}
+        for new in batches:
+            for us, seq, path, is_page in zip(*(new[c].tolist() for c in ("us", "seq", "path", "is_page"))):
+                if is_page:
+                    pages.setdefault(seq, (us, path))
+                else:
+                    assets.setdefault(seq, (us, path, None))
 
         # The latest page not after each asset; of pages at one instant, the last line.
-        at = np.searchsorted(pages["us"].to_numpy(np.int64), assets["us"].to_numpy(np.int64), "right") - 1
-        found = pages.reindex(at).reset_index(drop=True)
-        delay = assets["us"] - found["us"]
-        near = (delay <= within_us).fillna(False).astype(bool)
-        page = found["seq"].astype("Int64").where(near)
-        changed = near & (page != assets["matched"]).fillna(True).astype(bool)
-        assets["matched"] = page
-
-        columns = [*(pages[c] for c in ("us", "seq", "path")), *(assets[c] for c in ("us", "seq", "path", "matched"))]
-        state.update(tuple([None if pd.isna(v) else v for v in c.tolist()] for c in columns))
-        ends = (int(slot) + 1) * SLOT_US // 1000 + lateness_ms
+        ordered, changed = sorted((us, seq) for seq, (us, _) in pages.items()), []
+        for seq, (us, path, matched) in assets.items():
+            at = bisect_right(ordered, (us, math.inf)) - 1
+            if at >= 0 and us - ordered[at][0] <= within_us and ordered[at][1] != matched:
+                page_us, page = ordered[at]
+                assets[seq] = (us, path, page)
+                changed.append((seq, page, client, pages[page][1], path, page_us, (us - page_us) // 1000))
+
+        page_rows = [(us, seq, path) for seq, (us, path) in pages.items()]
+        asset_rows = [(us, seq, path, page) for seq, (us, path, page) in assets.items()]
+        state.update(tuple([row[i] for row in page_rows] for i in range(3)) + tuple([row[i] for row in asset_rows] for i in range(4)))
+        ends = (slot + 1) * SLOT_US // 1000 + lateness_ms
         state.setTimeoutTimestamp(max(ends, state.getCurrentWatermarkMs()) + 1)
-        yield pd.DataFrame(
-            {
-                "asset_seq": assets["seq"],
-                "page_seq": page,
-                "client": client,
-                "page_path": found["path"],
-                "asset_path": assets["path"],
-                "page_us": found["us"],
-                "delay_ms": delay // 1000,
-            }
-        )[changed]
+        if changed:
+            yield pd.DataFrame(changed, columns=_MATCH_COLUMNS)
 
     return match
 
