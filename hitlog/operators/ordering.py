@@ -8,7 +8,7 @@ row per bucket needs a global view.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,6 +56,21 @@ def previous_in_order(
     )
 
 
+def start_of(df: DataFrame, order_col: str, enough: Callable[[DataFrame], bool], width: int = 1 << 12) -> DataFrame:
+    """The first rows of ``df`` in ``order_col`` order, as many as ``enough`` asks for, else all.
+
+    The rows are a range of the whole-number column, widened until it holds enough.  The range is
+    a filter that reaches the scan, so the rest of a sorted table isn't read.
+    """
+    first, last = df.agg(F.min(order_col), F.max(order_col)).first()
+    while first is not None and first + width < last:
+        rows = df.where(F.col(order_col) <= first + width)
+        if enough(rows):
+            return rows
+        width *= 16
+    return df
+
+
 def default_groups(spark) -> int:
     """The shuffle partition count of the session: the default number of key ranges."""
     try:

@@ -8,9 +8,8 @@ aggregate: they rank the distinct values in ranges.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,7 +23,7 @@ from pyspark.sql.types import (
 )
 
 from hitlog.operators.cleaning import is_missing
-from hitlog.operators.ordering import exclusive_prefix_sums
+from hitlog.operators.ordering import exclusive_prefix_sums, start_of
 from hitlog.sources.tables import stored
 
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
@@ -190,16 +189,20 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return spark.createDataFrame(_describe_rows(columns, m, quart), DESCRIBE_SCHEMA)
 
 
-def table_profile(df: DataFrame, skip: Sequence[str] = (), description: DataFrame | None = None) -> DataFrame:
+def table_profile(
+    df: DataFrame, skip: Sequence[str] = (), description: DataFrame | None = None, missing: DataFrame | None = None
+) -> DataFrame:
     """Type, missing values and, for numbers, the description of every column but ``skip``.
 
-    One row per column, numbered from 1 in table order.  ``description`` is the result of
-    :func:`describe_numeric` on ``df``, if it is there already.
+    One row per column, numbered from 1 in table order.  ``description`` and ``missing`` are the
+    results of :func:`describe_numeric` and :func:`missing_value_report` on ``df``, if they are
+    there already.
     """
     df = df.select(*[F.col(f"`{c}`") for c in df.columns if c not in skip])
     figures = (describe_numeric(df) if description is None else description).drop("count")
+    missing = missing_value_report(df) if missing is None else missing
     # Each of the three has one row per column of the table.
-    profile = column_info(df).join(missing_value_report(df), "column_name").join(figures, "column_name", "left")
+    profile = column_info(df).join(missing, "column_name").join(figures, "column_name", "left")
     first = ("position", "column_name", "data_type", "non_missing", "missing_count", "missing_pct")
     return profile.select(*first, *figures.columns[1:])
 
@@ -245,31 +248,13 @@ def describe_numeric_approx(
     return row.select(F.inline(entries)).orderBy("_pos").drop("_pos")
 
 
-def _smallest_distinct(k: int):
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = pd.Series([], dtype="int64")
-        for pdf in batches:
-            s = pd.concat([best, pdf["seq"].dropna().astype("int64")])
-            best = pd.Series(s.drop_duplicates().nsmallest(k).to_numpy(), dtype="int64")
-        yield pd.DataFrame({"seq": best})
-
-    return per_partition
-
-
 def head_rows(df: DataFrame, k: int = 5, order_col: str = "seq") -> DataFrame:
     """Rows of the ``k`` smallest distinct ``order_col`` values, one row each, with ``pos``.
 
-    Each task keeps only its ``k`` smallest distinct keys, so at most ``k`` keys
-    per task are combined, whatever the table size or the number of copies.
+    Only the start of the table is read, as far as it takes to find ``k`` values.
     """
-    keys = (
-        df.select(F.col(order_col).alias("seq"))
-        .mapInPandas(_smallest_distinct(k), "seq bigint")
-        .distinct()
-        .orderBy("seq")
-        .limit(k)
-        .withColumnRenamed("seq", order_col)
-    )
-    picked = df.join(F.broadcast(keys), order_col, "left_semi").distinct()
+    rows = start_of(df, order_col, lambda start: start.select(order_col).distinct().limit(k).count() == k)
+    keys = [r[0] for r in rows.select(order_col).distinct().where(F.col(order_col).isNotNull()).orderBy(order_col).limit(k).collect()]
+    picked = rows.where(F.col(order_col) <= F.lit(keys[-1] if keys else None)).distinct()
     w = Window.orderBy(order_col)  # at most k rows
     return picked.select(F.row_number().over(w).cast("int").alias("pos"), *df.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hitlog.operators.ordering import DEFAULT_ORDER_BUCKET, floor_div
+from hitlog.operators.ordering import DEFAULT_ORDER_BUCKET, floor_div, start_of
 from hitlog.operators.parse import distinct_rows
 
 
@@ -17,11 +17,13 @@ def sample_by_bytes(
     The log is the lines in ``order_col`` order, each as UTF-8 plus one newline
     byte; a line's end offset counts the bytes up to and including its newline.
     So the last line of the prefix is always cut, as ``head -c`` followed by
-    dropping the last line would do.  Running byte totals use order buckets:
-    bucket sums first, then a running sum only inside buckets that start
-    within the budget.  Only line lengths are used to find the last line that
-    fits; text is read up to that line alone.
+    dropping the last line would do.  Only the start of the log is read, as far as the
+    budget reaches.  Running byte totals use order buckets: bucket sums first, then
+    a running sum only inside buckets that start within the budget.
     """
+    size = F.octet_length("line") + 1
+    one_each = lambda rows: rows.groupBy(order_col).agg(F.min(size).alias("_size"))
+    lines = start_of(lines, order_col, lambda rows: (one_each(rows).agg(F.sum("_size")).first()[0] or 0) >= budget, 1 << 14)
     sized = (
         lines.select(order_col, (F.octet_length("line") + 1).cast("bigint").alias("_bytes"))
         .groupBy(order_col)

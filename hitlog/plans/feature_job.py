@@ -31,7 +31,7 @@ from hitlog.operators.reports import requests_per_session, top_sessions
 from hitlog.operators.sessions import DEFAULT_GAP_MINUTES, add_request_delta, sessionize
 from hitlog.plans.ingest import lines_from_text
 from hitlog.sources.geo_cache_file import load_geo_cache
-from hitlog.sources.parquet_chunks import write_parquet_chunks
+from hitlog.sources.parquet_chunks import ROWS_PER_FILE, write_parquet_chunks
 from hitlog.sources.tables import stored
 
 SCALED = ("datetime_delta_ms", "datetime_delta_ms_in_session", "size_in_bytes")
@@ -54,25 +54,23 @@ class FeatureJobResult:
     table_path: str
 
 
-def write_requests_and_rejects(
-    lines: DataFrame, requests_path: str, rejects_path: str, mode: str = "errorifexists"
-) -> None:
-    """Classify distinct-``seq`` lines once; write parsed requests with a valid
-    time, and every other line with its reason (``bad_timestamp`` included)."""
+def write_lines(lines: DataFrame, requests_path: str, rejects_path: str, mode: str = "errorifexists") -> DataFrame:
+    """Classify distinct-``seq`` lines, write them once, and return the requests read back.
+
+    ``requests_path`` gets all lines, partitioned by ``outcome``: ``parsed`` ones with a valid time
+    as requests, ``rejected`` ones as text with a reason (``bad_timestamp`` included).  The
+    rejected lines, few in any log, are copied to ``rejects_path``.
+    """
+    spark = lines.sparkSession
     c = distinct_rows(classify_lines(lines.select("seq", "line")), "seq", "line", *REQUEST_FIELDS, "reason")
-    c = c.withColumn(
-        "reason",
-        F.coalesce(
-            F.col("reason"),
-            F.when(parse_log_timestamp(F.col("datetime")).isNull(), F.lit("bad_timestamp")),
-        ),
-    )
-    # One pass computes both outputs; the classified lines are stored once.
-    c = stored(c, "classified")
-    requests = c.where(F.col("reason").isNull()).drop("line", "reason")
-    rejects = c.where(F.col("reason").isNotNull()).select("seq", "line", "reason")
-    write_parquet_chunks(requests, requests_path, mode)
-    write_parquet_chunks(rejects, rejects_path, mode)
+    bad_time = F.when(parse_log_timestamp(F.col("datetime")).isNull(), F.lit("bad_timestamp"))
+    c = c.withColumn("reason", F.coalesce("reason", bad_time)).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    c = c.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("rejected")))
+    c.write.mode(mode).partitionBy("outcome").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(requests_path)
+    # The schema is given, since a log without lines leaves no file to read it from.
+    written = spark.read.schema(c.schema).parquet(requests_path)
+    write_parquet_chunks(written.where(F.col("outcome") == "rejected").select("seq", "line", "reason"), rejects_path, mode)
+    return written.where(F.col("outcome") == "parsed").select("seq", *REQUEST_FIELDS)
 
 
 def run_feature_job(
@@ -103,25 +101,21 @@ def run_feature_job(
         cache = load_geo_cache(spark, cache)
     out = output_dir.rstrip("/")
     requests_path, table_path = f"{out}/requests", f"{out}/features"
-    write_requests_and_rejects(lines, requests_path, rejects_path, mode)
-    requests = spark.read.parquet(requests_path).withColumn(
-        "datetime", parse_log_timestamp(F.col("datetime"))
-    )
+    requests = write_lines(lines, requests_path, rejects_path, mode).withColumn("datetime", parse_log_timestamp(F.col("datetime")))
 
     resolved = resolve_missing_ips(requests, cache, service)
     merge_geo_cache(cache, resolved).write.mode(mode).parquet(cache_out)
-    # Gaps and sessions need three columns; the wide rows join their result once.
+    # Gaps, sessions, countries and all that is fitted need a few narrow columns.  The wide rows
+    # join them once, on their way into the table.
     times = stored(requests.select("seq", "client", "datetime"), "times")
-    times = sessionize(add_request_delta(times), gap_minutes).drop("client", "datetime")
-    rows = add_country_code(requests, cache, resolved).join(times, "seq")
-    rows = stored(drop_incomplete_rows(rows), "complete")
-    missing = missing_value_report(rows)
-    rows = drop_column(drop_column(rows, "userid"), "client")
-
+    times = add_country_code(sessionize(add_request_delta(times), gap_minutes), cache, resolved).drop("client", "datetime")
+    narrow = stored(drop_incomplete_rows(requests.select("seq", "method", "size_in_bytes").join(times, "seq")), "complete")
     fitted = FittedFeatures(
-        bounds=fit_min_max(rows, SCALED),
-        categories=fit_categories(rows, ["method"]) if encode else {},
+        bounds=fit_min_max(narrow, SCALED),
+        categories=fit_categories(narrow, ["method"]) if encode else {},
     )
+    complete = drop_incomplete_rows(requests.drop("method", "size_in_bytes")).join(narrow, "seq")
+    rows = drop_column(drop_column(complete, "userid"), "client")
     tail = TAIL if encode else ("datetime", "method", *TAIL[1:])
     table = apply_features(rows.select("seq", *({"method"} if encode else ()), *SCALED, *tail), fitted, first=("seq",))
     write_parquet_chunks(table, table_path, mode)
@@ -132,12 +126,15 @@ def run_feature_job(
         return spark.read.parquet(f"{out}/{name}")
 
     description = written(describe_numeric(table), "description")
+    # Columns that are gone or encoded had no missing value left; the others are counted in one pass.
+    gone = [F.lit(0).alias(c) for c in complete.columns if c not in table.columns]
+    missing = stored(missing_value_report(table.select("*", *gone)), "missing")
     return FeatureJobResult(
         table=table,
-        missing_report=written(missing, "missing_values"),
+        missing_report=written(missing.where(F.col("column_name").isin(complete.columns)), "missing_values"),
         description=description,
         column_info=written(column_info(table), "column_info"),
-        profile=written(table_profile(table, ("seq",), description), "profile"),
+        profile=written(table_profile(table, ("seq",), description, missing), "profile"),
         sessions=written(requests_per_session(table), "sessions"),
         busiest=written(top_sessions(table, 50), "top_sessions"),
         fitted=fitted,

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitlog.operators.cleaning import drop_incomplete_rows
 from hitlog.operators.parse import distinct_rows, parse_access_log
 from hitlog.operators.reports import top_sessions
-from hitlog.operators.sessions import DEFAULT_GAP_MINUTES, add_request_delta, sessionize
+from hitlog.operators.sessions import DEFAULT_GAP_MINUTES, sessionize
 from hitlog.functions.grammar import parse_log_timestamp
 from hitlog.sources.tables import stored
 
@@ -33,15 +32,12 @@ def top_sessions_from_lines(
 ) -> DataFrame:
     """The ``k`` sessions with most requests, ranked, from raw ``(seq, line)`` rows.
 
-    Parse (one row per ``seq``), drop invalid times, add the gap in line order,
-    sessionize with global numbering, drop rows with any missing value (the
-    first request in line order has no gap), count per session and rank.  The
-    nine parsed fields of a matching line are never null, so only ``seq``,
-    ``client`` and the time travel through the shuffles.  The parsed rows are
-    stored once (checkpoint) because the gap and session steps read them
-    several times.
+    Parse (one row per ``seq``), drop invalid times, sessionize with global numbering,
+    count per session and rank.  The first request in line order doesn't count: it has
+    no gap to an earlier one, which makes it incomplete.  Only ``seq``, ``client`` and the
+    time travel through the shuffles.  The parsed rows are stored once because several
+    steps read them.
     """
     rows = stored(timed_requests(lines, "seq", "client", "datetime"), "timed")
-    rows = add_request_delta(rows)
-    rows = sessionize(rows, gap_minutes)
-    return top_sessions(drop_incomplete_rows(rows), k)
+    first = rows.agg(F.min("seq")).first()[0]
+    return top_sessions(sessionize(rows, gap_minutes).where(F.col("seq") != F.lit(first)), k)

@@ -55,7 +55,10 @@ def _timed_log(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 
 def _sessions(spark: SparkSession, folder: str, *columns: str, numbering: str = "global") -> DataFrame:
-    return _sessionize(_timed_log(spark, folder, *columns), GAP_MINUTES, numbering)
+    """Requests with their sessions; other columns join the result once instead of going through each step."""
+    rows = _timed_log(spark, folder, *columns)
+    sessions = _sessionize(rows.select("seq", "client", "datetime"), GAP_MINUTES, numbering)
+    return sessions.join(rows.select("seq", *columns), "seq") if columns else sessions
 
 
 def _service(spark: SparkSession, folder: str) -> geo.RecordedLookupService:
