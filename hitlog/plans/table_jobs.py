@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlog.functions.grammar import parse_log_timestamp as timestamp_of
-from hitlog.operators import approx, cleaning, features, geo, intervals, models, parse, path_templates, profiling, reach, reports, rolling
+from hitlog.operators import approx, cleaning, features, geo, intervals, models, monitoring, parse, path_templates, profiling, reach, reports, rolling, sharing
 from hitlog.operators.asof import join_as_of
 from hitlog.operators.sampling import sample_by_bytes as _sample_by_bytes
 from hitlog.operators.sessions import (
@@ -487,6 +487,36 @@ def bounce_rate_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return reports.bounce_rate_by_country(_with_country(spark, folder, _sessions(spark, folder)))
 
 
+def share_request_table(spark: SparkSession, folder: str, key: str) -> DataFrame:
+    """Write the new log's requests without addresses, user names and rare values, linked under a secret key."""
+    rows = stored(flagship.timed_requests(_lines(spark, folder)), "timed")
+    cache = _t(spark, folder, "geo_cache")
+    resolved = geo.resolve_missing_ips(rows, cache, _service(spark, folder))
+    located = stored(geo.add_country_code(rows, cache, resolved), "located")
+    out = fresh_path(spark, "shared-requests")
+    _write_chunks(sharing.shareable_requests(located, key), out)
+    return spark.read.parquet(out)
+
+
+def unusual_traffic_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return monitoring.unusual_traffic_hours(_timed_log(spark, folder, "source"))
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the features of the new log have moved from the history, gaps and sessions taken in each alone."""
+    columns = ("seq", "client", "datetime", "method", "status", "size_in_bytes")
+    logs = [_timed_log(spark, folder, *columns[3:]), stored(flagship.timed_requests(_lines(spark, folder), *columns), "timed")]
+    cache = _t(spark, folder, "geo_cache")
+    clients = logs[0].select("client").unionByName(logs[1].select("client"))
+    resolved = geo.resolve_missing_ips(clients, cache, _service(spark, folder))
+    features = []
+    for rows in logs:
+        times = _sessionize(add_request_delta(rows.select(*columns[:3])), GAP_MINUTES).drop("client", "datetime")
+        rows = rows.withColumn("size_in_bytes", F.coalesce("size_in_bytes", F.lit(0))).join(times, "seq")
+        features.append(geo.add_country_code(rows, cache, resolved))
+    return monitoring.feature_drift(*features)
+
+
 # ---- whole jobs -------------------------------------------------------------------
 
 
