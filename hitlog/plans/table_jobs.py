@@ -22,7 +22,7 @@ from hitlog.operators.sessions import (
     add_time_position,
     sessionize as _sessionize,
 )
-from hitlog.plans import flagship, ingest, session_store
+from hitlog.plans import flagship, ingest, nightly, session_store
 from hitlog.plans.feature_job import run_feature_job
 from hitlog.sources.geo_cache_file import save_geo_cache as write_geo_cache_json
 from hitlog.sources.parquet_chunks import write_parquet_chunks as _write_chunks
@@ -543,6 +543,14 @@ def exploration_table(spark: SparkSession, folder: str) -> DataFrame:
     return _feature_job(spark, folder, encode=False).table
 
 
+def nightly_log_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring stored tables up to date with the new log; returns the day report."""
+    tables = nightly.update_from_log(
+        spark, fresh_path(spark, "nightly"), _lines(spark, folder), _service(spark, folder), _log(spark, folder), _t(spark, folder, "geo_cache"), GAP_MINUTES
+    )
+    return tables.report
+
+
 # ---- models ------------------------------------------------------------------------
 
 
