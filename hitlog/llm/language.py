@@ -19,6 +19,8 @@ from hitlog.llm.words import Words, chunks, find, spans, split_words, sums
 
 #: What a text without letters gets.
 UNDETERMINED = "und"
+#: The n-grams that tell if a word could belong to a learned language.
+FAMILIAR_ORDER = 4
 
 
 @dataclass
@@ -100,10 +102,15 @@ def fit_languages(
     return LanguageModel(languages, tables)
 
 
-def score_texts(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Summed log scores per text and language, and each text's number of words."""
+def score_texts(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Summed log scores per text and language, each text's number of words, and how many are familiar.
+
+    A word that the model knows counts as one familiar word, another by the share of its
+    four-letter n-grams that the model knows.
+    """
     words = split_words(texts, letters_only=True)
     score = np.zeros((len(words.hashes), len(model.languages)), np.float32)
+    familiar = np.ones(len(words.hashes))
     open_ = np.arange(len(words.hashes))
     for order in [0, *sorted((n for n in model.tables if n), reverse=True)]:
         keys, logp = model.tables[order]
@@ -111,6 +118,11 @@ def score_texts(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.
             at = find(keys, words.hashes)
             score[at >= 0] = logp[at[at >= 0]]
             open_ = np.flatnonzero(at < 0)
+            familiar[open_] = 0
+            if FAMILIAR_ORDER in model.tables:
+                units, word = _units(words, FAMILIAR_ORDER, open_)
+                edges = np.searchsorted(word, np.arange(len(open_) + 1))
+                familiar[open_] = sums(find(model.tables[FAMILIAR_ORDER][0], units) >= 0, edges) / np.maximum(np.diff(edges), 1)
         elif len(open_):
             units, word = _units(words, order, open_)
             at = find(keys, units)
@@ -119,32 +131,34 @@ def score_texts(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.
             known = np.diff(edges)
             score[open_] = sums(logp[at], edges) / np.maximum(known, 1)[:, None]
             open_ = open_[known == 0]
-    return sums(score, words.offsets), words.counts()
+    return sums(score, words.offsets), words.counts(), sums(familiar, words.offsets)
 
 
 def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """The language of each text as a struct of ``lang_pred`` and ``score``.
+    """The language of each text as a struct of ``lang_pred``, ``score`` and ``familiar``.
 
     ``score`` is the probability of the predicted language among those learned, from
     0 to 1.  A null text, or one without letters, gets ``und`` and score 0, and so does
     every text if the model has no language.  Ties go to the first language by name.
+    ``familiar`` is the share of words that look like any learned language.
     """
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, familiar double")
     def identify(column: pd.Series) -> pd.DataFrame:
         model = shared.value
         texts = column.fillna("").tolist()
-        labels, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        labels, scores, known = [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         for a, b in chunks(texts) if model.languages else ():
-            total, count = score_texts(model, texts[a:b])
+            total, count, familiar = score_texts(model, texts[a:b])
+            known[a:b] = familiar / np.maximum(count, 1)
             # Marks alone, such as those that follow an emoji, make words but no language.
             count = count * [any(map(str.isalpha, t)) for t in texts[a:b]]
             odds = np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
             scores[a:b] = np.where(count > 0, 1 / odds, 0.0)
             for i in np.flatnonzero(count):
                 labels[a + i] = model.languages[total[i].argmax()]
-        return pd.DataFrame({"lang_pred": labels, "score": scores})
+        return pd.DataFrame({"lang_pred": labels, "score": scores, "familiar": known})
 
     # Declared so, Spark runs it once per text although two fields are read.
     return identify.asNondeterministic()(text)
@@ -166,12 +180,13 @@ def with_language(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return rows.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
-def keep_identified(df: DataFrame, text_col: str = "text", lang_col: str = "lang", min_score: float = 0.0, **fit) -> DataFrame:
+def keep_identified(df: DataFrame, text_col: str = "text", lang_col: str = "lang", min_familiar: float = 0.5, **fit) -> DataFrame:
     """The rows of ``df`` whose language is known; columns and texts stay as they are.
 
-    A text without letters goes, as does one that scores less than ``min_score``.
+    A text without letters goes, as does one in a language that was never learned: fewer than
+    ``min_familiar`` of its words look like any learned language.
     """
     model = fit_languages(df, text_col, lang_col, **fit)
     found = df.withColumn("_language_found", language_of(df.sparkSession, model, F.col(text_col)))
-    known = (F.col("_language_found.lang_pred") != UNDETERMINED) & (F.col("_language_found.score") >= min_score)
+    known = (F.col("_language_found.lang_pred") != UNDETERMINED) & (F.col("_language_found.familiar") >= min_familiar)
     return found.where(known).drop("_language_found")

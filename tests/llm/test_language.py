@@ -54,3 +54,18 @@ def test_odd_rows(spark, docs):
     assert keep_identified(extra).count() == 10
     assert with_language(df.where("false")).count() == 0
     assert {r.lang_pred for r in with_language(df.withColumn("lang", F.lit(None).cast("string"))).collect()} == {"und"}
+
+
+def test_texts_in_unlearned_languages_go(spark, tables_dir, docs):
+    """Real sentences in languages that the documents don't have; the documents stay."""
+    known = read_table(spark, f"{tables_dir}/sf0.01", "documents")
+    foreign = [
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах",
+        "人人生而自由,在尊严和权利上一律平等",
+    ]
+    rows = known.unionByName(docs(*[(-1 - i, text) for i, text in enumerate(foreign)]))
+    kept = {r.doc_id for r in keep_identified(rows).select("doc_id").collect()}
+    every = {r.doc_id for r in known.select("doc_id").collect()}
+    assert kept <= every and len(every - kept) <= 0.002 * len(every)
