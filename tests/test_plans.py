@@ -46,6 +46,12 @@ JOBS = [
     "bytes_quantiles_by_path_class",
     "sessions_per_country",
     "country_traffic",
+    "verdict_at_request",
+    "clients_over_rate_limit",
+    "sessions_in_error_bursts",
+    "traffic_subtotals",
+    "top_paths_per_country",
+    "unusual_traffic_hours",
 ]
 
 PASS_THROUGH = {
