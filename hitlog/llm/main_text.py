@@ -18,20 +18,29 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Values are quoted after an equals sign only.  What is never closed reaches to the end of the
+#: page, as in browsers, so no part of a page is read twice.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?)*+"""
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style|noscript|template|svg|iframe|textarea|select)\b(?:[^>"']|"[^"]*"|'[^']*')*+>.*?(?:</(?P=raw)\s*>|\Z)
-    | <(?P<end>/?)(?P<name>[a-zA-Z][\w:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>
-    | <[!?][^>]*>
+    rf"""<!--.*?(?:-->|\Z)
+    | <(?P<raw>script|style|noscript|template|svg|iframe|textarea|select)\b{_ATTRIBUTES}(?:>|\Z).*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<end>/?)(?P<name>[a-zA-Z][\w:-]*)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)
+    | <[!?][^>]*(?:>|\Z)
     | [^<]+ | <""",
     re.S | re.I | re.X,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: Elements inside a line of text; all others begin a block.
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big br button cite code data del dfn em font i img ins kbd label mark meter output progress q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements of a form that are no text, whatever is around them.
+CONTROLS = frozenset("button fieldset label legend meter output progress".split())
 #: Elements that hold a part of a page.
-PARTS = frozenset("article aside body dialog div footer form head header main menu nav section ul ol table".split())
-FURNITURE = frozenset("aside dialog footer form head menu nav".split())
+PARTS = CONTROLS | frozenset("article aside body dialog div footer form head header main menu nav section ul ol table".split())
+#: Blocks that are a part of their own only if their names say that they are no text.
+NAMED_PARTS = frozenset("address blockquote center dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li p pre td th tr".split())
+#: A block that has no end tag ends where the next of these begins; a paragraph, at any block.
+ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"}}
+FURNITURE = CONTROLS | frozenset("aside dialog footer form head menu nav".split())
 #: Words in the class, id or role of a part that isn't the article.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disclaimer disqus "
@@ -41,6 +50,8 @@ FURNITURE_NAMES = frozenset(
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 #: Furniture that a layout is named after, as in ``sidebar-right``: the article may lie inside.
 LAYOUT_NAMES = frozenset("banner breadcrumb breadcrumbs menu nav navbar navigation sidebar toolbar".split())
+#: Names that an ``article`` may have for where it was found or what it offers.
+OFFERING_NAMES = frozenset("footer form login newsletter notice search share sharing signup social subscribe".split())
 #: A name with one of these, such as ``has-sidebar``, tells what a part has and not what it is.
 HAVING = frozenset("has no with without".split())
 
@@ -69,8 +80,11 @@ def _part(name: str, attributes: str, around: tuple[str, str, bool]) -> tuple[st
     # ``post-comments`` is no article, but a part called both ``post`` and ``sidebar`` is.
     content = any(n & CONTENT_NAMES and not n & FURNITURE_NAMES for n in given)
     named = [] if content else [n for n in given if n & FURNITURE_NAMES]
-    # Articles in ``comments`` or a ``sidebar`` are others than the page's own.
-    firm = name in FURNITURE or any(n <= FURNITURE_NAMES or n & FURNITURE_NAMES - LAYOUT_NAMES for n in named)
+    if name == "article":
+        named = [n for n in named if n & FURNITURE_NAMES - OFFERING_NAMES]
+    # Articles in ``comments`` or a ``sidebar`` are others than the page's own; a form may hold the whole page.
+    firm = name in FURNITURE and name != "form"
+    firm = firm or any(n <= FURNITURE_NAMES or n & FURNITURE_NAMES - LAYOUT_NAMES for n in named if name != "form")
     if name == "body":
         return name, "open", False
     if around[2]:
@@ -89,6 +103,8 @@ def _part(name: str, attributes: str, around: tuple[str, str, bool]) -> tuple[st
 def page_tokens(page: str) -> Iterator[tuple[str, str, str, bool]]:
     """Words and tags of a page: the kind, what its part seems to be, the text, and if a block begins."""
     parts: list[tuple[str, str, str, bool]] = [("", "body", "open", False)]
+    # How many parts of each name are open, so that a stray end tag costs no search.
+    within = Counter()
     for m in _TOKEN.finditer(page):
         name = m["name"]
         if name is None:
@@ -99,14 +115,21 @@ def page_tokens(page: str) -> Iterator[tuple[str, str, str, bool]]:
         if name == "br":
             yield "tag br", parts[-1][2], " ", False
             continue
+        last = parts[-1][0]
+        if not m["end"] and (last == "p" and name not in INLINE or name in ENDS.get(last, ())):
+            within[parts.pop()[0]] -= 1
         seems = parts[-1][2]
-        if name in PARTS:
-            if not m["end"]:
-                parts.append((name, *_part(name, m["attributes"], parts[-1][1:])))
-                seems = parts[-1][2]
-            elif any(p[0] == name for p in parts):
-                while parts.pop()[0] != name:
-                    pass
+        if not m["end"] and (name in PARTS or name in NAMED_PARTS and m["attributes"]):
+            part = _part(name, m["attributes"], parts[-1][1:])
+            if name in PARTS or part[1] != seems and part[1] in ("furniture", "inset"):
+                parts.append((name, *part))
+                within[name] += 1
+                seems = part[1]
+        elif m["end"] and within[name]:
+            closed = ""
+            while closed != name:
+                closed = parts.pop()[0]
+                within[closed] -= 1
         yield f"tag {name} {seems}", seems, "", name not in INLINE
 
 

@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -51,6 +52,43 @@ def test_article_outweighs_names_of_the_layout():
     assert main_text(f'<body><div class="sidebar"><article>{text}</article></div></body>', PageWeights()) == ""
 
 
+def test_adverts_and_form_controls_inside_the_article():
+    """Made-up blocks that are no text, also without end tags, leave the text around them whole."""
+    for block in (
+        '<p class="advert">Buy this now</p>',
+        '<p class="advert">Buy this now',
+        '<figure class="ad"><p>Buy</p><figcaption>now</figcaption></figure>',
+        '<ul><li class="sponsored">Buy this</ul>',
+        "<fieldset><legend>Your</legend> choice</fieldset>",
+        "<label>Mail <input></label>",
+    ):
+        page = f"<body><article><p>First of all.</p>{block}<p>Then the <button>Copy</button>end.</p></article></body>"
+        assert main_text(page, PageWeights()) == "First of all.\nThen the end.", block
+
+
+def test_article_outweighs_a_form_around_the_page():
+    for page in (
+        "<form id=all><nav>Menu</nav><main><p>All of the text.</p></main><footer>Site</footer></form>",
+        "<form><div><article><p>All of the text.</p></article></div></form>",
+        '<nav>Menu</nav><article class="search-result"><p>All of the text.</p></article>',
+    ):
+        assert main_text(f"<body>{page}</body>", PageWeights()) == "All of the text.", page
+
+
+def test_time_grows_with_the_length_of_broken_pages():
+    """Made-up pages of 1 MB that never close what they open."""
+    for piece in ("<div ", "<div>", '<a b="', "<a b='<a c=\"", "<!x ", "<script ", "</ul ", "<p class=ad>"):
+        begun = time.process_time()
+        main_text("<p>Text.</p>" + piece * (100_000 // len(piece)), PageWeights())
+        small = time.process_time() - begun
+        main_text("<p>Text.</p>" + piece * (1_000_000 // len(piece)), PageWeights())
+        assert time.process_time() - begun - small < 25 * small + 1, piece
+    page = "<div>" * 50_000 + "</ul>" * 50_000
+    begun = time.process_time()
+    main_text(page, PageWeights())
+    assert time.process_time() - begun < 10
+
+
 def test_stored_pages_equal_their_article(spark, tables_dir):
     pages = read_table(spark, f"{tables_dir}/sf0.01", "pages").where("html is not null")
     got = {r.page_id: r.text for r in extract_pages(pages).collect()}
