@@ -90,7 +90,7 @@ def turn_digests(conversations: DataFrame) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How well a masked language model of the corpus predicts every document."""
-    return score_documents(read_table(spark, sf_dir, "documents"))
+    return score_documents(read_table(spark, sf_dir, "documents"), vocabulary_path())
 
 
 def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
