@@ -52,13 +52,19 @@ def load_tokenizer(path: str, split: str = SPLIT) -> tiktoken.Encoding:
 
 def token_ids(path: str, text: str) -> np.ndarray:
     """The ids of a text of any length."""
-    parts, at = [], 0
-    for blank in LONG_BLANK.finditer(text) if len(text) > 100_000 else ():
-        parts.append(load_tokenizer(path).encode_to_numpy(text[at : blank.start()], allowed_special="all"))
-        parts.append(load_tokenizer(path, r"\s+").encode_to_numpy(blank[0]))
-        at = blank.end()
-    parts.append(load_tokenizer(path).encode_to_numpy(text[at:], allowed_special="all"))
-    return np.concatenate(parts) if at else parts[0]
+    tokenizer = load_tokenizer(path)
+    if len(text) < 100_000 or not LONG_BLANK.search(text):
+        return tokenizer.encode_to_numpy(text, allowed_special="all")
+    parts, special = [], sorted(tokenizer.special_tokens_set, key=len, reverse=True)
+    # Text ends at a special token, so the last blank before one belongs to the others.
+    for piece in re.split(f"({'|'.join(map(re.escape, special))})", text) if special else [text]:
+        at = 0
+        for blank in LONG_BLANK.finditer(piece):
+            parts.append(tokenizer.encode_to_numpy(piece[at : blank.start()], allowed_special="all"))
+            parts.append(load_tokenizer(path, r"\s+").encode_to_numpy(blank[0]))
+            at = blank.end()
+        parts.append(tokenizer.encode_to_numpy(piece[at:], allowed_special="all"))
+    return np.concatenate(parts)
 
 
 def _powers(length: int, window: int) -> Iterator[int]:

@@ -89,6 +89,6 @@ def test_same_ids_as_the_tokenizers_library():
 
 def test_blanks_of_any_length():
     theirs = Tokenizer.from_file(PATH)
-    for text in ("a" + " " * 150_000 + "b", "\n" * 120_001, "x" + "\t " * 80_000 + "\ny  z", " " * 100_000 + "c"):
+    for text in ("a" + " " * 150_000 + "b", "\n" * 120_001, "x" + "\t " * 80_000 + "\ny  z", " " * 100_000 + "c", "\n" * 100_002 + "<|endoftext|>" + " " * 100_001):
         assert token_ids(PATH, text).tolist() == theirs.encode(text, add_special_tokens=False).ids
     assert len(token_ids(PATH, " " * 3_000_000 + "c")) > 1
