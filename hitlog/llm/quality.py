@@ -154,14 +154,18 @@ def co_train(
     """Co-train on rows whose label is 1 (good), 0 (bad) or -1 (unknown).
 
     ``unlabelled`` returns a lesson's sums over rows that are kept elsewhere; without it
-    they are taken over the unknown rows given.  Every fourth labelled row is kept aside.
+    they are taken over the unknown rows given.  Every fourth row of each label is kept aside;
+    where a label has a single row, all labelled rows also teach.
     A view hands on its labels only above a confidence at which it was right on ``sure``
     of those rows, so a view that knows nothing teaches nothing.
     """
     centre = (text.mean(axis=0), metadata.mean(axis=0))
     views = (text - centre[0], metadata - centre[1])
     known = np.flatnonzero(labels >= 0)
-    aside, taught = known[::4], np.setdiff1d(known, known[::4])
+    aside = np.concatenate([known[labels[known] == label][::4] for label in (0, 1)])
+    taught = np.setdiff1d(known, aside)
+    if len(np.unique(labels[taught])) < 2:
+        taught = known
     unlabelled = unlabelled or (lambda lesson: lesson.sums(text[labels < 0], metadata[labels < 0]))
     y = labels[taught].astype(float)
     weight = np.where(y == 1, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9))
@@ -229,7 +233,8 @@ def fit_quality(
     """Fit on about ``max_labelled`` labelled documents, by hash, and on all others.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); of several labels the
-    lowest counts.  Returns None unless both kinds are among them.
+    lowest counts.  Returns None unless both kinds are among them.  The model doesn't
+    depend on the order in which the documents are read.
     """
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("_label"))
     place = F.pmod(F.xxhash64(F.lit(7), "doc_id"), F.lit(1 << 20))
@@ -237,16 +242,16 @@ def fit_quality(
     # At most about max_labelled rows of two numbers, so every task can hold them.
     known = F.broadcast(known.where(place < int(share * (1 << 20)) + 1))
     rows = df.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("_text"), *metadata)
-    rows = rows.join(known, "doc_id", "left")
+    rows = rows.join(known, "doc_id", "left").withColumn("_place", F.xxhash64("doc_id"))
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             both = np.hstack([text_view(pdf["_text"].tolist()), metadata_view(pdf[[*metadata]])])
-            yield pd.DataFrame({"label": pdf["_label"].fillna(-1).astype(int), "x": [r.tobytes() for r in both.astype(np.float16)]})
+            yield pd.DataFrame({"place": pdf["_place"], "label": pdf["_label"].fillna(-1).astype(int), "x": [r.tobytes() for r in both.astype(np.float16)]})
 
-    rows = stored(rows.mapInPandas(features, "label int, x binary"), "quality-views")
-    got = rows.where("label >= 0").toPandas()
-    if not {0, 1} <= set(got["label"]) or len(got) < 20:
+    rows = stored(rows.mapInPandas(features, "place long, label int, x binary"), "quality-views")
+    got = rows.where("label >= 0").toPandas().sort_values(["place", "x"], ignore_index=True)
+    if not {0, 1} <= set(got["label"]):
         return None
 
     def views(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:

@@ -52,6 +52,16 @@ def test_all_unlabelled_documents_teach(spark, monkeypatch):
     assert seen and set(seen) == {19_800}
 
 
+def test_few_labels_make_a_model_whatever_the_order(spark, docs):
+    """Made-up documents of two kinds, five of which have a label."""
+    good = [{"doc_id": i, "text": f"a plain line of words number {i}, and more of it.", "source": "s"} for i in range(30)]
+    bad = [{"doc_id": 100 + i, "text": "BUY!! NOW!! " * 9, "source": "t"} for i in range(30)]
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (101, 0), (102, 0)], "doc_id long, quality int")
+    found = [{r.doc_id: r.quality for r in with_quality(docs(*rows).coalesce(1), labels).collect()} for rows in (good + bad, bad[::-1] + good[::-1])]
+    assert min(found[0][i] for i in range(30)) > 0.5 > max(found[0][100 + i] for i in range(30))
+    assert all(abs(found[1][i] - q) < 1e-3 for i, q in found[0].items())
+
+
 def test_odd_rows(spark, docs):
     good = [{"doc_id": i, "text": f"a plain line of words number {i}, and more of it.", "source": "s"} for i in range(40)]
     bad = [{"doc_id": 100 + i, "text": "BUY!! NOW!! " * 9, "source": None} for i in range(40)]
