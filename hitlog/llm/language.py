@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlog.llm.words import Words, chunks, find, spans, split_words, sums
@@ -52,14 +52,12 @@ def fit_languages(
     text_col: str = "text",
     lang_col: str = "lang",
     max_texts: int = 10_000,
-    max_units: int = 60_000,
     orders: tuple[int, ...] = (1, 2, 3, 4, 5),
 ) -> LanguageModel:
     """Learn from about ``max_texts`` texts, taken by hash from all that have a language.
 
     Each language has an equal part of them, and one with fewer texts gives all it has.
-    The model keeps at most ``max_units`` words and as many n-grams of each order per
-    language, the most frequent ones, so its size doesn't depend on the input's.
+    The model keeps all of their words and n-grams, so its size depends on that sample's.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     rows = rows.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
@@ -86,9 +84,7 @@ def fit_languages(
     counts = rows.mapInPandas(count, "lang string, n int, unit long, count long")
     counts = counts.groupBy("lang", "n", "unit").agg(F.sum("count").alias("count"))
     totals = counts.groupBy("lang", "n").agg(F.sum("count").alias("total"))
-    rank = F.row_number().over(Window.partitionBy("lang", "n").orderBy(F.desc("count"), "unit"))
-    kept = counts.withColumn("rank", rank).where(F.col("rank") <= max_units).join(totals, ["lang", "n"])
-    table = kept.select("lang", "n", "unit", F.log(F.col("count") / F.col("total")).alias("logp"))
+    table = counts.join(totals, ["lang", "n"]).select("lang", "n", "unit", F.log(F.col("count") / F.col("total")).alias("logp"))
     table = table.toArrow().to_pandas()
 
     languages = sorted(table["lang"].unique())
