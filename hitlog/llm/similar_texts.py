@@ -26,11 +26,15 @@ BLOCK_CLASSES = 768
 BLOCK_NGRAMS = 1_000_000
 
 
-def choose_bands(threshold: float, recall: float, rows: int = 5) -> int:
-    """Bands of ``rows`` values each that bring pairs at ``threshold`` together with ``recall``."""
+def choose_bands(threshold: float, recall: float, values: int = 128) -> tuple[int, int]:
+    """Bands, and values in each, that bring pairs at ``threshold`` together with ``recall``.
+
+    Longer bands let fewer unlike pairs meet, so they are as long as ``values`` in all allow.
+    """
     if not 0 < threshold < 1:
-        return 1
-    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - threshold**rows)))
+        return 1, 5
+    choices = [(max(1, math.ceil(math.log(1 - recall) / math.log1p(-(threshold**rows)))), rows) for rows in range(1, 17)]
+    return max((c for c in choices if c[0] * c[1] <= values), key=lambda c: c[1], default=choices[0])
 
 
 def ngram_sets(texts: list[str], n: int) -> list[np.ndarray]:
@@ -197,7 +201,6 @@ def similar_texts(
     n: int = 5,
     threshold: float = 0.8,
     recall: float = 0.9995,
-    rows: int = 5,
 ) -> DataFrame:
     """One row per row of ``df``: ``doc_id``, ``class_id``, ``links``, ``copies``, ``stays``, ``text_key``.
 
@@ -212,7 +215,7 @@ def similar_texts(
     take part; a group that has no other id gets a null ``class_id``.  An empty table
     gives an empty result, and other columns are ignored.
     """
-    bands = choose_bands(threshold, recall, rows)
+    bands, rows = choose_bands(threshold, recall)
     signed = stored(_signatures(df, id_col, text_col, n, bands, rows), "signatures")
     classes = signed.groupBy("class_key").agg(
         F.count("*").alias("copies"),

@@ -77,5 +77,17 @@ def test_long_chain_is_one_group(spark):
 
 
 def test_bands_reach_the_recall():
-    bands = choose_bands(0.8, 0.999)
-    assert 1 - (1 - 0.8**5) ** bands >= 0.999 > 1 - (1 - 0.8**5) ** (bands - 1)
+    for threshold in (0.2, 0.3, 0.5, 0.8, 0.95):
+        bands, rows = choose_bands(threshold, 0.999)
+        assert 1 - (1 - threshold**rows) ** bands >= 0.999 > 1 - (1 - threshold**rows) ** (bands - 1)
+        assert bands * rows <= 128
+    assert choose_bands(0.8, 0.9995) == (20, 5) and choose_bands(0.01, 0.999)[1] == 1
+
+
+def test_very_long_texts(spark, docs):
+    """Made-up texts of 200,000 words, two of them alike."""
+    rng = random.Random(6)
+    one, other = ([f"w{rng.randrange(10**6)}" for _ in range(200_000)] for _ in range(2))
+    copy = [w if i % 1000 else "edit" for i, w in enumerate(one)]
+    got = {r.doc_id: (r.class_id, r.links) for r in similar_texts(docs(*enumerate(map(" ".join, (one, other, copy))))).collect()}
+    assert got == {0: (0, 1), 1: (1, 0), 2: (0, 1)}
