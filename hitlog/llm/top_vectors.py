@@ -26,6 +26,8 @@ PIVOTS = 32
 MAX_BLOCKS = 50_000
 BLOCK_ROWS = 2048
 QUERY_ROWS = 1024
+#: Rings whose queries are sent at once, which bounds the memory of a task.
+SENT_RINGS = 32
 #: Rings that a query may have seen after each pass; the last pass sees all that its bound leaves.
 PASSES = (2, 16, None)
 
@@ -131,14 +133,14 @@ def top_vectors(df: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_
     rings = spark.sparkContext.broadcast(blocks.select("block", "pivot", "low", "high").toPandas())
 
     def expand(first: int, last: int | None):
-        """Pairs of a batch of queries and a ring, with the queries that still need that ring."""
+        """For each ring the queries of a batch that still need it, and no others."""
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             table = rings.value
             pivot, low, high = (table[c].to_numpy() for c in ("pivot", "low", "high"))
             for pdf in batches:
-                for batch, matrix, bound in zip(pdf["batch"], pdf["q_matrix"], pdf["bound"]):
-                    x = np.frombuffer(matrix).reshape(-1, width)
+                for batch, ids, matrix, bound in zip(pdf["batch"], pdf["q_ids"], pdf["q_matrix"], pdf["bound"]):
+                    x, ids = np.frombuffer(matrix).reshape(-1, width), np.frombuffer(ids, np.int64)
                     best = np.full(len(x), -np.inf)
                     for one in bound if bound is not None else ():
                         best[one["row"]] = one["score"]
@@ -152,13 +154,11 @@ def top_vectors(df: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_
                         # A little room for rounding.
                         for ring in nearest[least[nearest] <= reach[i] * (1 + 1e-9) + 1e-3]:
                             needs.setdefault(int(ring), []).append(i)
-                    yield pd.DataFrame(
-                        {
-                            "batch": batch,
-                            "block": table["block"].to_numpy()[list(needs)],
-                            "who": [np.array(w, np.int32).tobytes() for w in needs.values()],
-                        }
-                    )
+                    numbers, who = table["block"].to_numpy()[list(needs)], [np.array(w, np.int32) for w in needs.values()]
+                    for a in range(0, len(who), SENT_RINGS):
+                        part = who[a : a + SENT_RINGS]
+                        sent = {"batch": batch, "block": numbers[a : a + SENT_RINGS], "who": [w.tobytes() for w in part]}
+                        yield pd.DataFrame(sent | {"q_ids": [ids[w].tobytes() for w in part], "q_matrix": [x[w].tobytes() for w in part]})
 
         return run
 
@@ -166,8 +166,8 @@ def top_vectors(df: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_
         for pdf in batches:
             for r in pdf.itertuples():
                 who, ids = np.frombuffer(r.who, np.int32), np.frombuffer(r.ids, np.int64)
-                mine = np.frombuffer(r.q_ids, np.int64)[who]
-                score = np.frombuffer(r.q_matrix).reshape(-1, width)[who] @ np.frombuffer(r.matrix).reshape(-1, width).T
+                mine = np.frombuffer(r.q_ids, np.int64)
+                score = np.frombuffer(r.q_matrix).reshape(-1, width) @ np.frombuffer(r.matrix).reshape(-1, width).T
                 score[mine[:, None] == ids] = -np.inf
                 # Ids ascend, so a stable order gives ties to the smaller one.
                 best = np.argsort(-score, axis=1, kind="stable")[:, :k]
@@ -186,8 +186,9 @@ def top_vectors(df: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_
             # One number for each of a batch's queries.
             kth = kth.agg(F.collect_list(F.struct("row", F.col("score").cast("double").alias("score"))).alias("bound"))
             state = asked.join(kth, "batch", "left")
-        pairs = state.select("batch", "q_matrix", "bound").mapInPandas(expand(first, last), "batch long, block long, who binary")
-        pairs = pairs.repartition("batch", "block").join(asked, "batch").join(blocks.select("block", "ids", "matrix"), "block")
+        kind = "batch long, block long, who binary, q_ids binary, q_matrix binary"
+        pairs = state.select("batch", "q_ids", "q_matrix", "bound").mapInPandas(expand(first, last), kind)
+        pairs = pairs.repartition("batch", "block").join(blocks.select("block", "ids", "matrix"), "block")
         new = pairs.mapInPandas(compare, f"batch long, row int, {result}")
         new = new if found is None else new.unionByName(found.drop("rank"))
         found = stored(new.distinct().withColumn("rank", place_of).where(F.col("rank") <= k), "found")
