@@ -103,7 +103,7 @@ class Network:
             self.tree[:, 0] = vocabulary.odds
 
     def _forward(self, near: np.ndarray, token: np.ndarray) -> tuple[np.ndarray, ...]:
-        seen = self.embed[near].reshape(len(near), -1)
+        seen = self.embed.take(near, axis=0).reshape(len(near), -1)
         hidden = np.tanh(seen @ self.inner)
         hidden[:, 0] = 1
         start = self.vocabulary.first[token]
@@ -112,9 +112,13 @@ class Network:
         nodes, row = self.vocabulary.nodes[at], np.repeat(np.arange(len(token)), steps)
         common, rare = np.flatnonzero(nodes < COMMON), np.flatnonzero(nodes >= COMMON)
         value = np.empty(len(at), np.float32)
-        value[common] = (hidden @ self.tree[:COMMON].T)[row[common], nodes[common]]
-        value[rare] = np.einsum("ij,ij->i", hidden[row[rare]], self.tree[nodes[rare]])
-        return seen, hidden, self.vocabulary.right[at], value, row, nodes, common, rare
+        top = hidden @ self.tree[:COMMON].T
+        # Places in the matrix as one number each, which numpy looks up faster than pairs.
+        place = row[common] * top.shape[1] + nodes[common]
+        value[common] = top.ravel().take(place)
+        from_hidden, from_tree = hidden.take(row[rare], axis=0), self.tree.take(nodes[rare], axis=0)
+        value[rare] = np.einsum("ij,ij->i", from_hidden, from_tree)
+        return seen, hidden, self.vocabulary.right[at], value, row, nodes, common, rare, place, from_hidden, from_tree
 
     def log_probability(self, near: np.ndarray, token: np.ndarray) -> np.ndarray:
         """Of each token, given the tokens around it."""
@@ -129,18 +133,18 @@ class Network:
         A row of parameters that ``n`` positions share moves by their sum over the root of
         ``n``, so rare tokens learn from a single position and frequent ones stay stable.
         """
-        seen, hidden, right, value, row, nodes, common, rare = self._forward(near, token)
+        seen, hidden, right, value, row, nodes, common, rare, place, from_hidden, from_tree = self._forward(near, token)
         off = rate * (right - 1 / (1 + np.exp(-np.clip(value, -30, 30))))
         top = np.zeros((len(token), min(COMMON, len(self.tree))), np.float32)
-        top[row[common], nodes[common]] = off[common]
+        top.ravel()[place] = off[common]
         back = top @ self.tree[:COMMON]
         passed = np.bincount(nodes[common], minlength=top.shape[1])
         moved = (top.T @ hidden) / np.sqrt(np.maximum(passed, 1), dtype=np.float32)[:, None]
         if len(rare):
             at, off = row[rare], off[rare, None]
             begins = np.flatnonzero(np.diff(at, prepend=-1))
-            back[at[begins]] += np.add.reduceat(off * self.tree[nodes[rare]], begins, axis=0)
-            _add_rows(self.tree, nodes[rare], off * hidden[at])
+            back[at[begins]] += np.add.reduceat(off * from_tree, begins, axis=0)
+            _add_rows(self.tree, nodes[rare], off * from_hidden)
         self.tree[:COMMON] += moved
         back *= 1 - hidden**2
         into = (back @ self.inner.T).reshape(-1, WIDTH)
@@ -154,7 +158,7 @@ def _add_rows(table: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
     places = at[order]
     first = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
     count = np.diff(first, append=len(places)).astype(np.float32)
-    table[places[first]] += np.add.reduceat(rows[order], first, axis=0) / np.sqrt(count)[:, None]
+    table[places[first]] += np.add.reduceat(rows.take(order, axis=0), first, axis=0) / np.sqrt(count)[:, None]
 
 
 def _positions(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray]:
