@@ -19,11 +19,19 @@ LINE_SCHEMA = "seq bigint, source string, received_at timestamp, line string"
 DEFAULT_LATENESS = "48 hours"
 
 
-def read_line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Streaming DataFrame of arriving line files (Parquet) in ``folder``."""
+def read_line_stream(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """Streaming DataFrame of arriving line files (Parquet) in ``folder``.
+
+    Every batch saves state in each shuffle partition, however few lines it has.  So where files
+    are small or many, limit batches by ``bytes_per_batch`` and not by files.
+    """
     reader = spark.readStream.schema(LINE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(folder)
 
 

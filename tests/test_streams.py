@@ -113,3 +113,19 @@ def test_lines_that_come_too_late_are_reported(spark):
     with pytest.raises(ingest.LateRowsError, match="1 rows"):
         arrive((4, 80), (5, 202))
     assert sorted(r.seq for r in ingest.read_ingested_rejects(spark, f"{base}/out").collect()) == [1, 2, 3, 5]
+
+
+def test_many_small_files_make_one_batch(spark):
+    """Made-up lines in twelve files: each batch saves state, so their number follows the bytes and not the files."""
+    base = fresh_path(spark, "small-files")
+    lines = spark.range(120).select(F.col("id").alias("seq"), F.lit("web-01").alias("source"), F.lit(T0).alias("received_at"), F.lit("x").alias("line"))
+    lines.repartition(12).write.parquet(f"{base}/in")
+
+    def batches(limit):
+        stream = ingest.read_line_stream(spark, f"{base}/in", bytes_per_batch=limit)
+        query = ingest.start_ingest_stream(stream, f"{base}/out-{limit}", f"{base}/checkpoint-{limit}")
+        ingest.await_all_rows(query)
+        assert ingest.read_ingested_rejects(spark, f"{base}/out-{limit}").count() == 120
+        return sum(p["numInputRows"] > 0 for p in query.recentProgress)
+
+    assert batches(1 << 20) == 1 and batches(8000) > 1
