@@ -7,6 +7,8 @@ the input, so a job writing both needs no shuffle beyond removing copies.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,14 @@ from hitlog.functions.grammar import (
     parse_log_timestamp,
     size_value,
 )
+from hitlog.sources.tables import stored
 
 REQUEST_COLUMNS = ("seq",) + REQUEST_FIELDS
 REJECT_COLUMNS = ("seq", "line", "reason")
 
+#: Repeated keys that are sent to every task at most, some tens of MB; more are joined by a shuffle.
+BROADCAST_KEYS = 2_000_000
+
 
 def distinct_rows(df: DataFrame, *columns: str) -> DataFrame:
     """Rows of ``df`` restricted to ``columns``, each distinct row once.
@@ -37,6 +43,23 @@ def distinct_rows(df: DataFrame, *columns: str) -> DataFrame:
     return df.select(*columns).distinct()
 
 
+def without_copies(df: DataFrame, *columns: str, then: Callable[[DataFrame], DataFrame] = lambda rows: rows, key: str = "seq") -> DataFrame:
+    """``then`` of the named columns, each distinct row once, for wide rows of a stored table.
+
+    ``then`` works on each row by itself and keeps ``key``.  Only rows whose ``key`` occurs more than
+    once, or is null, can have copies.  So the keys alone are shuffled to find those, and all
+    other rows stay where they are.  ``df`` is read several times, ``then`` runs once a row.
+    """
+    rows = df.select(*columns)
+    repeated = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(key)
+    repeated = stored(repeated, "repeated")
+    if repeated.count() <= BROADCAST_KEYS:
+        repeated = F.broadcast(repeated)
+    once = rows.where(F.col(key).isNotNull()).join(repeated, key, "left_anti").select(*columns)
+    again = rows.join(repeated, key, "left_semi").select(*columns).unionByName(rows.where(F.col(key).isNull()))
+    return then(once).unionByName(then(again).distinct())
+
+
 def dedupe_log_lines(lines: DataFrame) -> DataFrame:
     """One row per ``seq`` of raw lines, the earliest received copy winning.
 

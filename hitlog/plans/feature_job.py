@@ -25,7 +25,7 @@ from hitlog.operators.features import (
     fit_min_max,
 )
 from hitlog.operators.geo import add_country_code, merge_geo_cache, resolve_missing_ips
-from hitlog.operators.parse import classify_lines, distinct_rows
+from hitlog.operators.parse import classify_lines, without_copies
 from hitlog.operators.profiling import column_info, describe_numeric, missing_value_report, table_profile
 from hitlog.operators.reports import requests_per_session, top_sessions
 from hitlog.operators.sessions import DEFAULT_GAP_MINUTES, add_request_delta, sessionize
@@ -54,15 +54,17 @@ class FeatureJobResult:
     table_path: str
 
 
-def write_lines(lines: DataFrame, requests_path: str, rejects_path: str, mode: str = "errorifexists") -> DataFrame:
+def write_lines(lines: DataFrame, requests_path: str, rejects_path: str, mode: str = "errorifexists", copies: bool = True) -> DataFrame:
     """Classify distinct-``seq`` lines, write them once, and return the requests read back.
 
+    Say ``copies=False`` where every ``seq`` is unique already.
+
     ``requests_path`` gets all lines, partitioned by ``outcome``: ``parsed`` ones with a valid time
     as requests, ``rejected`` ones as text with a reason (``bad_timestamp`` included).  The
     rejected lines, few in any log, are copied to ``rejects_path``.
     """
     spark = lines.sparkSession
-    c = distinct_rows(classify_lines(lines.select("seq", "line")), "seq", "line", *REQUEST_FIELDS, "reason")
+    c = classify_lines(without_copies(lines, "seq", "line") if copies else lines.select("seq", "line"))
     bad_time = F.when(parse_log_timestamp(F.col("datetime")).isNull(), F.lit("bad_timestamp"))
     c = c.withColumn("reason", F.coalesce("reason", bad_time)).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
     c = c.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("rejected")))
@@ -95,13 +97,15 @@ def run_feature_job(
     ``top_sessions``; also the rejects and, as Parquet to
     ``cache_out``, the merged cache.  Everything returned is read back from there.
     """
+    # Lines of text files are numbered one by one, so there are no copies of a number.
+    copies = not isinstance(lines, str)
     if isinstance(lines, str):
         lines = lines_from_text(spark, lines)
     if isinstance(cache, str):
         cache = load_geo_cache(spark, cache)
     out = output_dir.rstrip("/")
     requests_path, table_path = f"{out}/requests", f"{out}/features"
-    requests = write_lines(lines, requests_path, rejects_path, mode).withColumn("datetime", parse_log_timestamp(F.col("datetime")))
+    requests = write_lines(lines, requests_path, rejects_path, mode, copies).withColumn("datetime", parse_log_timestamp(F.col("datetime")))
 
     resolved = resolve_missing_ips(requests, cache, service)
     merge_geo_cache(cache, resolved).write.mode(mode).parquet(cache_out)

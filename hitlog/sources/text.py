@@ -4,7 +4,7 @@ Text files carry no row index.  Lines are numbered without sorting a file in
 one task: each file split is read by one task in line order, so a line's index
 inside its split is its offset from the split's smallest
 ``monotonically_increasing_id``; a table with one row per split gives each
-split's first line number.
+split's first line number, and is sent to every task, so the lines are not shuffled.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def scan_log_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
         "_first_mid",
         F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"),
     )
-    numbered = raw.join(splits, ["file", "_split"]).select(
+    numbered = raw.join(F.broadcast(splits), ["file", "_split"]).select(
         F.regexp_extract(F.col("file"), r"([^/]+?)(\.[^/]*)?$", 1).alias("source"),
         "file",
         (F.col("_before") + F.col("_mid") - F.col("_first_mid") + 1).cast("bigint").alias("line_no"),
@@ -60,6 +60,6 @@ def with_file_seq(lines: DataFrame) -> DataFrame:
     """
     files = lines.select("file").distinct()
     ranked = files.select("file", F.row_number().over(Window.orderBy("file")).alias("_rank"))
-    return lines.join(ranked, "file").withColumn(
+    return lines.join(F.broadcast(ranked), "file").withColumn(
         "seq", (F.shiftleft(F.col("_rank").cast("bigint"), LINE_BITS) + F.col("line_no")).cast("bigint")
     ).drop("_rank")

@@ -6,11 +6,13 @@ from hitlog.functions.geo_answers import country_from_body
 from hitlog.operators.cleaning import split_valid_requests
 from hitlog.operators.features import one_hot_encode
 from hitlog.operators.geo import HttpLookupService, RecordedLookupService
+from hitlog.operators.parse import distinct_rows, without_copies
 from hitlog.operators.reports import clean_label
 from hitlog.operators.sessions import add_time_position
 from hitlog.plans.feature_job import run_feature_job
 from hitlog.plans.table_jobs import model_predict
 from hitlog.sources.geo_cache_file import load_geo_cache
+from hitlog.sources.text import scan_log_lines
 
 
 def test_many_categories_and_case(spark):
@@ -72,3 +74,28 @@ def test_predictions_for_new_rows(spark, tables_dir):
     got = model_predict(spark, f"{tables_dir}/sf0.001")
     wrong = got.where("not probability between 0 and 1 or (probability > 0.5) != (prediction = 1)")
     assert got.count() == got.select("seq").distinct().count() > 1000 and wrong.count() == 0
+
+
+def test_only_repeated_rows_are_shuffled_to_drop_copies(spark, monkeypatch):
+    """Made-up lines: copies, one number with two texts, null numbers, and lines that differ only before ``then``."""
+    rows = [(i, f"line {i}") for i in range(50)] + [(3, "line 3")] * 4 + [(4, "other"), (5, "LINE 5"), (None, "x"), (None, "x"), (None, "y")]
+    df = spark.createDataFrame(rows, "seq long, line string")
+
+    def lower(lines):
+        return lines.select("seq", F.lower("line").alias("line"))
+
+    want = sorted(map(str, distinct_rows(lower(df), "seq", "line").collect()))
+    for most in (100, 0):  # repeated numbers are sent to all tasks, or joined by a shuffle
+        monkeypatch.setattr("hitlog.operators.parse.BROADCAST_KEYS", most)
+        assert sorted(map(str, without_copies(df, "seq", "line", then=lower).collect())) == want
+    assert len(want) == 53
+
+
+def test_numbering_text_lines_shuffles_no_line(spark, tmp_path):
+    (tmp_path / "a.log").write_text("one\ntwo\n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent unasked
+    try:
+        plan = scan_log_lines(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
