@@ -71,9 +71,11 @@ def _resolved(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _parsed_lines(spark: SparkSession, folder: str, *keep: str, fields: tuple[str, ...] | None = None) -> DataFrame:
-    """Requests of the raw log, one row per seq; copies are removed after parsing, on ``fields`` alone."""
-    rows = parse.parse_access_log(_lines(spark, folder).select("seq", "line", *keep), keep=keep)
-    return parse.distinct_rows(rows, *(fields or rows.columns))
+    """Requests of the raw log, one row per seq; with few ``fields``, copies are removed after parsing, on those alone."""
+    lines = _lines(spark, folder)
+    if not fields:
+        return parse.without_copies(lines, "seq", "line", *keep, then=lambda rows: parse.parse_access_log(rows, keep=keep))
+    return parse.distinct_rows(parse.parse_access_log(lines.select("seq", "line", *keep), keep=keep), *fields)
 
 
 # ---- parsing and ingest --------------------------------------------------------
@@ -114,7 +116,7 @@ def write_parquet_chunks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_requests_into_history(spark: SparkSession, folder: str) -> DataFrame:
-    updates = _parsed_lines(spark, folder, "source")
+    updates = stored(_parsed_lines(spark, folder, "source"), "updates")
     merged = ingest.merge_requests_into_history(_log(spark, folder), updates)
     return ingest.write_history(merged, fresh_path(spark, "history"))
 
