@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitlog.operators.parse import distinct_rows, parse_access_log
+from hitlog.operators.parse import REQUEST_COLUMNS, distinct_rows, parse_access_log, without_copies
 from hitlog.operators.reports import top_sessions
 from hitlog.operators.sessions import DEFAULT_GAP_MINUTES, sessionize
 from hitlog.functions.grammar import parse_log_timestamp
@@ -18,13 +18,18 @@ def timed_requests(lines: DataFrame, *columns: str) -> DataFrame:
     ``datetime`` becomes the UTC instant; ``columns`` name the parsed fields to
     keep besides ``seq``, ``client`` and ``datetime`` (all by default).
     """
-    parsed = parse_access_log(lines.select("seq", "line"))
     keep = ["seq", "client", "datetime"] + [c for c in columns if c not in ("seq", "client", "datetime")]
     if not columns:
-        keep = parsed.columns
+        keep = list(REQUEST_COLUMNS)
+
+    def timed(rows: DataFrame) -> DataFrame:
+        parsed = parse_access_log(rows).select(*keep).withColumn("datetime", parse_log_timestamp(F.col("datetime")))
+        return parsed.where(F.col("datetime").isNotNull())
+
+    if not columns:
+        return without_copies(lines, "seq", "line", then=timed)
     # Copies are removed after parsing, so only the columns kept are shuffled.
-    timed = parsed.select(*keep).withColumn("datetime", parse_log_timestamp(F.col("datetime")))
-    return distinct_rows(timed.where(F.col("datetime").isNotNull()), *keep)
+    return distinct_rows(timed(lines.select("seq", "line")), *keep)
 
 
 def top_sessions_from_lines(
