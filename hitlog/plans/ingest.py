@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlog.operators.cleaning import split_valid_requests
-from hitlog.operators.parse import REJECT_COLUMNS, REQUEST_COLUMNS, classify_lines, distinct_rows, recover_common_format
+from hitlog.operators.parse import REJECT_COLUMNS, REQUEST_COLUMNS, classify_lines, distinct_rows, recover_common_format, without_copies
 from hitlog.sources.parquet_chunks import write_parquet_chunks
 from hitlog.sources.tables import path_exists, stored
 from hitlog.sources.text import scan_log_lines, with_file_seq
@@ -35,7 +35,7 @@ def ingest_logs(
     outputs are an error unless ``mode`` says otherwise.
     """
     spark = lines.sparkSession
-    classified = stored(classify_lines(distinct_rows(lines, "seq", "line")), "classified")
+    classified = stored(classify_lines(without_copies(lines, "seq", "line")), "classified")
     ok = F.col("reason").isNull()
     write_parquet_chunks(classified.where(ok).select(*REQUEST_COLUMNS), requests_path, mode)
     write_parquet_chunks(classified.where(~ok).select(*REJECT_COLUMNS), rejects_path, mode)
@@ -48,9 +48,7 @@ def ingest_all_servers(lines: DataFrame, requests_path: str, rejects_path: str,
     ``lines`` has ``source`` too, which both tables keep.  Recovered requests are those
     without a referer; lines that still don't parse keep or get a reason.
     """
-    classified = classify_lines(lines.select("seq", "source", "line"))
-    columns = ("seq", "source", "line", *REQUEST_COLUMNS[1:], "reason")
-    rows = stored(recover_common_format(distinct_rows(classified, *columns)), "classified")
+    rows = stored(recover_common_format(classify_lines(without_copies(lines, "seq", "source", "line"))), "classified")
     parsed = F.col("reason").isNull()
     write_parquet_chunks(rows.where(parsed).drop("line", "reason"), requests_path, mode)
     write_parquet_chunks(rows.where(~parsed).select("seq", "source", "line", "reason"), rejects_path, mode)
@@ -171,8 +169,8 @@ def merge_requests_into_history(history: DataFrame, updates: DataFrame) -> DataF
     again gives the same table.
     """
     cols = history.columns
-    hist = history.select(*cols).distinct()
-    new = updates.select(*cols).distinct()
+    hist = without_copies(history, *cols)
+    new = without_copies(updates, *cols)
     return hist.join(new.select("seq"), "seq", "left_anti").select(*cols).unionByName(new)
 
 
