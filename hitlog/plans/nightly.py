@@ -18,7 +18,7 @@ from hitlog.functions.geo_answers import ERROR, UNKNOWN
 from hitlog.functions.grammar import REQUEST_FIELDS, parse_log_timestamp
 from hitlog.functions.times import utc_day
 from hitlog.operators.geo import merge_geo_cache, resolve_missing_ips
-from hitlog.operators.parse import REJECT_COLUMNS, classify_lines, distinct_rows
+from hitlog.operators.parse import REJECT_COLUMNS, classify_lines, without_copies
 from hitlog.operators.sessions import DEFAULT_GAP_MINUTES
 from hitlog.plans.ingest import merge_requests_into_history
 from hitlog.plans.session_store import read_sessions, update_sessions
@@ -103,8 +103,7 @@ def update_from_log(
         history = history.select(*columns)
         update_sessions(spark, f"{store}/sessions", _timed(history), gap_minutes)
 
-    classified = classify_lines(lines.select("seq", "source", "line"))
-    classified = stored(distinct_rows(classified, *columns, "line", "reason"), "classified")
+    classified = stored(classify_lines(without_copies(lines, "seq", "source", "line")), "classified")
     parsed = classified.where(F.col("reason").isNull()).select(*columns)
     rejected = classified.where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
