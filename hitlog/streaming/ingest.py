@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hitlog.operators.parse import REJECT_COLUMNS, REQUEST_COLUMNS, classify_lines
+from hitlog.streaming.starting import start_stream
 
 LINE_SCHEMA = "seq bigint, source string, received_at timestamp, line string"
 DEFAULT_LATENESS = "48 hours"
@@ -66,11 +67,7 @@ def start_ingest_stream(
         .partitionBy("outcome")
         .outputMode("append")
     )
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    elif available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_stream(lines.sparkSession, writer, available_now, processing_time)
 
 
 class LateRowsError(RuntimeError):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hitlog.operators.sessions import sessionize
 from hitlog.sources.tables import fresh_path
-from hitlog.streaming import changelog, ingest, page_assets, sessions, traffic
+from hitlog.streaming import changelog, ingest, page_assets, sessions, starting, traffic
 
 SCHEMA = "client string, ts timestamp, size_in_bytes long"
 T0 = dt.datetime(2026, 3, 2)
@@ -129,3 +129,22 @@ def test_many_small_files_make_one_batch(spark):
         return sum(p["numInputRows"] > 0 for p in query.recentProgress)
 
     assert batches(1 << 20) == 1 and batches(8000) > 1
+
+
+def test_batches_save_few_parts_and_none_without_rows(spark):
+    """Made-up lines in two arrivals, in a session with many shuffle partitions."""
+    base, name = fresh_path(spark, "few-parts"), "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "60")
+    try:
+        for day in (0, 5):
+            lines = [(day + i, "web-01", T0 + dt.timedelta(days=day, hours=i), "x") for i in range(3)]
+            spark.createDataFrame(lines, ingest.LINE_SCHEMA).write.mode("append").parquet(f"{base}/in")
+            query = ingest.start_ingest_stream(ingest.read_line_stream(spark, f"{base}/in"), f"{base}/out", f"{base}/checkpoint")
+            ingest.await_all_rows(query)
+            assert [p["numInputRows"] for p in query.recentProgress if p["stateOperators"]] == [3]
+            assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == starting.MAX_PARTS
+        assert spark.conf.get(name) == "60"
+    finally:
+        spark.conf.set(name, before)
+    assert ingest.read_ingested_rejects(spark, f"{base}/out").count() == 6
