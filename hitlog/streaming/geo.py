@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitlog.functions.geo_answers import country_from_body
 from hitlog.sources.tables import path_exists
+from hitlog.streaming.starting import start_stream
 
 
 def _country_batch(spark: SparkSession, cache: DataFrame, service, answers_path: str, sink: str):
@@ -53,9 +54,7 @@ def start_country_codes(
         .writeStream.foreachBatch(_country_batch(spark, cache, service, answers_path, sink))
         .option("checkpointLocation", checkpoint)
     )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_stream(spark, writer, available_now)
 
 
 def read_country_codes(spark: SparkSession, sink: str) -> DataFrame:
