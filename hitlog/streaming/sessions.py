@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hitlog.functions.times import utc_floor
 from hitlog.operators.sessions import DEFAULT_GAP_MINUTES, merge_sessions
 from hitlog.streaming.changelog import Merge, batch_writer, read_current
+from hitlog.streaming.starting import start_stream
 
 
 def _merging(gap_minutes: float) -> Merge:
@@ -35,9 +36,7 @@ def start_session_counts(
         "client", F.col("ts").alias("session_start"), F.col("ts").alias("session_end"), F.lit(1).cast("bigint").alias("num_requests")
     )
     writer = parts.writeStream.foreachBatch(batch_writer(sink, _merging(gap_minutes))).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_stream(requests.sparkSession, writer, available_now)
 
 
 def read_session_counts(spark: SparkSession, sink: str, gap_minutes: float = DEFAULT_GAP_MINUTES) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hitlog.functions.times import utc_floor
 from hitlog.streaming.changelog import batch_writer, read_current
+from hitlog.streaming.starting import start_stream
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
@@ -30,9 +31,7 @@ def start_hourly_traffic(requests: DataFrame, sink: str, checkpoint: str, availa
         F.coalesce("size_in_bytes", F.lit(0)).cast("bigint").alias("total_bytes"),
     )
     writer = counts.writeStream.foreachBatch(batch_writer(sink, _add_up)).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_stream(requests.sparkSession, writer, available_now)
 
 
 def read_hourly_traffic(spark: SparkSession, sink: str) -> DataFrame:
