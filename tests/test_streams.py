@@ -148,3 +148,17 @@ def test_batches_save_few_parts_and_none_without_rows(spark):
     finally:
         spark.conf.set(name, before)
     assert ingest.read_ingested_rejects(spark, f"{base}/out").count() == 6
+
+
+def test_asset_state_does_not_grow_with_clients(spark):
+    """Three hundred made-up clients that each ask for a page and its script within one hour."""
+    base = fresh_path(spark, "asset-clients")
+    at = T0 + dt.timedelta(minutes=5)
+    rows = [(2 * i + n, f"c{i}", "GET", path, at, at) for i in range(300) for n, path in enumerate(("/a", "/a.js"))]
+    schema = "seq long, client string, method string, request string, ts timestamp, received_at timestamp"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{base}/in")
+    query = page_assets.start_page_assets(spark.readStream.schema(schema).parquet(f"{base}/in"), f"{base}/out", f"{base}/checkpoint")
+    ingest.await_all_rows(query)
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= page_assets.CLIENT_GROUPS
+    got = {(r.asset_seq, r.page_seq) for r in page_assets.read_page_assets(spark, f"{base}/out").collect()}
+    assert got == {(2 * i + 1, 2 * i) for i in range(300)}
