@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from hitlog.llm import top_vectors as module
-from hitlog.llm.top_vectors import top_vectors, whole_numbers
+from hitlog.llm.top_vectors import top_vectors, whole_numbers, with_rings
 from hitlog.sources.tables import read_table
 
 
@@ -46,3 +46,10 @@ def test_odd_rows(spark):
     assert _got(df) == {(5, 1, 6, 256 * 128), (5, 2, 11, -256)}
     assert _got(df.where("false")) == set()
     assert _got(df.where("vec_id = 5")) == set()
+
+
+def test_queries_and_rings_never_pass_the_driver(spark):
+    """However small both seem to be, neither is broadcast."""
+    pairs = spark.createDataFrame([(1, b"q")], "block long, q_matrix binary")
+    plan = with_rings(pairs, spark.createDataFrame([(1, b"m")], "block long, matrix binary"))._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
