@@ -63,18 +63,20 @@ def line_parts(line: Column) -> Column:
     """The line rewritten as its nine fields joined by a separator, then split.
 
     One regex rewrite plus a split is several times cheaper than one
-    ``regexp_extract`` per field.  Only meaningful for matching lines.
+    ``regexp_extract`` per field.  A line that doesn't match is not rewritten and so
+    stays one part; only a line that holds the separator itself has to be matched first.
     """
-    return F.split(F.regexp_replace(line, _REWRITE, _TEMPLATE), _SEP, -1)
+    parts = F.split(F.regexp_replace(line, _REWRITE, _TEMPLATE), _SEP, -1)
+    return F.when(~line.contains(_SEP) | line_matches(line), parts)
 
 
 def fields_from_parts(line: Column, parts: Column) -> Column:
     """The nine captured texts: ``parts``, or one extraction per field for the
-    rare matching line that holds the separator character."""
+    rare matching line that holds the separator character; null for other lines."""
     per_field = F.array(
         *[F.regexp_extract(line, LINE_PATTERN, i) for i in range(1, len(REQUEST_FIELDS) + 1)]
     )
-    return F.when(F.size(parts) == len(REQUEST_FIELDS), parts).when(parts.isNotNull(), per_field)
+    return F.when(F.size(parts) == len(REQUEST_FIELDS), parts).when(F.size(parts) > 1, per_field)
 
 
 def size_value(size_text: Column) -> Column:

@@ -32,14 +32,13 @@ def _log1p(c: Column) -> Column:
     return F.log1p(F.greatest(F.coalesce(c.cast("double"), F.lit(0.0)), F.lit(0.0)))
 
 
-def request_feature_frame(rows: DataFrame) -> DataFrame:
-    """Numeric request features from parsed columns and the session gap; no status."""
+def own_request_features(rows: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` and all features of parsed requests but the session gap, without the texts behind them."""
     req = F.coalesce(F.col("request"), F.lit(""))
     return rows.select(
-        "*",
+        *keep,
         _log1p(F.col("size_in_bytes")).alias("f_size"),
         F.col("size_in_bytes").isNull().cast("double").alias("f_size_missing"),
-        _log1p(F.col("datetime_delta_ms_in_session")).alias("f_session_gap"),
         F.log1p(F.length(req).cast("double")).alias("f_path_len"),
         req.contains("?").cast("double").alias("f_query"),
         req.startswith("/api").cast("double").alias("f_api"),
@@ -49,6 +48,15 @@ def request_feature_frame(rows: DataFrame) -> DataFrame:
     )
 
 
+def request_feature_frame(rows: DataFrame) -> DataFrame:
+    """Numeric request features from parsed columns and the session gap; no status.
+
+    ``rows`` may come from :func:`own_request_features`; then only the session gap is added.
+    """
+    rows = rows if "f_size" in rows.columns else own_request_features(rows, "*")
+    return rows.withColumn("f_session_gap", _log1p(F.col("datetime_delta_ms_in_session")))
+
+
 REQUEST_FEATURES = (
     "f_size",
     "f_size_missing",

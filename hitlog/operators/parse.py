@@ -17,7 +17,6 @@ from hitlog.functions.grammar import (
     COMMON_PATTERN,
     REQUEST_FIELDS,
     fields_from_parts,
-    line_matches,
     line_parts,
     parse_log_timestamp,
     size_value,
@@ -80,7 +79,7 @@ def _classified(lines: DataFrame, line_col: str) -> DataFrame:
     # which would otherwise evaluate the match and rewrite again per use.
     once = F.struct(
         ok_utf8.alias("_ok_utf8"),
-        F.when(ok_utf8 & line_matches(line), line_parts(line)).alias("_parts"),
+        F.when(ok_utf8, line_parts(line)).alias("_parts"),
     )
     out = lines.select("*", F.inline(F.array(once)))
     out = out.withColumn("_f", fields_from_parts(line, F.col("_parts"))).drop("_parts")

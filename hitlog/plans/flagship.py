@@ -23,8 +23,10 @@ def timed_requests(lines: DataFrame, *columns: str) -> DataFrame:
         keep = list(REQUEST_COLUMNS)
 
     def timed(rows: DataFrame) -> DataFrame:
-        parsed = parse_access_log(rows).select(*keep).withColumn("datetime", parse_log_timestamp(F.col("datetime")))
-        return parsed.where(F.col("datetime").isNotNull())
+        # A generator, so that the filter doesn't read the time's text once more.
+        time = F.inline(F.array(F.struct(parse_log_timestamp(F.col("datetime")).alias("_time"))))
+        timed = parse_access_log(rows).select(*keep).select("*", time).where(F.col("_time").isNotNull())
+        return timed.withColumn("datetime", F.col("_time")).drop("_time")
 
     if not columns:
         return without_copies(lines, "seq", "line", then=timed)

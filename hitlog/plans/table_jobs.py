@@ -556,10 +556,21 @@ def nightly_log_update(spark: SparkSession, folder: str) -> DataFrame:
 # ---- models ------------------------------------------------------------------------
 
 
+def _with_session_gap(requests: DataFrame, key: str) -> DataFrame:
+    """Stored features of timed requests with the gap in their session; only times go through the steps of the sessions."""
+    times = _sessionize(requests.select(*{key, "seq", "client", "datetime"}), GAP_MINUTES)
+    return requests.drop("client", "datetime").join(times.select(key, "datetime_delta_ms_in_session"), key)
+
+
 def _error_training_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return _sessions(
-        spark, folder, "method", "request", "status", "size_in_bytes", "referer", "user_agent"
-    )
+    def timed(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("datetime", timestamp_of(F.col("datetime")))
+        return rows.where(F.col("datetime").isNotNull())
+
+    used = ("seq", "client", "method", "request", "status", "size_in_bytes", "referer", "user_agent", "datetime")
+    rows = parse.without_copies(_log(spark, folder), *used, then=timed)
+    rows = stored(models.own_request_features(rows, "seq", "client", "datetime", "method", "status"), "features")
+    return _with_session_gap(rows, "seq")
 
 
 def train_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -581,9 +592,9 @@ def model_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def model_predict(spark: SparkSession, folder: str) -> DataFrame:
     rows = stored(_error_training_rows(spark, folder), "training")
     model = models.ServerErrorModel.train(rows)
-    new = flagship.timed_requests(_lines(spark, folder))
-    new = _sessionize(new, GAP_MINUTES)
-    return model.predict(new).select("seq", "probability", "prediction")
+    new = models.own_request_features(flagship.timed_requests(_lines(spark, folder)), "seq", "client", "datetime", "method")
+    new = stored(new.withColumn("row", F.monotonically_increasing_id()), "new-features")
+    return model.predict(_with_session_gap(new, "row")).select("seq", "probability", "prediction")
 
 
 def _client_requests(requests: DataFrame) -> DataFrame:

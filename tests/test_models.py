@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from hitlog.operators.models import ServerErrorModel, confusion_matrix
+from hitlog.operators.models import ServerErrorModel, confusion_matrix, own_request_features
 from hitlog.plans import table_jobs
 from hitlog.sources.tables import fresh_path
 
@@ -52,3 +52,16 @@ def test_bot_scores(spark, folder):
     assert scored.where(F.col("is_bot") != (F.col("bot_probability") > 0.5)).count() == 0
     clients = table_jobs.parse_access_log(spark, folder).select("client").distinct().count()
     assert scored.count() == clients
+
+
+def test_features_can_be_made_before_the_session_gap(spark):
+    """So no text of a request has to go through the steps that find its session."""
+    kinds = "seq long, method string, request string, status string, size_in_bytes long, referer string, user_agent string"
+    made_up = [(i, "GET", f"/api/{i}?q" if i % 3 else None, "500" if i % 3 else "200", i * 100 if i % 5 else None, "-", None if i % 2 else "curl") for i in range(60)]
+    rows = spark.createDataFrame(made_up, kinds)
+    gap = F.lit(5.0).alias("datetime_delta_ms_in_session")
+    narrow = own_request_features(rows, "seq", "method")
+    assert not {"request", "referer", "user_agent"} & set(narrow.columns)
+    model = ServerErrorModel.train(rows.select("*", gap), {"maxIter": 5})
+    got = [{r.seq: r.probability for r in model.predict(part.select("*", gap)).collect()} for part in (rows, narrow)]
+    assert got[0] == got[1] and len(got[0]) == 60
