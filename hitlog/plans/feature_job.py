@@ -12,12 +12,14 @@ numeric description, column info) and the top sessions are written beside the ta
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlog.functions.grammar import REQUEST_FIELDS, parse_log_timestamp
-from hitlog.operators.cleaning import drop_column, drop_incomplete_rows
+from hitlog.operators.cleaning import drop_column, drop_incomplete_rows, is_missing
 from hitlog.operators.features import (
     FittedFeatures,
     apply_features,
@@ -25,9 +27,9 @@ from hitlog.operators.features import (
     fit_min_max,
 )
 from hitlog.operators.geo import add_country_code, merge_geo_cache, resolve_missing_ips
-from hitlog.operators.parse import classify_lines, without_copies
+from hitlog.operators.parse import BROADCAST_KEYS, classify_lines, without_copies
 from hitlog.operators.profiling import column_info, describe_numeric, missing_value_report, table_profile
-from hitlog.operators.reports import requests_per_session, top_sessions
+from hitlog.operators.reports import requests_per_session, top_k
 from hitlog.operators.sessions import DEFAULT_GAP_MINUTES, add_request_delta, sessionize
 from hitlog.plans.ingest import lines_from_text
 from hitlog.sources.geo_cache_file import load_geo_cache
@@ -112,13 +114,18 @@ def run_feature_job(
     # Gaps, sessions, countries and all that is fitted need a few narrow columns.  The wide rows
     # join them once, on their way into the table.
     times = stored(requests.select("seq", "client", "datetime"), "times")
-    times = add_country_code(sessionize(add_request_delta(times), gap_minutes), cache, resolved).drop("client", "datetime")
-    narrow = stored(drop_incomplete_rows(requests.select("seq", "method", "size_in_bytes").join(times, "seq")), "complete")
+    times = stored(add_country_code(sessionize(add_request_delta(times), gap_minutes), cache, resolved).drop("client", "datetime"), "sessions")
+    # Most rows are complete, so what is fitted on the others' columns needs only the few that are not.
+    left_out = stored(times.where(reduce(or_, [is_missing(times, c) for c in times.columns])).select("seq"), "left-out")
+    if left_out.count() <= BROADCAST_KEYS:
+        left_out = F.broadcast(left_out)
+    times = drop_incomplete_rows(times)
+    kept = drop_incomplete_rows(requests.select("seq", "method", "size_in_bytes")).join(left_out, "seq", "left_anti")
     fitted = FittedFeatures(
-        bounds=fit_min_max(narrow, SCALED),
-        categories=fit_categories(narrow, ["method"]) if encode else {},
+        bounds=fit_min_max(times, SCALED[:2]) | fit_min_max(kept, SCALED[2:]),
+        categories=fit_categories(kept, ["method"]) if encode else {},
     )
-    complete = drop_incomplete_rows(requests.drop("method", "size_in_bytes")).join(narrow, "seq")
+    complete = drop_incomplete_rows(requests).join(times, "seq")
     rows = drop_column(drop_column(complete, "userid"), "client")
     tail = TAIL if encode else ("datetime", "method", *TAIL[1:])
     table = apply_features(rows.select("seq", *({"method"} if encode else ()), *SCALED, *tail), fitted, first=("seq",))
@@ -133,14 +140,15 @@ def run_feature_job(
     # Columns that are gone or encoded had no missing value left; the others are counted in one pass.
     gone = [F.lit(0).alias(c) for c in complete.columns if c not in table.columns]
     missing = stored(missing_value_report(table.select("*", *gone)), "missing")
+    sessions = written(requests_per_session(table), "sessions")
     return FeatureJobResult(
         table=table,
         missing_report=written(missing.where(F.col("column_name").isin(complete.columns)), "missing_values"),
         description=description,
         column_info=written(column_info(table), "column_info"),
         profile=written(table_profile(table, ("seq",), description, missing), "profile"),
-        sessions=written(requests_per_session(table), "sessions"),
-        busiest=written(top_sessions(table, 50), "top_sessions"),
+        sessions=sessions,
+        busiest=written(top_k(sessions, 50, "num_requests", "session_global_id"), "top_sessions"),
         fitted=fitted,
         requests_path=requests_path,
         rejects_path=rejects_path,
