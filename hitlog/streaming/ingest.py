@@ -67,7 +67,7 @@ def start_ingest_stream(
         .partitionBy("outcome")
         .outputMode("append")
     )
-    return start_stream(lines.sparkSession, writer, available_now, processing_time)
+    return start_stream(lines.sparkSession, writer, available_now, processing_time, state_on_disk=True)
 
 
 class LateRowsError(RuntimeError):

@@ -150,6 +150,19 @@ def test_batches_save_few_parts_and_none_without_rows(spark):
     assert ingest.read_ingested_rejects(spark, f"{base}/out").count() == 6
 
 
+def test_ingest_keeps_state_on_disk_and_drops_copies_after_a_restart(spark):
+    """Made-up lines; every seq of the first run comes again in the second."""
+    base = fresh_path(spark, "disk-state")
+    for run in (1, 2):
+        rows = [(i, "web-01", T0 + dt.timedelta(minutes=i), "no request") for i in range(100 * run)]
+        spark.createDataFrame(rows, ingest.LINE_SCHEMA).write.parquet(f"{base}/in/run={run}")
+        query = ingest.start_ingest_stream(ingest.read_line_stream(spark, f"{base}/in/*"), f"{base}/out", f"{base}/checkpoint")
+        ingest.await_all_rows(query)
+        assert any("rocksdb" in name for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+        seqs = [r.seq for r in ingest.read_ingested_rejects(spark, f"{base}/out").collect()]
+        assert sorted(seqs) == list(range(100 * run))
+
+
 def test_asset_state_does_not_grow_with_clients(spark):
     """Three hundred made-up clients that each ask for a page and its script within one hour."""
     base = fresh_path(spark, "asset-clients")
