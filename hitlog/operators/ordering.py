@@ -56,6 +56,22 @@ def previous_in_order(
     )
 
 
+def partitioned_checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` stored in the checkpoint folder, with its partitioning and order still known to Spark.
+
+    A join or a group on the same keys then leaves the rows where they are.  An adaptive plan
+    doesn't tell how its result is partitioned, so this one job is planned without.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.adaptive.enabled"
+    adaptive = conf.get(name)
+    conf.set(name, "false")
+    try:
+        # A new DataFrame, since one that was run or explained before keeps its plan.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        conf.set(name, adaptive)
+
+
 def start_of(df: DataFrame, order_col: str, enough: Callable[[DataFrame], bool], width: int = 1 << 12) -> DataFrame:
     """The first rows of ``df`` in ``order_col`` order, as many as ``enough`` asks for, else all.
 

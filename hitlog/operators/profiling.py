@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
@@ -28,6 +30,8 @@ from hitlog.sources.tables import stored
 
 NUMERIC_TYPES = (ByteType, ShortType, IntegerType, LongType, FloatType, DoubleType, DecimalType)
 QUARTILES = (0.25, 0.5, 0.75)
+#: Share of a column's values on each side of a quantile among which its exact value is looked for.
+PLACE_WIDTH = 0.001
 
 
 def _round_half_even(x, digits: int = 2):
@@ -149,13 +153,42 @@ def exact_quantiles_many(
     """Exact linearly interpolated quantiles of several columns, without one big group.
 
     For ``n`` sorted values the p-quantile sits at position ``1 + p (n - 1)``.
-    Equal values are counted first, so a value on a third of the rows is one
-    row.  Running totals over ranges of the distinct values then give each
-    value its positions, and only the values at the wanted ones reach the driver.
+    Approximate quantiles tell where in a column the wanted values lie.  All that
+    lies between those places is only counted, in one row a gap, so few values are
+    shuffled.  Should a wanted value lie in a gap after all, every value is ranked.
     """
-    cells = [F.struct(F.lit(i).alias("c"), F.col(f"`{c}`").cast("double").alias("v")) for i, c in enumerate(columns)]
-    values = df.select(F.inline(F.array(*cells))).where("v is not null and not isnan(v)")
-    counts = stored(values.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n")), "value-counts")
+    found = _ranked_quantiles(df, columns, probs, _places_of_quantiles(df, columns, probs))
+    return found or _ranked_quantiles(df, columns, probs, [[] for _ in columns])
+
+
+def _places_of_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> list[list[tuple[float, float]]]:
+    """Per column, a lower and an upper bound of each quantile, very likely ones."""
+    near = [min(1.0, max(0.0, p + off)) for p in probs for off in (-PLACE_WIDTH, PLACE_WIDTH)]
+    values = [F.col(f"`{c}`").cast("double") for c in columns]
+    found = df.agg(*[F.percentile_approx(F.when(~F.isnan(v), v), near, int(4 / PLACE_WIDTH)) for v in values]).first()
+    return [list(zip(bounds[::2], bounds[1::2])) if bounds else [] for bounds in found]
+
+
+def _ranked_quantiles(
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float], places_of: list[list[tuple[float, float]]]
+) -> dict[str, list[float | None]] | None:
+    """The quantiles, or None if one lies outside the places given for its column.
+
+    Equal values are counted first, so a value on a third of the rows is one row.  Running
+    totals over ranges of the distinct values then give each value its positions, and only
+    the values at the wanted ones reach the driver.  Without places all values are ranked.
+    """
+
+    def cell(i: int, column: str) -> Column:
+        v = F.col(f"`{column}`").cast("double")
+        inside = reduce(or_, [v.between(low, high) for low, high in places_of[i]], F.lit(not places_of[i]))
+        # A gap sorts by the number of places below it, and before the values of the next place.
+        below = sum([(v > high).cast("int") for _, high in places_of[i]], F.lit(0))
+        usable = v.isNotNull() & ~F.isnan(v)
+        return F.struct(F.lit(i).alias("c"), below.alias("gap"), F.when(inside, v).alias("v"), usable.alias("usable"))
+
+    values = df.select(F.inline(F.array(*[cell(i, c) for i, c in enumerate(columns)]))).where("usable")
+    counts = stored(values.groupBy("c", "gap", "v").agg(F.count(F.lit(1)).alias("n")), "value-counts")
     totals = {r["c"]: r["n"] for r in counts.groupBy("c").agg(F.sum("n").alias("n")).collect()}
     places: dict[tuple[int, float], tuple[int, int]] = {}
     before = 0
@@ -166,10 +199,12 @@ def exact_quantiles_many(
         before += totals.get(i, 0)
     if not places:
         return {c: [None for _ in probs] for c in columns}
-    ranked = exclusive_prefix_sums(counts, ["c", "v"], ["n"])
+    ranked = exclusive_prefix_sums(counts, ["c", "gap", "v"], ["n"])
     wanted = F.array(*[F.lit(r).cast("long") for r in sorted({r for pair in places.values() for r in pair})])
     hit = F.filter(wanted, lambda r: (r > F.col("n_before")) & (r <= F.col("n_before") + F.col("n")))
     found = {r["rank"]: r["v"] for r in ranked.select("v", F.explode(hit).alias("rank")).collect()}
+    if None in found.values():
+        return None
 
     def value(i: int, p: float) -> float | None:
         if i not in totals:

@@ -24,6 +24,7 @@ from hitlog.operators.ordering import (
     default_groups,
     exclusive_prefix_sums,
     floor_div,
+    partitioned_checkpoint,
     previous_in_order,
 )
 
@@ -85,7 +86,7 @@ def _sessions(
     if store:
         # Read by the bucket table and by the final join: stored once, keeping
         # its (client, bucket) partitioning so the join does not move it again.
-        rows = rows.checkpoint(eager=True)
+        rows = partitioned_checkpoint(rows)
 
     # One row per (client, bucket): its first and last instant and inner breaks.
     buckets = rows.groupBy(client_col, "_tb").agg(

@@ -33,7 +33,7 @@ from hitlog.operators.reports import requests_per_session, top_k
 from hitlog.operators.sessions import DEFAULT_GAP_MINUTES, add_request_delta, sessionize
 from hitlog.plans.ingest import lines_from_text
 from hitlog.sources.geo_cache_file import load_geo_cache
-from hitlog.sources.parquet_chunks import ROWS_PER_FILE, write_parquet_chunks
+from hitlog.sources.parquet_chunks import COMPRESSION, ROWS_PER_FILE, write_parquet_chunks
 from hitlog.sources.tables import stored
 
 SCALED = ("datetime_delta_ms", "datetime_delta_ms_in_session", "size_in_bytes")
@@ -70,7 +70,8 @@ def write_lines(lines: DataFrame, requests_path: str, rejects_path: str, mode: s
     bad_time = F.when(parse_log_timestamp(F.col("datetime")).isNull(), F.lit("bad_timestamp"))
     c = c.withColumn("reason", F.coalesce("reason", bad_time)).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
     c = c.withColumn("outcome", F.when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("rejected")))
-    c.write.mode(mode).partitionBy("outcome").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(requests_path)
+    writer = c.write.mode(mode).partitionBy("outcome").option("maxRecordsPerFile", ROWS_PER_FILE)
+    writer.option("compression", COMPRESSION).parquet(requests_path)
     # The schema is given, since a log without lines leaves no file to read it from.
     written = spark.read.schema(c.schema).parquet(requests_path)
     write_parquet_chunks(written.where(F.col("outcome") == "rejected").select("seq", "line", "reason"), rejects_path, mode)
@@ -113,7 +114,7 @@ def run_feature_job(
     merge_geo_cache(cache, resolved).write.mode(mode).parquet(cache_out)
     # Gaps, sessions, countries and all that is fitted need a few narrow columns.  The wide rows
     # join them once, on their way into the table.
-    times = stored(requests.select("seq", "client", "datetime"), "times")
+    times = requests.select("seq", "client", "datetime")
     times = stored(add_country_code(sessionize(add_request_delta(times), gap_minutes), cache, resolved).drop("client", "datetime"), "sessions")
     # Most rows are complete, so what is fitted on the others' columns needs only the few that are not.
     left_out = stored(times.where(reduce(or_, [is_missing(times, c) for c in times.columns])).select("seq"), "left-out")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hitlog.functions.grammar import parse_log_timestamp
 from hitlog.operators.cleaning import drop_incomplete_rows
 from hitlog.operators.features import min_max_scale, one_hot_encode
-from hitlog.operators.ordering import exclusive_prefix_sums
+from hitlog.operators.ordering import exclusive_prefix_sums, partitioned_checkpoint
 from hitlog.operators.reports import top_sessions
 from hitlog.operators.sessions import (
     add_client_gap,
@@ -132,3 +132,13 @@ def test_prefix_sums_over_shared_prefix_and_null_keys(spark):
     for k in ordered:
         assert got[k] == running
         running += value[k]
+
+
+def test_stored_rows_stay_where_they_are(spark):
+    """Grouping stored rows by the keys that they were dealt by needs no shuffle."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    rows = partitioned_checkpoint(spark.range(1000).withColumn("k", F.col("id") % 7).repartition("k"))
+    groups = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    assert "Exchange" not in groups._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["n"] for r in groups.collect()) == [142] + [143] * 6
+    assert spark.conf.get("spark.sql.adaptive.enabled") == adaptive

@@ -16,12 +16,15 @@ from hitlog.operators.profiling import (
     column_info,
     describe_numeric,
     describe_numeric_approx,
+    _ranked_quantiles,
     exact_quantiles,
+    exact_quantiles_many,
     head_rows,
     missing_value_report,
     table_shape,
 )
 from hitlog.operators.sampling import sample_by_bytes
+from hitlog.sources.tables import _STORED
 
 NAN = float("nan")
 
@@ -88,6 +91,21 @@ def test_describe_numeric(spark):
     assert one["std"] is None and one["q25"] == 7.0
 
 
+def test_exact_quantiles_rank_few_values(spark):
+    """Of 40,000 distinct values only those near the quartiles are ranked one by one."""
+    df = spark.range(20_000).select("id", (F.pmod(F.col("id") * 7919, F.lit(20_000)) / 4).alias("x"))
+    got = exact_quantiles_many(df, ["id", "x"])
+    assert got == {"id": [4999.75, 9999.5, 14999.25], "x": [1249.9375, 2499.875, 3749.8125]}
+    assert spark.read.parquet(_STORED[-1]).count() < 1000
+
+
+def test_exact_quantiles_outside_the_expected_places(spark):
+    df = spark.range(101)
+    assert _ranked_quantiles(df, ["id"], (0.5,), [[(10.0, 20.0), (60.0, 70.0)]]) is None
+    assert _ranked_quantiles(df, ["id"], (0.5,), [[(10.0, 20.0), (50.0, 50.0)]]) == {"id": [50.0]}
+    assert _ranked_quantiles(df, ["id"], (0.5,), [[]]) == {"id": [50.0]}
+
+
 def test_exact_quantiles_with_heavy_value(spark):
     values = [5] * 400 + list(range(300)) + [10_000] * 3
     df = spark.createDataFrame([(v,) for v in values], "x bigint").repartition(4)
